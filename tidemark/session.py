@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the library is tuned for.  AQE re-plans joins and coalesces
@@ -34,13 +36,16 @@ def build_session(master: str = "local[*]", app_name: str = "tidemark",
 def shared_dir(spark: SparkSession) -> str:
     """Folder on shared storage for tables a job writes and reads back.
 
-    This is the cluster's ``spark.checkpoint.dir``.  The library never
-    invents a machine-local folder: a job that must write fails clearly when
-    no shared folder is configured.
+    This is the cluster's ``spark.checkpoint.dir``.  On a cluster the
+    library never invents a machine-local folder: a job that must write
+    fails clearly when no shared folder is configured.  Only a local-mode
+    session (one machine) without the setting gets a fresh scratch folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for job output")
