@@ -23,9 +23,15 @@ from tidemark.operators.mapping import first_per_key, split_by_flag
 DEFAULT_STATION = "DEFAULT"
 
 
-def _grid(stations: DataFrame, combos: DataFrame) -> DataFrame:
-    """Every station beside every combination; ``combos`` is the bounded side."""
-    return stations.crossJoin(bounded_broadcast(combos))
+def _grid(stations: DataFrame, combos: DataFrame, bounded: bool = True) -> DataFrame:
+    """Every station beside every combination.
+
+    ``combos`` from a mapping table is size-checked and broadcast.  Combos
+    derived from the data (``bounded=False``) are left to the planner: AQE
+    broadcasts them once their measured size is below the threshold and
+    otherwise runs a partitioned product.
+    """
+    return stations.crossJoin(bounded_broadcast(combos) if bounded else combos)
 
 
 def not_measured_pairs(mapping: DataFrame) -> DataFrame:
@@ -94,7 +100,7 @@ def present_triples(delivery: DataFrame) -> DataFrame:
 
 def missing_triples(delivery: DataFrame) -> DataFrame:
     """Expected triples each station lacks."""
-    grid = _grid(delivery_stations(delivery), expected_triples(delivery))
+    grid = _grid(delivery_stations(delivery), expected_triples(delivery), bounded=False)
     present = present_triples(delivery)
     keys = ["station", "fraction", "parameter_id", "unit_id"]
     cond = None

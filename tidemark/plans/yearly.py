@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import compounds, coverage, delivery, feeds, harmonize, mapping, quality
-from tidemark.session import shared_dir
+from tidemark.session import materialize, shared_dir
 from tidemark.sources import sinks
 from tidemark.sources.tables import Tables, read_extracts
 
@@ -35,8 +35,10 @@ def accepted(t: Tables) -> DataFrame:
 
 
 def after_compounds(t: Tables, rules=compounds.DEFAULT_RULES, rows: DataFrame | None = None):
+    """Resolved rows with compound rows; the resolved rows are written once
+    because both the compound aggregate and the source removal read them."""
     rows = harmonized(t) if rows is None else rows
-    return compounds.apply_compounds(rows, compounds.rules_frame(t.spark, rules))
+    return compounds.apply_compounds(materialize(rows), compounds.rules_frame(t.spark, rules))
 
 
 def measured_delivery(t: Tables, rows: DataFrame | None = None, extra_nv_ids=()) -> DataFrame:
@@ -57,7 +59,7 @@ def delivery_blocks(t: Tables, year: int = DEFAULT_YEAR, measured: DataFrame | N
     for parameters flagged not measured at every measured station, 5 ``NM``
     for combinations a station lacks, computed over blocks 1 to 3.
     """
-    block1 = measured_delivery(t, measured, extra_nv_ids)
+    block1 = materialize(measured_delivery(t, measured, extra_nv_ids))
     block2 = lab_delivery(t, year)
     block3 = coverage.manual_assessment_rows(t.assessments, t.parameter_map, year)
     block4 = coverage.not_measured_global(block1, t.parameter_map)
@@ -204,7 +206,7 @@ def not_measured_global_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def not_measured_local_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """``NM`` for every expected combination a station did not report."""
-    return coverage.not_measured_local(measured_delivery(Tables(spark, base_dir)))
+    return coverage.not_measured_local(materialize(measured_delivery(Tables(spark, base_dir))))
 
 
 def not_measured_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -214,7 +216,7 @@ def not_measured_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def station_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per station, expected, present and missing target combinations."""
-    return coverage.station_coverage(measured_delivery(Tables(spark, base_dir)))
+    return coverage.station_coverage(materialize(measured_delivery(Tables(spark, base_dir))))
 
 
 def manual_assessment_rows(spark: SparkSession, base_dir: str,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +51,18 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for job output")
     return path.rstrip("/")
+
+
+def materialize(df):
+    """Write ``df`` once as Parquet to the shared folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan
+    (each union branch would otherwise recompute it from the scan).  Unlike
+    ``Dataset.checkpoint`` this computes the input once, and the planner
+    sees the written size.  The table lives on shared storage, so losing
+    an executor does not lose it.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/tidemark/intermediate/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
