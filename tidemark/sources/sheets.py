@@ -44,6 +44,8 @@ def promote_header(sheet: DataFrame, header_row: int = 0) -> DataFrame:
     head = rows[header_row]
     names = [("" if head[c] is None else str(head[c]).strip()) or f"column_{i}"
              for i, c in enumerate(data_cols)]
-    header_key = F.struct(*[F.lit(head["_o"][c]) for c in ORDER_COLUMNS])
+    types = {"_file": "string", "_block": "bigint", "_pos": "bigint"}
+    header_key = F.struct(*[F.lit(head["_o"][c]).cast(types[c]).alias(c)
+                            for c in ORDER_COLUMNS])
     body = sheet.where(order > header_key).select(*data_cols)
     return body.toDF(*names)
