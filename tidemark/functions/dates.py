@@ -25,7 +25,7 @@ def _parse_one(text: Column, fmt: str) -> Column:
 
 
 def parse_date(c, formats=LAB_DATE_FORMATS) -> Column:
-    """First format (in order) that reads the whole stripped text as a valid date (F7).
+    """First format (in order) that reads the whole stripped text as a valid date.
 
     A time part, when a format has one, is dropped.  Unreadable text is null.
     """
@@ -49,7 +49,7 @@ def render_date(c) -> Column:
 
 
 def year_range(col, year: int) -> Column:
-    """Half-open range test for one calendar year (P5).
+    """Half-open range test for one calendar year.
 
     Written as two comparisons with literals so the Parquet reader can skip
     row groups and files from other years.
@@ -60,7 +60,7 @@ def year_range(col, year: int) -> Column:
 
 
 def packed_timestamp(date_text, time_text) -> Column:
-    """Timestamp (no zone) from ``yyyyMMdd`` and a packed ``HHmm`` time (F6).
+    """Timestamp (no zone) from ``yyyyMMdd`` and a packed ``HHmm`` time.
 
     Apostrophes (``09'05``) are removed and short times are left-padded with
     zeros (``905`` is 09:05).  Longer text is not truncated, so it fails to

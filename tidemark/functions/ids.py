@@ -1,4 +1,4 @@
-"""Ordering of parameter identifiers (O3).
+"""Ordering of parameter identifiers.
 
 Identifiers mix numbers and text (``1283``, ``6561a``, ``FISH``).  The
 natural order puts whole-number ids first, by numeric value, then the rest

@@ -29,7 +29,7 @@ def to_number(text) -> Column:
 
 
 def parse_result_text(c) -> Column:
-    """Parse an exported value text (F2): strip, decimal comma to dot, read."""
+    """Parse an exported value text: strip, decimal comma to dot, read."""
     return to_number(F.translate(strip(c), ",", "."))
 
 
@@ -43,7 +43,7 @@ def parse_censored_text(c) -> Column:
 
 
 def scrub_number(c) -> Column:
-    """Keep only digits, signs, dots and exponent letters, then read (F3).
+    """Keep only digits, signs, dots and exponent letters, then read.
 
     Decimal commas are turned into dots first, so ``1,5`` reads as 1.5.
     """

@@ -37,12 +37,12 @@ def blank_to_null(c) -> Column:
 
 
 def normalize_key(c, missing: str = MISSING_KEY) -> Column:
-    """Audit form of a key part (F1): stripped text, null shown as ``missing``."""
+    """Audit form of a key part: stripped text, null shown as ``missing``."""
     return F.coalesce(strip(c), F.lit(missing))
 
 
 def output_text(c) -> Column:
-    """Delivery text of a cell (F5).
+    """Delivery text of a cell.
 
     Stripped text; null and the spellings ``nan``, ``none`` and ``<na>`` in
     any case become the empty string, so a delivery never holds a null.
@@ -60,7 +60,7 @@ def output_list_text(c) -> Column:
 
 
 def recode(c, pairs: dict) -> Column:
-    """Whole-value recode (F9): values found in ``pairs`` are replaced."""
+    """Whole-value recode: values found in ``pairs`` are replaced."""
     col = _col(c)
     out = None
     for old, new in pairs.items():
@@ -75,13 +75,13 @@ def repair_unit(c) -> Column:
 
 
 def lq_from_text(c) -> Column:
-    """Limit symbol of a result text (F8): ``<`` if present, else ``=``; null stays null."""
+    """Limit symbol of a result text: ``<`` if present, else ``=``; null stays null."""
     col = _col(c)
     return F.when(col.contains("<"), F.lit("<")).when(col.isNotNull(), F.lit("="))
 
 
 def classify_fraction(code) -> Column:
-    """Fraction class of a qualifier code (P14).
+    """Fraction class of a qualifier code.
 
     ``nf`` (filtered) means dissolved, ``pg`` particulate; anything else,
     null included, is the total fraction.  Case-sensitive.

@@ -1,4 +1,4 @@
-"""Audits of mapping coverage, duplicates and row loss (D1-D12, J15, A4-A7, O4).
+"""Audits of mapping coverage, duplicates and row loss.
 
 Every audit returns a DataFrame instead of printing.  Fact-sized inputs are
 always aggregated (with map-side combining) before they meet a mapping
@@ -21,7 +21,7 @@ UNIT_LIST = "eenheid"
 
 def summarize(rows: DataFrame, station="station", fraction="fraction",
               combination=("parameter_id", "fraction", "unit_id")) -> DataFrame:
-    """Rows, distinct combinations (nulls count), stations and fractions (D1)."""
+    """Rows, distinct combinations (nulls count), stations and fractions."""
     present = [c for c in combination if c in rows.columns]
     aggs = [F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct(F.struct(*present)).alias("n_combinations")]
@@ -33,7 +33,7 @@ def summarize(rows: DataFrame, station="station", fraction="fraction",
 
 
 def stage_counts(stages) -> DataFrame:
-    """Rows in and out of each stage, with the change and share (D2).
+    """Rows in and out of each stage, with the change and share.
 
     ``stages`` is a list of ``(name, DataFrame)`` in pipeline order; each
     frame is only counted.  The result has one row per stage.
@@ -58,7 +58,7 @@ def _trimmed_keys(df: DataFrame) -> DataFrame:
 
 
 def unused_mapping_keys(measurements: DataFrame, parameter_map: DataFrame) -> DataFrame:
-    """Stripped keys of joinable mapping rows that no measurement uses (D3)."""
+    """Stripped keys of joinable mapping rows that no measurement uses."""
     firsts = mapping.trimmed_key_mapping(mapping.split_by_flag(parameter_map).measured)
     seen = _trimmed_keys(measurements).distinct()
     cond = null_safe_on(firsts, seen, [(f"k_{k}", k) for k in mapping.SOURCE_KEY])
@@ -68,7 +68,7 @@ def unused_mapping_keys(measurements: DataFrame, parameter_map: DataFrame) -> Da
 
 
 def repeated_mapping_keys(parameter_map: DataFrame) -> DataFrame:
-    """Stripped mapping keys with several rows, their targets and the winner (D4)."""
+    """Stripped mapping keys with several rows, their targets and the winner."""
     keyed = parameter_map.select(*[strip(k).alias(k) for k in mapping.SOURCE_KEY],
                                  "map_row", "parameter_id")
     g = keyed.groupBy(*mapping.SOURCE_KEY).agg(
@@ -82,7 +82,7 @@ def repeated_mapping_keys(parameter_map: DataFrame) -> DataFrame:
 
 
 def codes_lost_by_filter(mapped_rows: DataFrame) -> DataFrame:
-    """Parameter ids the method and quality filter removes entirely (D5).
+    """Parameter ids the method and quality filter removes entirely.
 
     One pass: per id, rows before, their distinct codes and how many rows
     pass; ids with none passing are listed.
@@ -97,7 +97,7 @@ def codes_lost_by_filter(mapped_rows: DataFrame) -> DataFrame:
 
 
 def same_day_duplicates(rows: DataFrame) -> DataFrame:
-    """Station, quantity, parameter, fraction, date, code and unit keys repeated (D8)."""
+    """Station, quantity, parameter, fraction, date, code and unit keys repeated."""
     keys = ["station", "quantity", "parameter_id", "fraction", "sample_date", "quality",
             "source_unit"]
     g = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
@@ -107,7 +107,7 @@ def same_day_duplicates(rows: DataFrame) -> DataFrame:
 
 
 def series_profile(rows: DataFrame) -> DataFrame:
-    """Per series at a station: rows, distinct dates, first and last date (A5)."""
+    """Per series at a station: rows, distinct dates, first and last date."""
     keys = ["station", "quantity", "parameter_id", "fraction", "quality", "source_unit"]
     g = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("sample_date").alias("n_dates"),
@@ -121,7 +121,7 @@ SERIES_KEY = ("station", "parameter_id", "fraction", "quality", "source_unit")
 
 
 def series_same_day_profile(rows: DataFrame) -> DataFrame:
-    """Per series without quantity: rows, dates, days with several rows (A6).
+    """Per series without quantity: rows, dates, days with several rows.
 
     Aggregates per day first, then per series, so no series is collected.
     """
@@ -139,7 +139,7 @@ def series_same_day_profile(rows: DataFrame) -> DataFrame:
 
 
 def quality_rollup(series: DataFrame) -> DataFrame:
-    """Series, parameters and same-day series by station, code and fraction (A7).
+    """Series, parameters and same-day series by station, code and fraction.
 
     A rollup with subtotals per (station, code), per station and overall;
     ``level`` counts the key columns rolled up.
@@ -154,7 +154,7 @@ def quality_rollup(series: DataFrame) -> DataFrame:
 
 
 def top_per_group(rows: DataFrame, group: str, item: str, k: int) -> DataFrame:
-    """The ``k`` items with most rows per group; ties by natural id order (O4).
+    """The ``k`` items with most rows per group; ties by natural id order.
 
     Rows are counted per (group, item) first; the ranking window then runs
     over one row per item, never over the facts.
@@ -166,14 +166,14 @@ def top_per_group(rows: DataFrame, group: str, item: str, k: int) -> DataFrame:
 
 
 def parameter_row_counts(measurements: DataFrame, parameter_map: DataFrame) -> DataFrame:
-    """Rows per parameter id after a lookup that keeps misses (A4)."""
+    """Rows per parameter id after a lookup that keeps misses."""
     looked = mapping.lookup_parameters(measurements, parameter_map, "left")
     return looked.groupBy("parameter_id").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def lookup_misses(measurements: DataFrame, parameter_map: DataFrame, station_map: DataFrame,
                   fraction_map: DataFrame) -> DataFrame:
-    """Rows without parameter, and among the rest without station or fraction (D11).
+    """Rows without parameter, and among the rest without station or fraction.
 
     One pass over the facts: the lookups are existence tests against
     distinct (broadcast) codes, so multiplying mapping rows count once.
@@ -195,7 +195,7 @@ def lookup_misses(measurements: DataFrame, parameter_map: DataFrame, station_map
 
 def unknown_codes(values: DataFrame, value_col: str, code_lists: DataFrame,
                   list_name: str = QUALITY_LIST) -> DataFrame:
-    """Distinct non-null codes absent from an official code list, with row counts (D12).
+    """Distinct non-null codes absent from an official code list, with row counts.
 
     Code list codes are compared as integers, so zero-padding is ignored.
     """
@@ -213,7 +213,7 @@ OBSERVED_COMBINATION = ("locatie_code", "parameter_code", "grootheid_code",
 
 
 def mapped_unmapped(measurements: DataFrame, parameter_map: DataFrame) -> DataFrame:
-    """Distinct observed combinations, marked mapped when a mapping row has their key (J15).
+    """Distinct observed combinations, marked mapped when a mapping row has their key.
 
     The key leaves out the unit and compares exactly and null-safely with
     any mapping row.

@@ -1,4 +1,4 @@
-"""Compound parameters: signed sums of source parameters (A1, A2, D6, D7, R1-R7).
+"""Compound parameters: signed sums of source parameters.
 
 A rule derives a *target* parameter per station and day from its *sources*:
 for instance a sum of congeners.  The rules are a small table with one row
@@ -181,13 +181,13 @@ def compound_rows(groups: DataFrame) -> DataFrame:
 
 
 def incomplete_groups(groups: DataFrame) -> DataFrame:
-    """Groups where a rule found some but not all of its sources (D6)."""
+    """Groups where a rule found some but not all of its sources."""
     return groups.where(~F.col("complete")).select(
         "target", *GROUP_KEY, "available", "missing", "n_available", "n_expected", "n_rows")
 
 
 def conflicts(groups: DataFrame) -> DataFrame:
-    """Complete groups whose sources disagree or repeat (D7)."""
+    """Complete groups whose sources disagree or repeat."""
     out = groups.where("complete").select(
         "target", *GROUP_KEY, "lq_list", "quality_list", "unit_list",
         (F.col("n_rows") - F.col("n_available")).alias("extra_rows"),
@@ -293,7 +293,7 @@ def apply_rule_layers(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def lenient_sums(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Earlier compound form (A2): every group with any source row, no completeness test.
+    """Lenient compound sums: every group with any source row, no completeness test.
 
     Grouped also on fraction, target unit, source unit and factor; an
     all-null sum is 0; quality becomes the sorted list of distinct codes.

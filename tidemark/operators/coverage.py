@@ -1,4 +1,4 @@
-"""Stating what was not measured, and manual rows (G1-G5, D9, D10).
+"""Stating what was not measured, and manual rows.
 
 The delivery must say, per station, which expected parameters were not
 measured (``NM``).  Two sources of expectation exist: parameters the
@@ -42,7 +42,7 @@ def not_measured_pairs(mapping: DataFrame) -> DataFrame:
 
 
 def not_measured_summary(mapping: DataFrame) -> DataFrame:
-    """Mapping rows flagged ``N`` counted per (parameter_id, unit_id) (D10)."""
+    """Mapping rows flagged ``N`` counted per (parameter_id, unit_id)."""
     return (split_by_flag(mapping).not_measured.groupBy("parameter_id", "unit_id")
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
@@ -54,7 +54,7 @@ def delivery_stations(delivery: DataFrame) -> DataFrame:
 
 
 def not_measured_table(mapping: DataFrame, default_station: str = DEFAULT_STATION) -> DataFrame:
-    """Earlier ``NM`` list (G4): one row per pair, without stations expanded."""
+    """Plain ``NM`` list: one row per pair, without stations expanded."""
     return not_measured_pairs(mapping).select(
         F.lit(default_station).alias("station"), F.lit("").alias("date"),
         F.lit("").alias("fraction"), "parameter_id",
@@ -64,7 +64,7 @@ def not_measured_table(mapping: DataFrame, default_station: str = DEFAULT_STATIO
 
 def not_measured_global(delivery: DataFrame, mapping: DataFrame,
                         default_station: str = DEFAULT_STATION) -> DataFrame:
-    """One ``NM`` row per not-measured pair at every delivery station (G1).
+    """One ``NM`` row per not-measured pair at every delivery station.
 
     Whether the parameter was measured is not checked.  Without any
     station the pairs are listed once under ``default_station``.
@@ -111,7 +111,7 @@ def missing_triples(delivery: DataFrame) -> DataFrame:
 
 
 def not_measured_local(delivery: DataFrame) -> DataFrame:
-    """One ``NM`` row per station and expected combination it lacks (G2).
+    """One ``NM`` row per station and expected combination it lacks.
 
     After appending these rows every station has every expected triple.
     """
@@ -122,7 +122,7 @@ def not_measured_local(delivery: DataFrame) -> DataFrame:
 
 
 def station_coverage(delivery: DataFrame) -> DataFrame:
-    """Per station: expected, present and missing triples, and the missing ids (D9)."""
+    """Per station: expected, present and missing triples, and the missing ids."""
     n_expected = expected_triples(delivery).agg(F.count(F.lit(1)).alias("n_expected"))
     present = present_triples(delivery).groupBy("station").agg(
         F.count(F.lit(1)).alias("n_present"))
@@ -145,7 +145,7 @@ def manual_units(mapping: DataFrame) -> DataFrame:
 
 
 def manual_assessment_rows(assessments: DataFrame, mapping: DataFrame, year: int) -> DataFrame:
-    """Manual class labels as delivery rows dated 31 December of ``year`` (G3)."""
+    """Manual class labels as delivery rows dated 31 December of ``year``."""
     units = bounded_broadcast(manual_units(mapping))
     keyed = assessments.withColumn("_pid", strip("parameter_id"))
     rows = keyed.where(F.col("class_label").isNotNull()).join(

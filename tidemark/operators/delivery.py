@@ -1,4 +1,4 @@
-"""Rendering the seven-column text delivery (P7-P11, O2, U1).
+"""Rendering the seven-column text delivery.
 
 The delivery holds, per row: station, sample date (``dd/MM/yyyy``),
 fraction, parameter id, limit symbol, result and unit, all as text and
@@ -50,13 +50,13 @@ FRENCH_HEADERS = {
 FRENCH_ORDER = ("station", "sample_date", "fraction", "parameter_id", "lq", "result",
                 "unit_id")
 
-# Column order of the earlier Dutch rendering of French-headed tables.
-EARLIER_DUTCH_ORDER = ("station", "fraction", "sample_date", "lq", "result", "parameter_id",
+# Column order of the Dutch rendering of French-headed tables.
+RENAMED_DUTCH_ORDER = ("station", "fraction", "sample_date", "lq", "result", "parameter_id",
                        "unit_id")
 
 
 def result_text(result, quality, force_nv=None) -> F.Column:
-    """Four-decimal result text (P7, F4).
+    """Four-decimal result text.
 
     ``NV`` when the quality code is 99 (even for a null result) or the
     parameter is forced not valid; ``NV`` for the -999 sentinel; empty when
@@ -93,7 +93,7 @@ def render_measured(rows: DataFrame, force_nv_ids: DataFrame) -> DataFrame:
 
 
 def select_output_columns(df: DataFrame, columns=DELIVERY_COLUMNS) -> DataFrame:
-    """Keep the delivery columns in order (P9); fail if one is absent."""
+    """Keep the delivery columns in order; fail if one is absent."""
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise KeyError(f"missing delivery columns: {missing}")
@@ -101,13 +101,13 @@ def select_output_columns(df: DataFrame, columns=DELIVERY_COLUMNS) -> DataFrame:
 
 
 def standardize(df: DataFrame, columns=DELIVERY_COLUMNS) -> DataFrame:
-    """All delivery columns as stripped text without nulls (P11, F5)."""
+    """All delivery columns as stripped text without nulls."""
     others = [c for c in df.columns if c not in columns]
     return df.select(*[output_text(c).alias(c) for c in columns], *others)
 
 
 def with_headers(df: DataFrame, headers=DUTCH_HEADERS, order=DUTCH_ORDER) -> DataFrame:
-    """Rename the delivery columns to a header profile, in that profile's order (P10)."""
+    """Rename the delivery columns to a header profile, in that profile's order."""
     return df.select(*[F.col(c).alias(headers[c]) for c in order])
 
 
@@ -124,7 +124,7 @@ def from_headers(df: DataFrame, headers=DUTCH_HEADERS) -> DataFrame:
 
 def measured_sort_keys(station="station", sample_date="sample_date",
                        parameter_id="parameter_id", fraction="fraction"):
-    """Station, real date, parameter (natural id order), fraction; nulls last (O2)."""
+    """Station, real date, parameter (natural id order), fraction; nulls last."""
     return [F.col(station).asc_nulls_last(), F.col(sample_date).asc_nulls_last(),
             *natural_order(parameter_id), F.col(fraction).asc_nulls_last()]
 
@@ -156,13 +156,13 @@ def _offset_window():
 
 
 def french_to_dutch(df: DataFrame) -> DataFrame:
-    """Switch French headers to Dutch ones, in the earlier Dutch column order (P10)."""
+    """Switch French headers to Dutch ones, in the Dutch rendering's column order."""
     internal = from_headers(df, FRENCH_HEADERS)
-    return with_headers(internal, DUTCH_HEADERS, EARLIER_DUTCH_ORDER)
+    return with_headers(internal, DUTCH_HEADERS, RENAMED_DUTCH_ORDER)
 
 
 def append_blocks(blocks) -> DataFrame:
-    """Append delivery blocks by column name, duplicates kept (U1), tagging ``block``."""
+    """Append delivery blocks by column name, duplicates kept, tagging ``block``."""
     out = None
     for i, df in enumerate(blocks, start=1):
         tagged = df.withColumn("block", F.lit(i))

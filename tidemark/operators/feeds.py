@@ -1,4 +1,4 @@
-"""The laboratory side feed (S4, S5).
+"""The laboratory side feed.
 
 Lab results (chlorophyll-a) arrive in their own layout: a lab station code,
 a planned date in mixed formats, a result text with a limit symbol and a
@@ -30,7 +30,7 @@ def lab_dates(lab: DataFrame, formats=LAB_DATE_FORMATS) -> DataFrame:
 
 def lab_rows(lab: DataFrame, lab_stations: DataFrame, year: int,
              formats=LAB_DATE_FORMATS) -> DataFrame:
-    """Lab results of one year as delivery rows (S4 + P5).
+    """Lab results of one year as delivery rows.
 
     The station is looked up per row on the stripped lab code (no match
     gives ''); rows whose date cannot be read or lies outside ``year`` are

@@ -1,4 +1,4 @@
-"""The typed core of the yearly job: mapped, filtered, resolved, converted rows (P6)."""
+"""The typed core of the yearly job: mapped, filtered, resolved, converted rows."""
 
 from __future__ import annotations
 
@@ -15,14 +15,14 @@ HARMONIZED_COLUMNS = ("row_seq", "station", "sample_date", "fraction", "paramete
                       "source_unit")
 
 
-def typed_rows(mapped: DataFrame) -> DataFrame:
+def typed_rows(mapped: DataFrame, keep=()) -> DataFrame:
     """Short typed names for mapped export rows, with the converted result.
 
     ``result`` is value x factor (null if either is); a missing limit symbol
     becomes ``=`` when the value is present.  NaN is turned into null on
     entry so a single NaN cannot poison a compound sum.  The method, the
     stripped quantity code and the sampling height stay for filters and
-    audits.
+    audits; columns named in ``keep`` are carried through unchanged.
     """
     raw = nan_to_null(F.col("event_waarde"))
     factor = nan_to_null(F.col("conversion"))
@@ -36,13 +36,14 @@ def typed_rows(mapped: DataFrame) -> DataFrame:
         strip("eenheid_code").alias("source_unit"),
         F.col("waardebewerkings_methode_code").alias("method"),
         strip("grootheid_code").alias("quantity"),
-        F.col("bemonsteringshoogte_code").alias("height"))
+        F.col("bemonsteringshoogte_code").alias("height"), *keep)
 
 
 def mapped_rows(measurements: DataFrame, parameter_map: DataFrame, station_map: DataFrame,
-                fraction_map: DataFrame) -> DataFrame:
+                fraction_map: DataFrame, keep=()) -> DataFrame:
     """Export rows after the three lookups, in typed form."""
-    return typed_rows(mapping.map_codes(measurements, parameter_map, station_map, fraction_map))
+    return typed_rows(mapping.map_codes(measurements, parameter_map, station_map, fraction_map),
+                      keep)
 
 
 def accepted_rows(rows: DataFrame, codes=quality.ACCEPTED_CODES) -> DataFrame:

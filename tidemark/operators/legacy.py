@@ -1,4 +1,4 @@
-"""The legacy export: daily means per location, parameter and day (J6, J7, F3, F6, A3).
+"""The legacy export: daily means per location, parameter and day.
 
 The older export is all text: a location name, a parameter description, a
 quality code (lower is better), a packed date and time and a value text
@@ -19,7 +19,7 @@ from tidemark.operators.quality import LEGACY_QUALITY_LIMIT, quality_threshold
 
 def known_locations(legacy: DataFrame, station_map: DataFrame,
                     limit: int = LEGACY_QUALITY_LIMIT) -> DataFrame:
-    """Rows whose location name is a mapped legacy location, with good quality (J6, P4)."""
+    """Rows whose location name is a mapped legacy location, with good quality."""
     names = bounded_broadcast(station_map.where(F.col("legacy_location").isNotNull())
                               .select(F.col("legacy_location").alias("_loc")).distinct())
     kept = legacy.join(names, legacy["locoms"] == names["_loc"], "left_semi")
@@ -27,14 +27,14 @@ def known_locations(legacy: DataFrame, station_map: DataFrame,
 
 
 def map_by_description(legacy: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Rows joined to the crosswalk on the exact description; fans out (J7)."""
+    """Rows joined to the crosswalk on the exact description; fans out."""
     cw = bounded_broadcast(crosswalk.select(
         F.col("paroms").alias("_cw_paroms"), "parameter_id", "fraction", "unit_id"))
     return legacy.join(cw, legacy["paroms"] == cw["_cw_paroms"], "inner").drop("_cw_paroms")
 
 
 def parsed_readings(legacy: DataFrame) -> DataFrame:
-    """Timestamp from the packed date and time, number from the value text (F6, F3).
+    """Timestamp from the packed date and time, number from the value text.
 
     ``lq`` is ``<`` or ``>`` when the text carries one, else ``=`` for a
     number; ``sentinel`` marks the -999 no-result value.
@@ -50,7 +50,7 @@ def parsed_readings(legacy: DataFrame) -> DataFrame:
 
 def daily_means(legacy: DataFrame, station_map: DataFrame, crosswalk: DataFrame,
                 limit: int = LEGACY_QUALITY_LIMIT) -> DataFrame:
-    """Mean value per location, description and day (A3).
+    """Mean value per location, description and day.
 
     Only the existence of a crosswalk row is tested before averaging (a
     semi join), so a description with several targets is not counted

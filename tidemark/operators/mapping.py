@@ -1,4 +1,4 @@
-"""Code translation through mapping tables (P1, P8, J1-J5, W2, U2).
+"""Code translation through mapping tables.
 
 The parameter mapping translates a 4-part source key (parameter, quantity,
 qualifier, unit code) to a reporting parameter, target unit and conversion
@@ -27,8 +27,7 @@ from tidemark.operators.joins import bounded_broadcast, null_safe_on
 SOURCE_KEY = ("parameter_code", "grootheid_code", "hoedanigheid_code", "eenheid_code")
 NOT_JOINED_FLAGS = ("N", "SK", "AM")
 
-# Quantities (physical measurements) for which the earlier lookup fell back
-# to the quantity code alone.
+# Physical quantities whose id may be filled from the quantity code alone.
 FALLBACK_QUANTITIES = ("GELDHD", "HH", "T", "pH")
 
 
@@ -45,7 +44,7 @@ def _flag():
 
 
 def split_by_flag(mapping: DataFrame) -> FlagSplit:
-    """Split the mapping on its ``reported`` flag (P1); ``force_nv`` is part of ``measured``."""
+    """Split the mapping on its ``reported`` flag; ``force_nv`` is part of ``measured``."""
     flag = _flag()
     return FlagSplit(
         measured=mapping.where(~flag.isin(*NOT_JOINED_FLAGS)),
@@ -67,7 +66,7 @@ def flag_roles(mapping: DataFrame) -> DataFrame:
 
 
 def first_per_key(df: DataFrame, keys, order) -> DataFrame:
-    """The row with the lowest ``order`` of each key (W2); null keys group.
+    """The row with the lowest ``order`` of each key; null keys group.
 
     ``order`` is a column name or a list of names compared in turn.  An
     aggregate over a struct led by the order columns: partial aggregation
@@ -91,7 +90,7 @@ def trimmed_key_mapping(mapping: DataFrame) -> DataFrame:
 
 
 def lookup_parameters(facts: DataFrame, mapping: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``parameter_id``, ``unit_id``, ``conversion`` and ``map_row`` (J1).
+    """Add ``parameter_id``, ``unit_id``, ``conversion`` and ``map_row``.
 
     The stripped 4-part key of each fact must equal, null-safely and
     case-sensitively, the key of a mapping row not flagged ``N``, ``SK`` or
@@ -110,7 +109,7 @@ def lookup_parameters(facts: DataFrame, mapping: DataFrame, how: str = "inner")
 
 
 def attach_stations(facts: DataFrame, station_map: DataFrame) -> DataFrame:
-    """Add ``station`` from the station mapping (J2).
+    """Add ``station`` from the station mapping.
 
     Exact, untrimmed, null-safe match on the location code.  A location with
     two mapping rows yields two rows; a location without one keeps a null
@@ -123,7 +122,7 @@ def attach_stations(facts: DataFrame, station_map: DataFrame) -> DataFrame:
 
 
 def attach_fractions(facts: DataFrame, fraction_map: DataFrame) -> DataFrame:
-    """Add ``fraction`` from the fraction mapping on the stripped qualifier (J3).
+    """Add ``fraction`` from the fraction mapping on the stripped qualifier.
 
     A null qualifier never matches; several mapping rows multiply.
     """
@@ -136,14 +135,14 @@ def attach_fractions(facts: DataFrame, fraction_map: DataFrame) -> DataFrame:
 
 def map_codes(measurements: DataFrame, parameter_map: DataFrame, station_map: DataFrame,
               fraction_map: DataFrame) -> DataFrame:
-    """The three lookups of the yearly job in their fixed order: J1, J2, J3."""
+    """The three lookups of the yearly job in their fixed order: parameter, station, fraction."""
     out = lookup_parameters(measurements, parameter_map, "inner")
     out = attach_stations(out, station_map)
     return attach_fractions(out, fraction_map)
 
 
 def lookup_by_parameter_code(facts: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Earlier lookup on the parameter code alone (J4); may fan out.
+    """Lookup on the parameter code alone; may fan out.
 
     Null-safe, untrimmed, every flag; facts without a match keep null ids.
     """
@@ -155,7 +154,7 @@ def lookup_by_parameter_code(facts: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def quantity_fallback(facts: DataFrame, mapping: DataFrame,
                       quantities=FALLBACK_QUANTITIES) -> DataFrame:
-    """Fill ids the 4-part lookup missed from the quantity code (J5).
+    """Fill ids the 4-part lookup missed from the quantity code.
 
     Adds ``primary_id`` (4-part lookup kept as a left join), ``fallback_id``
     (id of the first mapping row with an equal stripped quantity code, only
@@ -174,7 +173,7 @@ def quantity_fallback(facts: DataFrame, mapping: DataFrame,
 
 
 def forced_not_valid_ids(mapping: DataFrame, extra_ids=()) -> DataFrame:
-    """Distinct ids always delivered as ``NV`` (P8): ``SNV`` rows plus ``extra_ids``."""
+    """Distinct ids always delivered as ``NV``: ``SNV`` rows plus ``extra_ids``."""
     snv = (split_by_flag(mapping).force_nv
            .select(blank_to_null("parameter_id").alias("parameter_id"))
            .where(F.col("parameter_id").isNotNull()))
@@ -186,6 +185,6 @@ def forced_not_valid_ids(mapping: DataFrame, extra_ids=()) -> DataFrame:
 
 
 def source_combinations(df: DataFrame, keys=SOURCE_KEY) -> DataFrame:
-    """Distinct normalized key combinations with their row counts (U2)."""
+    """Distinct normalized key combinations with their row counts."""
     return df.groupBy(*[normalize_key(k).alias(k) for k in keys]).agg(
         F.count(F.lit(1)).alias("n_rows"))

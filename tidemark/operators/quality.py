@@ -1,4 +1,4 @@
-"""Quality filters and duplicate resolution (P2-P5, W1).
+"""Quality filters and duplicate resolution.
 
 Accepted quality codes are 0 (normal), 3 (wider spread), 90 (deviating but
 approved) and 99 (gap, delivered as ``NV``).  Computed values (method
@@ -41,30 +41,30 @@ def quality_filter(df: DataFrame, quality_col: str = "event_aquocode",
 
 def accept(df: DataFrame, method_col: str = "waardebewerkings_methode_code",
            quality_col: str = "event_aquocode", codes=ACCEPTED_CODES) -> DataFrame:
-    """Method and quality filter of the yearly job (P2)."""
+    """Method and quality filter of the yearly job."""
     return quality_filter(method_filter(df, method_col), quality_col, codes)
 
 
 def height_filter(df: DataFrame, height: int = DEFAULT_HEIGHT,
                   height_col: str = "bemonsteringshoogte_code") -> DataFrame:
-    """Earlier extra filter on sampling height (P3); a null height fails."""
+    """Filter on sampling height; a null height fails."""
     return df.where(F.col(height_col) == F.lit(height))
 
 
 def quality_threshold(df: DataFrame, quality_col: str = "kwc",
                       limit: int = LEGACY_QUALITY_LIMIT) -> DataFrame:
-    """Keep codes up to ``limit`` inclusive (P4); lower is better."""
+    """Keep codes up to ``limit`` inclusive; lower is better."""
     return df.where(F.col(quality_col) <= F.lit(limit))
 
 
 def year_filter(df: DataFrame, year: int, date_col: str) -> DataFrame:
-    """Keep one calendar year (P5) with a range predicate the scan can push down."""
+    """Keep one calendar year with a range predicate the scan can push down."""
     return df.where(year_range(date_col, year))
 
 
 def resolve_cases(df: DataFrame, case_key=CASE_KEY, quality_col: str = "quality",
                   seq_col: str = "row_seq") -> DataFrame:
-    """One row per case: lowest quality code, then lowest ``row_seq`` (W1, kept rows)."""
+    """One row per case: lowest quality code, then lowest ``row_seq`` (the kept rows)."""
     return first_per_key(df, list(case_key), [quality_col, seq_col])
 
 

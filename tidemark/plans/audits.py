@@ -1,4 +1,4 @@
-"""Audit queries of the yearly job (D1-D12, J15, A4-A7, O4).
+"""Audit queries of the yearly job.
 
 Each function takes ``(spark, base_dir)`` and returns a DataFrame.
 """
@@ -119,7 +119,7 @@ def distinct_source_combinations(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def lookup_by_parameter_code(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Earlier lookup on the parameter code alone."""
+    """Lookup on the parameter code alone, which may fan out."""
     t = Tables(spark, base_dir)
     return mapping.lookup_by_parameter_code(t.measurements, t.parameter_map).select(
         "row_seq", "map_row", "parameter_id")

@@ -1,4 +1,4 @@
-"""Legacy daily-means job (J6, J7, F3, F6, A3).
+"""Legacy daily-means job.
 
 Each function takes ``(spark, base_dir)`` and returns a DataFrame.  The
 whole job writes its daily means under the shared folder and returns them

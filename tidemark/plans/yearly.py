@@ -1,4 +1,4 @@
-"""The yearly harmonization job and its intermediate tables (E1).
+"""The yearly harmonization job and its intermediate tables.
 
 Each public function takes ``(spark, base_dir)``, where ``base_dir`` holds
 the input tables (see ``tidemark.sources.tables``), and returns a lazy
@@ -84,7 +84,7 @@ def accepted_measurements(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def height_filtered_measurements(spark: SparkSession, base_dir: str,
                                  height: int = quality.DEFAULT_HEIGHT) -> DataFrame:
-    """Accepted measurements at one sampling height (the earlier filter)."""
+    """Accepted measurements at one sampling height."""
     m = Tables(spark, base_dir).measurements
     return quality.height_filter(quality.accept(m), height).select(
         "row_seq", "bemonsteringshoogte_code")
@@ -158,7 +158,7 @@ def measured_after_compounds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lenient_compound_sums(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Earlier compound form: every group with a source, incomplete ones too."""
+    """Lenient compound sums: every group with a source, incomplete ones too."""
     t = Tables(spark, base_dir)
     return compounds.lenient_sums(harmonized(t), compounds.rules_frame(spark)).select(
         "parameter_id", "station", "sample_date", "fraction", "unit_id", "source_unit",
@@ -210,7 +210,7 @@ def not_measured_local_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def not_measured_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Earlier ``NM`` list without stations expanded."""
+    """Plain ``NM`` list without stations expanded."""
     return coverage.not_measured_table(Tables(spark, base_dir).parameter_map)
 
 

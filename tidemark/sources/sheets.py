@@ -1,4 +1,4 @@
-"""Sheets exported as text with a preamble above the header (S3).
+"""Sheets exported as text with a preamble above the header.
 
 A sheet export may start with title lines before the real header row.
 ``read_sheet`` keeps every line, in file order, and ``promote_header``

@@ -1,4 +1,4 @@
-"""Writing job output (S6, S7).
+"""Writing job output.
 
 Each write lands in a fresh run folder ``<base>/run=<id>``.  A rerun with
 the same inputs therefore *replaces* the published result (readers take the
@@ -40,14 +40,14 @@ def run_path(base: str, run_id: str) -> str:
 
 def publish(df: DataFrame, base: str, fmt: str = "parquet", options: dict | None = None,
             run_id: str | None = None) -> str:
-    """Write ``df`` as a new run under ``base`` and return the run folder (S7)."""
+    """Write ``df`` as a new run under ``base`` and return the run folder."""
     path = run_path(base, run_id or new_run_id())
     df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(path)
     return path
 
 
 def write_tables(tables: dict, base: str, fmt: str = "parquet") -> dict:
-    """Write several named tables, one folder each, in one run (S7)."""
+    """Write several named tables, one folder each, in one run."""
     run_id = new_run_id()
     return {name: publish(df, f"{base.rstrip('/')}/{name}", fmt, run_id=run_id)
             for name, df in tables.items()}
@@ -72,7 +72,7 @@ def delivery_order(block_col: str = "block"):
 
 def write_delivery(delivery: DataFrame, base: str, headers=DUTCH_HEADERS, order=DUTCH_ORDER,
                    bom: bool = True, sort: bool = True, run_id: str | None = None) -> str:
-    """Write the delivery as ``;``-separated UTF-8 text with its headers (S6).
+    """Write the delivery as ``;``-separated UTF-8 text with its headers.
 
     The first header starts with a byte-order mark so spreadsheet programs
     read the file as UTF-8.  With ``sort`` the rows are range-partitioned in

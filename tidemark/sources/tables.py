@@ -1,4 +1,4 @@
-"""Readers for the input tables (S1, S2).
+"""Readers for the input tables.
 
 A *table folder* holds one Parquet dataset per table, named
 ``<table>.parquet``.  ``Tables`` reads each one lazily with its explicit
@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_delimited(spark: SparkSession, path: str, schema, sep: str = ";",
                    multiline: bool = False) -> DataFrame:
-    """Read a delimited text export (S1).
+    """Read a delimited text export.
 
     Exports use ``;``, mapping sheets ``,``; quoted fields may span lines in
     mapping sheets, so ``multiline`` is only switched on for those.
@@ -36,7 +36,7 @@ def read_delimited(spark: SparkSession, path: str, schema, sep: str = ";",
 
 def read_extracts(spark: SparkSession, paths, schema=schemas.MEASUREMENTS,
                   fmt: str = "parquet") -> DataFrame:
-    """Scan every extract file with an explicit schema (S2).
+    """Scan every extract file with an explicit schema.
 
     Each row records the file it came from in ``source_file``, so rows that
     were filed in another year's extract can be traced.  A glob or a list
