@@ -51,8 +51,27 @@ def read_extracts(spark: SparkSession, paths, schema=schemas.MEASUREMENTS,
     return df.withColumn("source_file", F.col("_metadata.file_name"))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session's task slots.
+
+    Parquet splits at row-group boundaries, so a small fact file written as
+    one row group is read by a single task and every per-row stage after it
+    runs serially.  Such a scan is redistributed (round robin) over the
+    available slots.  A large table already has far more splits than slots
+    and is returned untouched, so no extra shuffle happens at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 class Tables:
-    """Lazy accessors for the tables of one table folder."""
+    """Lazy accessors for the tables of one table folder.
+
+    The fact tables (measurements, lab results, legacy measurements) grow
+    with the data; the others are small mapping and code tables.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
@@ -63,15 +82,15 @@ class Tables:
 
     @cached_property
     def measurements(self) -> DataFrame:
-        return self._read("measurements")
+        return spread_small_scan(self._read("measurements"))
 
     @cached_property
     def lab_results(self) -> DataFrame:
-        return self._read("lab_results")
+        return spread_small_scan(self._read("lab_results"))
 
     @cached_property
     def legacy_measurements(self) -> DataFrame:
-        return self._read("legacy_measurements")
+        return spread_small_scan(self._read("legacy_measurements"))
 
     @cached_property
     def parameter_map(self) -> DataFrame:
