@@ -257,9 +257,23 @@ def combined_measured_and_lab(spark: SparkSession, base_dir: str,
     return measured.unionByName(lab, allowMissingColumns=True)
 
 
-def final_delivery(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """The delivery of one year in five blocks, text without nulls."""
-    return delivery_blocks(Tables(spark, base_dir), year)
+def final_delivery(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR,
+                   out_base: str | None = None, write: bool = True) -> DataFrame:
+    """The delivery of one year in five blocks, text without nulls.
+
+    With ``write`` the delivery is also published as ``;``-separated UTF-8
+    text with a byte-order mark and the Dutch headers, ordered by block and
+    then station, real date and parameter, under
+    ``<out_base>/year=<year>/run=<id>``.  The returned rows (with ``block``)
+    are the ones written.
+    """
+    blocks = delivery_blocks(Tables(spark, base_dir), year)
+    if not write:
+        return blocks
+    blocks = materialize(blocks)
+    out_base = out_base or f"{shared_dir(spark)}/tidemark/final_delivery"
+    sinks.write_delivery(blocks, f"{out_base}/year={year}")
+    return blocks
 
 
 def french_header_delivery(spark: SparkSession, base_dir: str,
@@ -278,9 +292,11 @@ def delivery_export(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR
     readers.
     """
     out_base = out_base or f"{shared_dir(spark)}/tidemark/delivery"
-    blocks = delivery_blocks(Tables(spark, base_dir), year)
+    blocks = materialize(delivery_blocks(Tables(spark, base_dir), year))
     path = sinks.write_delivery(blocks, f"{out_base}/year={year}")
-    return sinks.read_delivery(spark, path)
+    back = sinks.read_delivery(spark, path)
+    sinks.assert_same_rows(blocks.drop("block"), back)
+    return back
 
 
 def reporting_year_scan(spark: SparkSession, base_dir: str,
@@ -307,7 +323,7 @@ def annual_harmonization(spark: SparkSession, base_dir: str, year: int = DEFAULT
     year_rows = quality.year_filter(t.measurements, year, "eventdatum")
     resolved = harmonize.harmonize(year_rows, t.parameter_map, t.station_map, t.fraction_map)
     rows = after_compounds(t, rows=resolved)
-    blocks = delivery_blocks(t, year, measured=rows)
+    blocks = materialize(delivery_blocks(t, year, measured=rows))
     out_base = out_base or f"{shared_dir(spark)}/tidemark/annual"
     path = sinks.write_delivery(blocks, f"{out_base}/year={year}")
     return sinks.read_delivery(spark, path)

@@ -99,3 +99,19 @@ def read_delivery(spark: SparkSession, path: str, headers=DUTCH_HEADERS) -> Data
            .option("inferSchema", "false").csv(path))
     back = from_headers(raw, headers)
     return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in DELIVERY_COLUMNS])
+
+
+def assert_same_rows(expected: DataFrame, actual: DataFrame) -> None:
+    """Fail unless both frames hold the same multiset of rows.
+
+    One aggregate over the union of both sides, each row counted +1 on one
+    side and -1 on the other; any key whose counts do not cancel is a
+    difference.  Columns are matched by name.
+    """
+    cols = expected.columns
+    signed = (expected.select(*cols, F.lit(1).alias("_side"))
+              .unionByName(actual.select(*cols, F.lit(-1).alias("_side"))))
+    diff = (signed.groupBy(*cols).agg(F.sum("_side").alias("_n"))
+            .where(F.col("_n") != 0).limit(5).collect())
+    if diff:
+        raise AssertionError(f"written rows differ from the source, e.g. {diff}")
