@@ -149,3 +149,16 @@ def result_text_parsing(spark: SparkSession, base_dir: str) -> DataFrame:
     agrees = (F.when(parsed.isNull() & v.isNull(), F.lit(True))
               .when(parsed.isNotNull() & v.isNotNull(), close).otherwise(F.lit(False)))
     return m.select("row_seq", parsed.alias("parsed"), agrees.alias("agrees"))
+
+
+def censored_result_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of resolved results below the limit of quantification, per station and parameter.
+
+    A result counts as censored when its limit symbol is ``<``; rows without
+    a value are left out of both counts.
+    """
+    rows = harmonized(Tables(spark, base_dir)).where(F.col("raw_value").isNotNull())
+    g = rows.groupBy("station", "parameter_id").agg(
+        F.count(F.lit(1)).alias("n_results"),
+        F.count_if(F.col("lq") == "<").alias("n_censored"))
+    return g.withColumn("share_censored", F.col("n_censored") / F.col("n_results"))

@@ -196,3 +196,9 @@ SELECT row_seq, parsed,
               THEN abs(parsed - event_waarde) <= 0.005 * greatest(abs(parsed), abs(event_waarde))
             ELSE false END AS agrees
 FROM (SELECT row_seq, event_waarde, {_PARSED} AS parsed FROM measurements)"""
+
+CENSORED_RESULT_SHARE_SQL = f"""WITH {MAPPED_CTE}
+SELECT station, parameter_id, count(*) AS n_results,
+       count(*) FILTER (WHERE lq = '<') AS n_censored,
+       count(*) FILTER (WHERE lq = '<') / count(*) AS share_censored
+FROM harmonized WHERE raw_value IS NOT NULL GROUP BY station, parameter_id"""

@@ -327,3 +327,21 @@ def annual_harmonization(spark: SparkSession, base_dir: str, year: int = DEFAULT
     out_base = out_base or f"{shared_dir(spark)}/tidemark/annual"
     path = sinks.write_delivery(blocks, f"{out_base}/year={year}")
     return sinks.read_delivery(spark, path)
+
+
+def delivery_summary(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per delivery block: rows, stations, parameters, and rows that are NV, NM or blank.
+
+    The checks a person runs before sending the delivery, as one aggregate
+    over the year's delivery rows.
+    """
+    blocks = delivery_blocks(Tables(spark, base_dir), year)
+    result = F.col("result")
+    return blocks.groupBy("block").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(F.when(F.col("station") != "", F.col("station"))).alias("n_stations"),
+        F.count_distinct(F.when(F.col("parameter_id") != "", F.col("parameter_id")))
+        .alias("n_parameters"),
+        F.count_if(result == delivery.NOT_VALID).alias("n_not_valid"),
+        F.count_if(result == delivery.NOT_MEASURED).alias("n_not_measured"),
+        F.count_if(result == "").alias("n_blank_result"))

@@ -287,3 +287,12 @@ FROM measurements
 WHERE eventdatum >= DATE '2024-01-01' AND eventdatum < DATE '2025-01-01'"""
 
 
+
+DELIVERY_SUMMARY_SQL = f"""WITH final AS ({FINAL_DELIVERY_SQL})
+SELECT block, count(*) AS n_rows,
+       count(DISTINCT CASE WHEN station <> '' THEN station END) AS n_stations,
+       count(DISTINCT CASE WHEN parameter_id <> '' THEN parameter_id END) AS n_parameters,
+       count(*) FILTER (WHERE result = 'NV') AS n_not_valid,
+       count(*) FILTER (WHERE result = 'NM') AS n_not_measured,
+       count(*) FILTER (WHERE result = '') AS n_blank_result
+FROM final GROUP BY block"""
