@@ -21,15 +21,24 @@ UNIT_LIST = "eenheid"
 
 def summarize(rows: DataFrame, station="station", fraction="fraction",
               combination=("parameter_id", "fraction", "unit_id")) -> DataFrame:
-    """Rows, distinct combinations (nulls count), stations and fractions."""
+    """Rows, distinct combinations (nulls count), stations and fractions.
+
+    Two levels of aggregation instead of several distinct counts over the
+    rows: the rows are first reduced to their distinct (station, fraction,
+    combination) keys with a row count, a table bounded by the code
+    universe, and the distinct counts are taken over that.
+    """
     present = [c for c in combination if c in rows.columns]
-    aggs = [F.count(F.lit(1)).alias("n_rows"),
+    keys = list(dict.fromkeys(present + [c for c in (station, fraction) if c in rows.columns]))
+    reduced = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    aggs = [F.sum("_n").cast("bigint").alias("n_rows"),
             F.count_distinct(F.struct(*present)).alias("n_combinations")]
     if station in rows.columns:
         aggs.append(F.count_distinct(station).alias("n_stations"))
     if fraction in rows.columns:
         aggs.append(F.count_distinct(fraction).alias("n_fractions"))
-    return rows.agg(*aggs)
+    out = reduced.agg(*aggs)
+    return out.select("n_rows", *[c for c in out.columns if c != "n_rows"])
 
 
 def stage_counts(stages) -> DataFrame:

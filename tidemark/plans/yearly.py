@@ -332,16 +332,23 @@ def annual_harmonization(spark: SparkSession, base_dir: str, year: int = DEFAULT
 def delivery_summary(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per delivery block: rows, stations, parameters, and rows that are NV, NM or blank.
 
-    The checks a person runs before sending the delivery, as one aggregate
-    over the year's delivery rows.
+    The checks a person runs before sending the delivery.  The rows are
+    first reduced per (block, station, parameter) with their counts, a table
+    bounded by stations and parameters, and the distinct counts are taken
+    over that.
     """
     blocks = delivery_blocks(Tables(spark, base_dir), year)
     result = F.col("result")
-    return blocks.groupBy("block").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    reduced = blocks.groupBy("block", "station", "parameter_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(result == delivery.NOT_VALID).alias("_nv"),
+        F.count_if(result == delivery.NOT_MEASURED).alias("_nm"),
+        F.count_if(result == "").alias("_blank"))
+    return reduced.groupBy("block").agg(
+        F.sum("_n").cast("bigint").alias("n_rows"),
         F.count_distinct(F.when(F.col("station") != "", F.col("station"))).alias("n_stations"),
         F.count_distinct(F.when(F.col("parameter_id") != "", F.col("parameter_id")))
         .alias("n_parameters"),
-        F.count_if(result == delivery.NOT_VALID).alias("n_not_valid"),
-        F.count_if(result == delivery.NOT_MEASURED).alias("n_not_measured"),
-        F.count_if(result == "").alias("n_blank_result"))
+        F.sum("_nv").cast("bigint").alias("n_not_valid"),
+        F.sum("_nm").cast("bigint").alias("n_not_measured"),
+        F.sum("_blank").cast("bigint").alias("n_blank_result"))
