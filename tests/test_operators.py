@@ -228,3 +228,30 @@ def test_harmonize_end_to_end_small(spark, dims):
     assert set(out) == {2, 5}
     assert (out[2].result, out[2].lq, out[2].station, out[2].fraction) == (2.0, "=", "NL001", "EB")
     assert out[5].raw_value is None and out[5].lq is None
+
+
+def test_unit_conversion_audit_flags_missing_and_wrong_factors(spark):
+    from tidemark.operators import crosswalk
+    units = frame(spark, "code_lists", [
+        {"code_id": 1, "list_name": "eenheid", "code": "ug/l", "dimensie": "massa/volume",
+         "omrekenfactor": 1e-6},
+        {"code_id": 2, "list_name": "eenheid", "code": "mg/l", "dimensie": "Massa/Volume",
+         "omrekenfactor": 1e-3},
+        {"code_id": 3, "list_name": "eenheid", "code": "oC", "dimensie": "temperatuur",
+         "omrekenfactor": None},
+        {"code_id": 4, "list_name": "kwaliteitscode", "code": "mg/l", "dimensie": "x",
+         "omrekenfactor": 5.0}])
+    pm = frame(spark, "parameter_map", [
+        mapping(0, e="ug/l", unit="µg/L", conversion=1.0),            # agrees
+        mapping(1, e=" ug/l", unit="mg/L", conversion=0.001),         # agrees after strip
+        mapping(2, e="ug/l", unit="mg/L", conversion=1.0),            # 1000 times too large
+        mapping(3, e="mg/l", unit="µg/L", conversion=None),           # no factor given
+        mapping(4, e="mg/l", unit="ug/l", conversion=1000.0 * (1 + 1e-12)),  # within tolerance
+        mapping(5, e="oC", unit="oC", conversion=1.0),                # code list has no factor
+        mapping(6, e="xx", unit="mg/L", conversion=2.0),              # unknown unit
+        mapping(7, e=None, unit="mg/L", conversion=2.0)])
+    got = {r.map_row: (r.status, r.ratio) for r in
+           crosswalk.unit_conversion_audit(pm, units).collect()}
+    assert set(got) == {2, 3}
+    assert got[2][0] == "mismatch" and got[2][1] == pytest.approx(1000.0)
+    assert got[3] == ("missing", None)

@@ -151,6 +151,29 @@ SELECT eenheid_code, unit_id, CASE WHEN reason IS NULL THEN s_f / t_f END AS fac
        mapped_conversion
 FROM r"""
 
+UNIT_CONVERSION_AUDIT_SQL = f"""
+WITH units AS (
+  SELECT code, lower(dimensie) AS dim, omrekenfactor AS f FROM code_lists
+  WHERE list_name = 'eenheid'
+),
+j AS (
+  SELECT p.map_row, p.parameter_id, {st('p.eenheid_code')} AS eenheid_code, p.unit_id,
+         p.reported, p.conversion, s.f AS s_f, t.f AS t_f
+  FROM parameter_map p
+  JOIN units s ON replace({st('p.eenheid_code')}, 'Âµ', 'u') = s.code
+  JOIN units t ON lower(replace(p.unit_id, 'µ', 'u')) = lower(t.code)
+  WHERE p.eenheid_code IS NOT NULL AND p.unit_id IS NOT NULL
+    AND s.f IS NOT NULL AND t.f IS NOT NULL AND s.f <> 0 AND t.f <> 0
+    AND s.dim IS NOT DISTINCT FROM t.dim
+),
+r AS (
+  SELECT *, s_f / t_f AS implied_factor, conversion / (s_f / t_f) AS ratio FROM j
+)
+SELECT map_row, parameter_id, eenheid_code, unit_id, reported, conversion, implied_factor, ratio,
+       CASE WHEN conversion IS NULL THEN 'missing' ELSE 'mismatch' END AS status
+FROM r
+WHERE conversion IS NULL OR abs(ratio - 1) > 1e-9"""
+
 FRACTION_CLASSIFICATION_SQL = """
 SELECT hoedanigheid_code,
        CASE WHEN contains(hoedanigheid_code, 'nf') THEN 'dissolved'
