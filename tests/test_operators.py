@@ -255,3 +255,29 @@ def test_unit_conversion_audit_flags_missing_and_wrong_factors(spark):
     assert set(got) == {2, 3}
     assert got[2][0] == "mismatch" and got[2][1] == pytest.approx(1000.0)
     assert got[3] == ("missing", None)
+
+
+def test_delivery_diff_counts_repeats_and_matches_nulls(spark):
+    cols = list(delivery.DELIVERY_COLUMNS)
+
+    def rows(*rs):
+        return spark.createDataFrame(rs, ", ".join(f"{c} string" for c in cols))
+
+    old = rows(("S1", "01/01/2024", "EB", "100", "=", "1.0000", "mg/L"),   # result changes
+               ("S1", "02/01/2024", "EB", "100", "=", "2.0000", "mg/L"),   # removed
+               ("S2", None, "EB", "200", "", "NM", "mg/L"),                # same, null date
+               ("S3", "01/01/2024", "EB", "100", "=", "3.0000", "mg/L"))   # repeated in new
+    new = rows(("S1", "01/01/2024", "EB", "100", "<", "0.5000", "mg/L"),
+               ("S2", None, "EB", "200", "", "NM", "mg/L"),
+               ("S3", "01/01/2024", "EB", "100", "=", "3.0000", "mg/L"),
+               ("S3", "01/01/2024", "EB", "100", "=", "3.0000", "mg/L"),
+               ("S4", "01/01/2024", "EB", "100", "=", "4.0000", "mg/L"))   # added
+    got = sorted((r.station, r.sample_date, r.lq, r.result, r.n_old, r.n_new, r.change)
+                 for r in delivery.diff(old, new).collect())
+    assert got == [
+        ("S1", "01/01/2024", "<", "0.5000", 0, 1, "changed"),
+        ("S1", "01/01/2024", "=", "1.0000", 1, 0, "changed"),
+        ("S1", "02/01/2024", "=", "2.0000", 1, 0, "removed"),
+        ("S3", "01/01/2024", "=", "3.0000", 1, 2, "changed"),
+        ("S4", "01/01/2024", "=", "4.0000", 0, 1, "added")]
+    assert delivery.diff(new, new).count() == 0

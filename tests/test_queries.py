@@ -94,3 +94,32 @@ def test_sorted_rank_is_a_permutation_in_order(spark, small):
 def test_default_rules_are_valid_and_independent():
     layers = compounds.rule_layers(compounds.DEFAULT_RULES)
     assert len(layers) == 1 and len(layers[0]) == 3
+
+
+def test_delivery_diff_against_brute_force(spark, small):
+    t = yearly.Tables(spark, small)
+    names = {r.extract_name for r in t.measurements.select("extract_name").distinct().collect()}
+
+    def arrival(name):
+        _, year, seq = name.rsplit("_", 2)
+        return int(year), int(seq), name
+
+    newest = max(names, key=arrival)
+    cols = delivery.DELIVERY_KEY + delivery.DELIVERY_VALUES
+    old = collections.Counter(tuple(r) for r in yearly.annual_blocks(
+        t, measurements=t.measurements.where(F.col("extract_name") != newest)
+    ).select(*cols).collect())
+    new = collections.Counter(tuple(r) for r in yearly.annual_blocks(t).select(*cols).collect())
+    nk = len(delivery.DELIVERY_KEY)
+    old_keys = {k[:nk] for k in old}
+    new_keys = {k[:nk] for k in new}
+    expected = collections.Counter()
+    for row in set(old) | set(new):
+        if old[row] != new[row]:
+            key = row[:nk]
+            change = ("added" if key not in old_keys else
+                      "removed" if key not in new_keys else "changed")
+            expected[(*row, old[row], new[row], change)] += 1
+    got = collections.Counter(tuple(r) for r in yearly.delivery_diff(spark, small).collect())
+    assert got == expected
+    assert {c[-1] for c in got} == {"added", "removed", "changed"}

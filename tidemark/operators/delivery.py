@@ -15,11 +15,16 @@ from tidemark.functions.dates import render_date
 from tidemark.functions.ids import natural_order
 from tidemark.functions.numbers import SENTINEL, format4
 from tidemark.functions.text import output_text, strip
-from tidemark.operators.joins import bounded_broadcast
+from tidemark.operators.joins import bounded_broadcast, null_safe_on
 
 DELIVERY_COLUMNS = ("station", "sample_date", "fraction", "parameter_id", "lq", "result",
                     "unit_id")
 
+# A delivery row is identified by where, when and what was measured, in
+# which unit; the limit symbol and the result are its values.
+DELIVERY_KEY = ("station", "sample_date", "fraction", "parameter_id", "unit_id")
+DELIVERY_VALUES = ("lq", "result")
+
 GAP_CODE = 99
 NOT_VALID = "NV"
 NOT_MEASURED = "NM"
@@ -168,3 +173,37 @@ def append_blocks(blocks) -> DataFrame:
         tagged = df.withColumn("block", F.lit(i))
         out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
     return out
+
+
+def diff(old: DataFrame, new: DataFrame, key=DELIVERY_KEY, values=DELIVERY_VALUES) -> DataFrame:
+    """Rows added, removed or changed between two versions of a delivery.
+
+    Both versions are compared as multisets: per ``key`` and value
+    combination, ``n_old`` and ``n_new`` count its rows in each version, and
+    only combinations whose counts differ are returned.  ``change`` is
+    ``added`` when the key is absent from ``old``, ``removed`` when it is
+    absent from ``new``, and ``changed`` when the key is in both but its
+    values differ (an old value has ``n_new`` 0 and the new one ``n_old``
+    0; a repeated row shows as a count that grew).  Null cells compare
+    equal.
+
+    Both versions are reduced by one aggregate (combined map-side) before
+    anything is joined; the join only meets keys that differ.
+    """
+    cols = [*key, *values]
+    sides = (old.select(*cols, F.lit(1).alias("_o"), F.lit(0).alias("_n"))
+             .unionByName(new.select(*cols, F.lit(0).alias("_o"), F.lit(1).alias("_n"))))
+    counts = sides.groupBy(*cols).agg(F.sum("_o").cast("bigint").alias("n_old"),
+                                      F.sum("_n").cast("bigint").alias("n_new"))
+    differ = F.col("n_old") != F.col("n_new")
+    per_key = (counts.groupBy(*key)
+               .agg(F.sum("n_old").alias("_key_old"), F.sum("n_new").alias("_key_new"),
+                    F.count_if(differ).alias("_n_differ"))
+               .where(F.col("_n_differ") > 0)
+               .select(*[F.col(k).alias(f"_k_{k}") for k in key], "_key_old", "_key_new"))
+    rows = counts.where(differ)
+    joined = rows.join(per_key, null_safe_on(rows, per_key, [(k, f"_k_{k}") for k in key]))
+    change = (F.when(F.col("_key_old") == 0, F.lit("added"))
+              .when(F.col("_key_new") == 0, F.lit("removed"))
+              .otherwise(F.lit("changed")))
+    return joined.select(*cols, "n_old", "n_new", change.alias("change"))

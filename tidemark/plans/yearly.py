@@ -310,6 +310,20 @@ def reporting_year_scan(spark: SparkSession, base_dir: str,
         (extract_year > F.year("eventdatum")).alias("late"), "eventdatum")
 
 
+def annual_blocks(t: Tables, year: int = DEFAULT_YEAR,
+                  measurements: DataFrame | None = None) -> DataFrame:
+    """The delivery blocks of the yearly job, measurements restricted to the year.
+
+    Measurements are kept by sample date within the reporting year (late
+    rows filed in the next year's extract included), harmonized and
+    extended with compounds before the other blocks are added.
+    """
+    rows = t.measurements if measurements is None else measurements
+    year_rows = quality.year_filter(rows, year, "eventdatum")
+    resolved = harmonize.harmonize(year_rows, t.parameter_map, t.station_map, t.fraction_map)
+    return delivery_blocks(t, year, measured=after_compounds(t, rows=resolved))
+
+
 def annual_harmonization(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR,
                          out_base: str | None = None) -> DataFrame:
     """The whole yearly job: one reporting year's delivery, written as a file set.
@@ -319,16 +333,48 @@ def annual_harmonization(spark: SparkSession, base_dir: str, year: int = DEFAULT
     compounds, the lab feed, manual assessments and ``NM`` rows, and written
     in delivery order.  Returns the written rows, read back.
     """
-    t = Tables(spark, base_dir)
-    year_rows = quality.year_filter(t.measurements, year, "eventdatum")
-    resolved = harmonize.harmonize(year_rows, t.parameter_map, t.station_map, t.fraction_map)
-    rows = after_compounds(t, rows=resolved)
-    blocks = materialize(delivery_blocks(t, year, measured=rows))
+    blocks = materialize(annual_blocks(Tables(spark, base_dir), year))
     out_base = out_base or f"{shared_dir(spark)}/tidemark/annual"
     path = sinks.write_delivery(blocks, f"{out_base}/year={year}")
     return sinks.read_delivery(spark, path)
 
 
+def extract_arrival(name="extract_name") -> F.Column:
+    """Arrival order of an extract file from its name ``<prefix>_<year>_<sequence>``.
+
+    Year and sequence are compared as numbers (so sequence 10 follows 9),
+    then the whole name breaks ties and orders names without the pattern.
+    """
+    name = F.col(name) if isinstance(name, str) else name
+    return F.struct(
+        F.regexp_extract(name, r"([0-9]{4})", 1).try_cast("int").alias("year"),
+        F.regexp_extract(name, r"_([0-9]+)$", 1).try_cast("int").alias("sequence"),
+        name.alias("name"))
+
+
+def delivery_diff(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """What the newest extract file changes in the year's delivery.
+
+    The year's delivery as published before the newest extract arrived
+    (every extract file but the newest) is compared with the delivery
+    rebuilt from all of them: late rows, corrections and better-quality
+    duplicates in the new file show as added, removed or changed rows (see
+    ``delivery.diff``).  The newest extract is found by a scalar subquery,
+    not on the driver.
+    """
+    t = Tables(spark, base_dir)
+    m = t.measurements
+    newest = m.select(F.max(extract_arrival())).scalar()
+    before = m.where(extract_arrival() < newest)
+    return delivery.diff(annual_blocks(t, year, before), annual_blocks(t, year, m))
+
+
+def published_delivery_diff(spark: SparkSession, old_path: str, new_path: str) -> DataFrame:
+    """Rows added, removed or changed between two published delivery runs."""
+    return delivery.diff(sinks.read_delivery(spark, old_path),
+                         sinks.read_delivery(spark, new_path))
+
+
 def delivery_summary(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per delivery block: rows, stations, parameters, and rows that are NV, NM or blank.
 
