@@ -321,6 +321,16 @@ def annual_blocks(t: Tables, year: int = DEFAULT_YEAR,
     rows = t.measurements if measurements is None else measurements
     year_rows = quality.year_filter(rows, year, "eventdatum")
     resolved = harmonize.harmonize(year_rows, t.parameter_map, t.station_map, t.fraction_map)
+    return blocks_from_resolved(t, year, resolved)
+
+
+def blocks_from_resolved(t: Tables, year: int, resolved: DataFrame) -> DataFrame:
+    """The delivery blocks of one year from measurements already resolved to cases.
+
+    ``resolved`` has the harmonized columns and holds the reporting year
+    only; compounds, the lab feed, manual assessments and ``NM`` rows are
+    added here.
+    """
     return delivery_blocks(t, year, measured=after_compounds(t, rows=resolved))
 
 

@@ -6,7 +6,9 @@ typing of values) need no state, so they run on each new file as it lands:
 a file-source stream joined to the static mapping tables, written to a
 staging table with exactly-once file-sink semantics.  Case resolution needs
 every row of a case, so it runs as a batch aggregate over the staging
-table when the delivery is built.
+table when the delivery is built (``staged_year_delivery``).  Cases are
+resolved by quality code and row number, not by arrival, so the delivery
+built after any sequence of ingests equals the batch job on the same files.
 """
 
 from __future__ import annotations
@@ -55,3 +57,16 @@ def resolve_staged(spark: SparkSession, staged_path: str) -> DataFrame:
     """One best row per case over everything staged so far."""
     staged = spark.read.parquet(staged_path).select(*harmonize.HARMONIZED_COLUMNS)
     return quality.resolve_cases(staged).select(*harmonize.HARMONIZED_COLUMNS)
+
+
+def staged_year_delivery(spark: SparkSession, staged_path: str, tables: Tables,
+                         year: int) -> DataFrame:
+    """The year's delivery blocks from every row staged so far.
+
+    The staged rows are resolved to cases, kept for the reporting year by
+    sample date and completed with compounds, the lab feed, manual
+    assessments and ``NM`` rows, exactly as the batch yearly job does.
+    """
+    from tidemark.plans.yearly import blocks_from_resolved
+    resolved = quality.year_filter(resolve_staged(spark, staged_path), year, "sample_date")
+    return blocks_from_resolved(tables, year, resolved)
