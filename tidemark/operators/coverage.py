@@ -123,16 +123,18 @@ def not_measured_local(delivery: DataFrame) -> DataFrame:
 
 def station_coverage(delivery: DataFrame) -> DataFrame:
     """Per station: expected, present and missing triples, and the missing ids."""
-    n_expected = expected_triples(delivery).agg(F.count(F.lit(1)).alias("n_expected"))
+    # One number for all stations: a scalar subquery, evaluated once.
+    n_expected = expected_triples(delivery).select(F.count(F.lit(1))).scalar()
     present = present_triples(delivery).groupBy("station").agg(
         F.count(F.lit(1)).alias("n_present"))
     missing = missing_triples(delivery).groupBy("station").agg(
         F.array_sort(F.collect_set("parameter_id")).alias("missing"))
     out = (delivery_stations(delivery).join(present, "station", "left")
-           .join(missing, "station", "left").crossJoin(F.broadcast(n_expected)))
+           .join(missing, "station", "left").withColumn("n_expected", n_expected))
     n_present = F.coalesce("n_present", F.lit(0)).cast("bigint")
     return out.select(
-        "station", "n_expected", n_present.alias("n_present"),
+        "station", F.col("n_expected").cast("bigint").alias("n_expected"),
+        n_present.alias("n_present"),
         (F.col("n_expected") - n_present).alias("n_missing"),
         F.coalesce("missing", F.array().cast("array<string>")).alias("missing"))
 
