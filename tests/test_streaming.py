@@ -14,9 +14,11 @@ def test_stream_ingest_then_resolve_equals_batch(spark, data_root, tmp_path):
     tables = Tables(spark, small)
     extracts = tmp_path / "extracts"
     m = tables.measurements
-    # Split the export into two files, as two deliveries of the year.
-    m.where(F.col("row_seq") % 2 == 0).coalesce(1).write.parquet(str(extracts / "a"))
-    m.where(F.col("row_seq") % 2 == 1).coalesce(1).write.parquet(str(extracts / "b"))
+    # Two deliveries of the export: the extracts of the earliest year, then the rest.
+    first_year = F.col("extract_name").contains(
+        m.select(F.min(F.regexp_extract("extract_name", r"([0-9]{4})", 1))).first()[0])
+    m.where(first_year).write.parquet(str(extracts / "a"))
+    m.where(~first_year).write.parquet(str(extracts / "b"))
     for part in ("a", "b"):
         for f in (extracts / part).glob("*.parquet"):
             f.rename(extracts / f"{part}-{f.name}")
