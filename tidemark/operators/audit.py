@@ -242,3 +242,20 @@ def coverage_per_location(split: DataFrame) -> DataFrame:
         F.count_if("mapped").alias("n_mapped"), F.count_if(~F.col("mapped")).alias("n_unmapped"))
     return g.withColumn("share_mapped",
                         F.col("n_mapped") / (F.col("n_mapped") + F.col("n_unmapped")))
+
+
+def extract_year_spread(measurements: DataFrame, extract="extract_name",
+                        date="eventdatum") -> DataFrame:
+    """Per extract file and sample year: rows, first and last sample date.
+
+    An extract is filed under one year (the first four-digit number in its
+    name) but may hold late observations of earlier years.  ``late`` marks
+    sample years before the extract's own, whose published deliveries the
+    file changes.  One aggregate over the facts, combined map-side.
+    """
+    extract_year = F.regexp_extract(F.col(extract), r"([0-9]{4})", 1).try_cast("int")
+    spread = measurements.groupBy(
+        extract, extract_year.alias("extract_year"), F.year(date).alias("sample_year")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min(date).alias("first_date"),
+        F.max(date).alias("last_date"))
+    return spread.withColumn("late", F.col("sample_year") < F.col("extract_year"))

@@ -162,3 +162,8 @@ def censored_result_share(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_results"),
         F.count_if(F.col("lq") == "<").alias("n_censored"))
     return g.withColumn("share_censored", F.col("n_censored") / F.col("n_results"))
+
+
+def extract_year_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per extract file and sample year, the rows it holds; late years flagged."""
+    return audit.extract_year_spread(Tables(spark, base_dir).measurements)

@@ -202,3 +202,12 @@ SELECT station, parameter_id, count(*) AS n_results,
        count(*) FILTER (WHERE lq = '<') AS n_censored,
        count(*) FILTER (WHERE lq = '<') / count(*) AS share_censored
 FROM harmonized WHERE raw_value IS NOT NULL GROUP BY station, parameter_id"""
+
+EXTRACT_YEAR_SPREAD_SQL = """
+SELECT extract_name, extract_year, sample_year, count(*) AS n_rows,
+       min(eventdatum) AS first_date, max(eventdatum) AS last_date,
+       sample_year < extract_year AS late
+FROM (SELECT extract_name, eventdatum, year(eventdatum) AS sample_year,
+             TRY_CAST(regexp_extract(extract_name, '([0-9]{4})', 1) AS INTEGER) AS extract_year
+      FROM measurements)
+GROUP BY extract_name, extract_year, sample_year"""
