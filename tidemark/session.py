@@ -65,4 +65,5 @@ def materialize(df):
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/tidemark/intermediate/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so the read-back needs no pass over the file footers.
+    return spark.read.schema(df.schema).parquet(path)
