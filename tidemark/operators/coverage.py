@@ -71,8 +71,8 @@ def not_measured_global(delivery: DataFrame, mapping: DataFrame,
     """
     spark = delivery.sparkSession
     stations = delivery_stations(delivery)
-    fallback = spark.createDataFrame([(default_station,)], "station string").join(
-        stations.limit(1), how="left_anti")
+    fallback = spark.createDataFrame([(default_station,)], "station string").where(
+        ~stations.exists())
     grid = _grid(stations.unionByName(fallback), not_measured_pairs(mapping))
     return grid.select(
         "station", F.lit("").alias("sample_date"), F.lit("").alias("fraction"),
