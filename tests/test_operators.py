@@ -281,3 +281,20 @@ def test_delivery_diff_counts_repeats_and_matches_nulls(spark):
         ("S3", "01/01/2024", "=", "3.0000", 1, 2, "changed"),
         ("S4", "01/01/2024", "=", "4.0000", 0, 1, "added")]
     assert delivery.diff(new, new).count() == 0
+
+
+def test_month_gaps_mask_and_missing_months(spark):
+    from tidemark.operators import audit
+    rows = spark.createDataFrame([
+        ("S1", "100", "EB", "mg/L", D(2024, 1, 5), 1.0),
+        ("S1", "100", "EB", "mg/L", D(2024, 1, 20), 2.0),    # second row, same month
+        ("S1", "100", "EB", "mg/L", D(2024, 12, 31), 3.0),
+        ("S1", "100", "EB", "mg/L", D(2024, 6, 1), None),    # no result: month not covered
+        ("S2", "200", None, "mg/L", D(2024, 3, 1), 0.0),     # null key part groups
+        ("S3", "300", "EB", "mg/L", D(2024, 4, 1), None)],   # no result at all: not listed
+        "station string, parameter_id string, fraction string, unit_id string, "
+        "sample_date date, result double")
+    got = {(r.station, r.fraction): (r.n_rows, r.n_months, list(r.missing_months))
+           for r in audit.month_gaps(rows).collect()}
+    assert got == {("S1", "EB"): (3, 2, list(range(2, 12))),
+                   ("S2", None): (1, 1, [1, 2] + list(range(4, 13)))}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import audit, harmonize, mapping, quality
 from tidemark.operators.coverage import not_measured_summary
-from tidemark.plans.yearly import accepted, harmonized, mapped
+from tidemark.plans.yearly import DEFAULT_YEAR, accepted, harmonized, mapped
 from tidemark.sources.tables import Tables
 
 
@@ -167,3 +167,16 @@ def censored_result_share(spark: SparkSession, base_dir: str) -> DataFrame:
 def extract_year_spread(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per extract file and sample year, the rows it holds; late years flagged."""
     return audit.extract_year_spread(Tables(spark, base_dir).measurements)
+
+
+def station_month_gaps(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per station and measured series, the months of the year without a result.
+
+    The sampling-frequency check before delivery: resolved measurements of
+    the reporting year (by sample date), per station, parameter, fraction
+    and unit, with the months that have no result.
+    """
+    t = Tables(spark, base_dir)
+    rows = harmonize.harmonize(quality.year_filter(t.measurements, year, "eventdatum"),
+                               t.parameter_map, t.station_map, t.fraction_map)
+    return audit.month_gaps(rows)

@@ -211,3 +211,13 @@ FROM (SELECT extract_name, eventdatum, year(eventdatum) AS sample_year,
              TRY_CAST(regexp_extract(extract_name, '([0-9]{4})', 1) AS INTEGER) AS extract_year
       FROM measurements)
 GROUP BY extract_name, extract_year, sample_year"""
+
+STATION_MONTH_GAPS_SQL = f"""WITH {MAPPED_CTE}
+SELECT station, parameter_id, fraction, unit_id, count(*) AS n_rows,
+       count(DISTINCT month(sample_date)) AS n_months,
+       list_filter(range(1, 13),
+                   lambda m: NOT list_contains(list(DISTINCT month(sample_date)), m))
+         AS missing_months
+FROM harmonized
+WHERE result IS NOT NULL AND sample_date >= DATE '2024-01-01' AND sample_date < DATE '2025-01-01'
+GROUP BY station, parameter_id, fraction, unit_id"""
