@@ -261,10 +261,12 @@ def extract_year_spread(measurements: DataFrame, extract="extract_name",
     return spread.withColumn("late", F.col("sample_year") < F.col("extract_year"))
 
 
-SERIES_KEY = ("station", "parameter_id", "fraction", "unit_id")
+# A delivered series: one parameter in one fraction and unit at a station.
+DELIVERED_SERIES_KEY = ("station", "parameter_id", "fraction", "unit_id")
 
 
-def month_gaps(rows: DataFrame, date: str = "sample_date", keys=SERIES_KEY) -> DataFrame:
+def month_gaps(rows: DataFrame, date: str = "sample_date",
+               keys=DELIVERED_SERIES_KEY) -> DataFrame:
     """Per series, the calendar months without a result.
 
     A month counts as covered when the series has a row with a non-null
