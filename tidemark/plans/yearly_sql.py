@@ -296,3 +296,14 @@ SELECT block, count(*) AS n_rows,
        count(*) FILTER (WHERE result = 'NM') AS n_not_measured,
        count(*) FILTER (WHERE result = '') AS n_blank_result
 FROM final GROUP BY block"""
+
+# The final delivery under the French header profile (column order unchanged).
+FRENCH_HEADER_DELIVERY_SQL = f"""WITH final AS ({FINAL_DELIVERY_SQL})
+SELECT station AS "Identitication unique de la station",
+       sample_date AS "Date de prélévement",
+       fraction AS "Fraction analysée",
+       parameter_id AS "Identification unique du paramètre mesuré",
+       lq AS "Gestion de la Limite de Quantification",
+       result AS "Résultat",
+       unit_id AS "Identification unique de l'unité"
+FROM final"""
