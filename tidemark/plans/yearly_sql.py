@@ -307,3 +307,12 @@ SELECT station AS "Identitication unique de la station",
        result AS "Résultat",
        unit_id AS "Identification unique de l'unité"
 FROM final"""
+
+# The yearly job: the final delivery over the measurements of the reporting
+# year by sample date, as written (the seven text columns).
+ANNUAL_HARMONIZATION_SQL = f"""WITH measurements AS (
+  SELECT * FROM main.measurements
+  WHERE eventdatum >= DATE '2024-01-01' AND eventdatum < DATE '2025-01-01'
+)
+SELECT station, sample_date, fraction, parameter_id, lq, result, unit_id
+FROM ({FINAL_DELIVERY_SQL})"""
