@@ -316,3 +316,27 @@ ANNUAL_HARMONIZATION_SQL = f"""WITH measurements AS (
 )
 SELECT station, sample_date, fraction, parameter_id, lq, result, unit_id
 FROM ({FINAL_DELIVERY_SQL})"""
+
+# With the standard rules no rule reads another rule's target, so applying
+# them in dependency layers gives the one-pass result.
+COMPOUND_RULE_LAYERS_SQL = MEASURED_AFTER_COMPOUNDS_SQL
+
+_CASE = "station, sample_date, fraction, parameter_id, source_unit"
+
+CASE_RESOLUTION_NOTES_SQL = f"""WITH {MAPPED_CTE},
+per_code AS (
+  SELECT {_CASE}, quality, count(*) AS n, min(row_seq) AS first_seq
+  FROM accepted GROUP BY {_CASE}, quality
+),
+ranked AS (
+  SELECT *, min(quality) OVER (PARTITION BY {_CASE}) AS best FROM per_code
+)
+SELECT {_CASE}, min(quality) AS best_quality,
+       min(first_seq) FILTER (WHERE quality = best) AS kept_row_seq,
+       CAST(sum(n) AS BIGINT) AS n_rows,
+       coalesce(map_from_entries(list({{'k': quality, 'v': n}}) FILTER (WHERE quality > best)),
+                MAP {{}}) AS worse_codes,
+       bool_or(quality > best) AS has_worse,
+       CAST(sum(n) FILTER (WHERE quality = best) - 1 AS BIGINT) AS n_ties
+FROM ranked
+GROUP BY {_CASE}"""
