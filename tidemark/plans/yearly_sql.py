@@ -340,3 +340,44 @@ SELECT {_CASE}, min(quality) AS best_quality,
        CAST(sum(n) FILTER (WHERE quality = best) - 1 AS BIGINT) AS n_ties
 FROM ranked
 GROUP BY {_CASE}"""
+
+_YEAR_ROWS = ("eventdatum >= DATE '2024-01-01' AND eventdatum < DATE '2025-01-01'")
+_DIFF_COLS = "station, sample_date, fraction, parameter_id, unit_id, lq, result"
+_DIFF_KEY = "station, sample_date, fraction, parameter_id, unit_id"
+
+# What the newest extract (by year, then sequence number, then name) changes in
+# the year's delivery: the delivery without that extract against the one with it.
+DELIVERY_DIFF_SQL = f"""WITH d_newest AS (
+  SELECT extract_name FROM main.measurements
+  ORDER BY TRY_CAST(regexp_extract(extract_name, '([0-9]{{4}})', 1) AS INTEGER) DESC NULLS LAST,
+           TRY_CAST(regexp_extract(extract_name, '_([0-9]+)$', 1) AS INTEGER) DESC NULLS LAST,
+           extract_name DESC
+  LIMIT 1
+),
+d_old AS (
+  SELECT * FROM (
+    WITH measurements AS (
+      SELECT * FROM main.measurements
+      WHERE {_YEAR_ROWS} AND extract_name <> (SELECT extract_name FROM d_newest))
+    SELECT * FROM ({FINAL_DELIVERY_SQL}))
+),
+d_new AS (
+  SELECT * FROM (
+    WITH measurements AS (SELECT * FROM main.measurements WHERE {_YEAR_ROWS})
+    SELECT * FROM ({FINAL_DELIVERY_SQL}))
+),
+d_counts AS (
+  SELECT {_DIFF_COLS}, CAST(sum(o) AS BIGINT) AS n_old, CAST(sum(n) AS BIGINT) AS n_new
+  FROM (SELECT {_DIFF_COLS}, 1 AS o, 0 AS n FROM d_old
+        UNION ALL SELECT {_DIFF_COLS}, 0 AS o, 1 AS n FROM d_new)
+  GROUP BY {_DIFF_COLS}
+),
+d_keyed AS (
+  SELECT *, sum(n_old) OVER (PARTITION BY {_DIFF_KEY}) AS key_old,
+            sum(n_new) OVER (PARTITION BY {_DIFF_KEY}) AS key_new
+  FROM d_counts
+)
+SELECT {_DIFF_COLS}, n_old, n_new,
+       CASE WHEN key_old = 0 THEN 'added' WHEN key_new = 0 THEN 'removed' ELSE 'changed' END
+         AS change
+FROM d_keyed WHERE n_old <> n_new"""
