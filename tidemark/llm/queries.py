@@ -6,8 +6,10 @@ Each function takes the session and a folder that holds one ``<table>.parquet``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup
+from tidemark.llm import exact_dedup, language_id
+from tidemark.llm.columns import id_bucket
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +31,13 @@ SELECT doc_id, max(doc_id) OVER w AS keep_id, count(*) OVER w AS group_size,
        doc_id = max(doc_id) OVER w AS kept, sha256(content) AS text_sha256
 FROM t WINDOW w AS (PARTITION BY content)
 """
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document, learned from three quarters of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(id_bucket(F.col("doc_id"), 4) == 2, F.lit(False))
+    model = language_id.train(docs.where(~held_out))
+    return (language_id.identify(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out.alias("held_out"), "lang_pred",
+                    F.col("lang_score").alias("score"), "lang_known"))
