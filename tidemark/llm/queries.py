@@ -5,17 +5,26 @@ Each function takes the session and a folder that holds one ``<table>.parquet``
 
 from __future__ import annotations
 
+import os
+import uuid
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, language_id
+from tidemark.llm import exact_dedup, language_id, token_store, toxicity
 from tidemark.llm.columns import id_bucket
+from tidemark.session import shared_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer_folder() -> Path:
+    return Path(os.environ["TOKENIZER_DIR"])
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of equal texts it belongs to."""
     return exact_dedup.label_copies(_table(spark, folder, "documents"))
@@ -41,3 +50,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return (language_id.identify(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), "lang_pred",
                     F.col("lang_score").alias("score"), "lang_known"))
+
+
+def stored_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None,
+                  end_id: int = 2) -> DataFrame:
+    """Write the token ids of all documents as compressed blocks and describe what they hold."""
+    model = Path(tokenizer_folder or _tokenizer_folder()) / "word_bpe_49k.json"
+    path = f"{shared_dir(spark)}/tidemark/tokens/{uuid.uuid4().hex}"
+    token_store.write_tokens(_table(spark, folder, "documents"), path,
+                             model.read_text(encoding="utf-8"), end_id)
+    read = token_store.read_tokens(spark, path).select(
+        "doc_id", "block", "offset", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return (read.join(token_store.block_starts(spark, path), "block")
+            .select("doc_id", (F.col("block_start") + F.col("offset")).alias("start"),
+                    "n_tokens", "ids_crc32", "block"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(id_bucket(F.col("doc_id"), 5) == 0, F.lit(False))
+    model = toxicity.train(docs, _table(spark, folder, "labels").where(~held_out))
+    return (toxicity.score(docs, model)
+            .select("doc_id", held_out.alias("held_out"), F.col("toxic_score").alias("score"),
+                    (F.col("toxic_score") >= 0.5).cast("int").alias("predicted"), "toxic_spans"))
