@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, language_id, token_store, toxicity
+from tidemark.llm import (decontaminate, exact_dedup, html_text, language_id, personal_data,
+                          piece_codec, token_store, toxicity)
 from tidemark.llm.columns import id_bucket
 from tidemark.session import shared_dir
 
@@ -74,3 +75,47 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return (toxicity.score(docs, model)
             .select("doc_id", held_out.alias("held_out"), F.col("toxic_score").alias("score"),
                     (F.col("toxic_score") >= 0.5).cast("int").alias("predicted"), "toxic_spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    pages = html_text.extract(_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"),
+                        F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def piece_model(tokenizer_folder: str | None = None) -> bytes:
+    """The SentencePiece model that documents are encoded with."""
+    return (Path(tokenizer_folder or _tokenizer_folder()) / "piece_bpe_32k.model").read_bytes()
+
+
+def document_pieces(spark: SparkSession, folder: str,
+                    tokenizer_folder: str | None = None) -> DataFrame:
+    """The piece ids of every document, and whether decoding them gives back its text."""
+    model = piece_model(tokenizer_folder)
+    docs = piece_codec.encode(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    return piece_codec.decode(docs, model).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that every document repeats, and the words it shares with them."""
+    found = decontaminate.label_contaminated(_table(spark, folder, "documents"),
+                                             _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.encode(F.array_join("item_ids", ","), "UTF-8"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_ids").alias("n_near_items"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts, places and scores."""
+    docs = personal_data.find(_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("found", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
+    return docs.select(
+        "doc_id", *(personal_data.count_kind(F.col("found"), kind).alias(f"n_{kind}")
+                    for kind in personal_data.BASE_KINDS),
+        F.sha2(F.encode(personal_data.listed(base), "UTF-8"), 256).alias("base_sha256"),
+        personal_data.listed(F.col("found")).alias("spans"),
+        F.transform("found", lambda s: s["score"]).alias("scores"))
