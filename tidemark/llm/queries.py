@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (decontaminate, exact_dedup, html_text, language_id, personal_data,
-                          piece_codec, token_store, toxicity)
+from tidemark.llm import (decontaminate, exact_dedup, html_text, language_id, near_dedup,
+                          personal_data, piece_codec, token_store, toxicity)
 from tidemark.llm.columns import id_bucket
 from tidemark.session import shared_dir
 
@@ -119,3 +119,9 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.encode(personal_data.listed(base), "UTF-8"), 256).alias("base_sha256"),
         personal_data.listed(F.col("found")).alias("spans"),
         F.transform("found", lambda s: s["score"]).alias("scores"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of texts that share 85 percent of their shingles."""
+    return near_dedup.label_groups(_table(spark, folder, "documents"), threshold=85).select(
+        "doc_id", "n_shingles", "component_id", "kept")
