@@ -143,3 +143,13 @@ def label_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
                     F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     exact_ids.alias("item_ids"),
                     F.array_except(F.coalesce("all_ids", none), exact_ids).alias("near_ids")))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
+                      text_col: str = "text", length: int = WINDOW_WORDS) -> DataFrame:
+    """``docs`` without those that hold a window of an item word for word."""
+    found = find_passages(docs, items, id_col, text_col, length).where("exact").select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return docs.join(found, F.col(id_col).eqNullSafe(F.col("_id"))
+                     & (F.xxhash64(text) == F.col("_hash")), "left_anti")

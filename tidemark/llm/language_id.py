@@ -147,8 +147,9 @@ def _identify(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.nda
     return names, score, known
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred``, ``lang_score`` and ``lang_known``.
+def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+             prefix: str = "lang_") -> DataFrame:
+    """``docs`` with ``lang_pred``, ``lang_score`` and ``lang_known``, or with another prefix.
 
     ``lang_score`` is the share of the predicted language's words, from 0 to 1.
     ``lang_known`` is the share of letter trigrams that occur in any training text; it is
@@ -156,7 +157,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     texts without a letter get ``und`` with 0 in both.  Existing columns of these names are
     replaced.  Every text is read whole.
     """
-    names = ["lang_pred", "lang_score", "lang_known"]
+    names = [prefix + "pred", prefix + "score", prefix + "known"]
     rows = docs.drop(*names)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     place = rows.columns.index(text_col)
@@ -171,5 +172,17 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
                     names=[*part.schema.names, *names])
 
     schema = rows.limit(0).withColumns(
-        {"lang_pred": F.lit(""), "lang_score": F.lit(0.0), "lang_known": F.lit(0.0)}).schema
+        {names[0]: F.lit(""), names[1]: F.lit(0.0), names[2]: F.lit(0.0)}).schema
     return rows.mapInArrow(add, schema)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                    least_known: float = 0.5) -> DataFrame:
+    """``docs`` without texts in no learned language, all columns unchanged.
+
+    These are null texts, texts without a letter, and texts of whose letter trigrams less
+    than ``least_known`` occur in any training text.
+    """
+    own = identify(docs, model, text_col, prefix="_lang_")
+    return (own.where((F.col("_lang_pred") != UNKNOWN) & (F.col("_lang_known") >= least_known))
+            .select(*docs.columns))
