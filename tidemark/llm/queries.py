@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (decontaminate, exact_dedup, html_text, language_id, near_dedup,
-                          personal_data, piece_codec, token_store, toxicity)
+                          ngram_model, personal_data, piece_codec, token_store, toxicity)
 from tidemark.llm.columns import id_bucket
 from tidemark.session import shared_dir
 
@@ -125,3 +125,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of texts that share 85 percent of their shingles."""
     return near_dedup.label_groups(_table(spark, folder, "documents"), threshold=85).select(
         "doc_id", "n_shingles", "component_id", "kept")
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from nine tenths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(id_bucket(F.col("doc_id"), 10) == 0, F.lit(False))
+    model = ngram_model.train(docs.where(~held_out))
+    return ngram_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_words).cast("long").alias("train_tokens"), "base_score", "score")
