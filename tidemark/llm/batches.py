@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -57,8 +58,8 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def _hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of each word of ``data``, which ends with white space."""
+def _hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of each word of ``data``, which ends with white space."""
     low = _LOWER[data]
     space = _SPACE[low]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
@@ -68,27 +69,40 @@ def _hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     power, inverse = _powers(1 << max(16, int(len(data) - 1).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[low] * power[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts]), starts
+    return mix((sums[ends] - sums[starts]) * inverse[starts]), starts, ends
 
 
-def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words in order, and each text's offsets into them.
+@dataclass(frozen=True)
+class Words:
+    """The words of some texts: 64-bit hashes, and places in the UTF-8 bytes ``data``.
 
-    Words are runs of characters other than space and tab to carriage return, with
-    A-Z lower-cased.  Bytes are worked on in blocks that end between words.
+    ``offsets`` has the number of words before each text, and that of all words.
+    """
+
+    hashes: np.ndarray
+    offsets: np.ndarray
+    data: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def hashed_words(texts: list[str]) -> Words:
+    """Split texts into words and hash these.
+
+    Words are runs of characters other than space and tab to carriage return.  Hashes don't
+    depend on the case of A-Z.  Bytes are worked on in blocks that end between words.
     """
     encoded = [t.encode("utf-8") for t in texts]
     limits = np.cumsum([0] + [len(e) + 1 for e in encoded])
-    data = np.frombuffer(b"\n".join(encoded) + b"\n", np.uint8)
-    hashes, places, at = [], [], 0
+    joined = b"\n".join(encoded) + b"\n"
+    data = np.frombuffer(joined, np.uint8)
+    found, at = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
     while at < len(data):
         end = min(len(data), at + SLICE_CHARS)
         while not _SPACE[data[end - 1]]:
             end += 1
-        h, starts = _hash_words(data[at:end])
-        hashes.append(h)
-        places.append(starts + at)
+        h, starts, ends = _hash_words(data[at:end])
+        found.append((h, starts + at, ends + at))
         at = end
-    words = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-    where = np.concatenate(places) if places else np.zeros(0, np.int64)
-    return words, np.searchsorted(where, limits)
+    hashes, starts, ends = map(np.concatenate, zip(*found))
+    return Words(hashes, np.searchsorted(starts, limits), joined, starts, ends)

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import text_slices
+from tidemark.llm.batches import hashed_words, text_slices
 
 BLOCK_TOKENS = 1 << 20
 ROUNDS = 6
@@ -66,12 +66,18 @@ class Grammar:
         return out
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    """Place of a pair in a table of 2**18 slots."""
+    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)
+
+
 def compress(ids: np.ndarray, base: int, rounds: int = ROUNDS,
              min_count: int = MIN_PAIR_COUNT) -> Grammar:
     """Replace the frequent pairs of ``ids``, which are all below ``base``, by rules.
 
     A round replaces all pairs that occur ``min_count`` times or more, the most frequent
     first while two-byte symbols last.  Of overlapping pairs the left one is replaced.
+    Pairs that share a slot of the lookup table wait for the next round.
     """
     symbols = ids.astype(np.uint32)
     rules = np.zeros((0, 2), np.uint32)
@@ -89,7 +95,11 @@ def compress(ids: np.ndarray, base: int, rounds: int = ROUNDS,
         if not len(frequent):
             break
         pairs = ordered[edges[frequent]]
-        rule = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
+        table = np.zeros(1 << 18, np.int32)
+        table[_slot(pairs)] = np.arange(len(pairs))
+        pairs = pairs[table[_slot(pairs)] == np.arange(len(pairs))]  # one pair for each slot
+        table[_slot(pairs)] = np.arange(len(pairs))
+        rule = table[_slot(keys)]
         found = pairs[rule] == keys
         places = np.arange(len(keys))
         run_start = np.maximum.accumulate(np.where(found, -1, places))
@@ -105,64 +115,74 @@ def compress(ids: np.ndarray, base: int, rounds: int = ROUNDS,
     return Grammar(base, rules, lengths.astype(np.uint32), symbols)
 
 
-class WordIds(dict):
-    """Ids of single words as bytes; each distinct word is encoded once per worker.
+class WordEncoder:
+    """Encodes texts word by word, each distinct word once per worker.
 
-    The tokenizer never joins characters across a space, so a text's ids are those of its
-    words in a row.
+    The tokenizer never joins characters across white space and drops case, so a text's ids
+    are those of its words in a row.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         vocabulary = self.tokenizer.get_vocab()
         self.size = max(vocabulary.values()) + 1
         self.ends_part = np.zeros(self.size, bool)
         self.ends_part[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
+        self.known: dict[int, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         encoded = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoded[0].ids, np.uint32)
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Encode new words.
+    def learn(self, words: dict[int, str]) -> None:
+        """Encode new words, given by their hashes.
 
         Plain words go in one call, as one text: letters are one part, a stop or comma after
         them is another, and every part has one last id.  If the ids don't add up to that,
         as with letters whose lower case has marks, the words are encoded one by one.
         """
-        plain, others, parts = [], [], []
-        for word in words:
+        plain, parts = [], []
+        for key, word in words.items():
             letters = word.rstrip(".,!?:;")
             if letters.isalpha():
-                plain.append(word)
+                plain.append(key)
                 parts.append(1 + (len(letters) < len(word)))
-            else:
-                others.append(word)
-        ids = self._ids(" ".join(plain))
+        ids = self._ids(" ".join([words[key] for key in plain]))
         ends = np.flatnonzero(self.ends_part[ids]) + 1
-        if len(ends) == sum(parts) and (not len(ids) or ends[-1:] == len(ids)):
+        if len(ends) == sum(parts) and (not len(ids) or ends[-1] == len(ids)):
             stops = (ends[np.cumsum(parts, dtype=np.int64) - 1] * 4).tolist()
             data = ids.tobytes()
-            self.update((w, data[a:b]) for w, a, b in zip(plain, [0, *stops], stops))
-        else:
-            others += plain
-        for word in others:
-            self[word] = self._ids(word).tobytes()
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        self.learn(set().union(*words).difference(self))
-        return [np.frombuffer(b"".join(map(self.__getitem__, own)), np.uint32) for own in words]
+            self.known.update((k, data[a:b]) for k, a, b in zip(plain, [0, *stops], stops))
+        for key in words.keys() - self.known.keys():
+            self.known[key] = self._ids(words[key]).tobytes()
+
+    def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
+        """The ids of each text, ``end_id`` last."""
+        words = hashed_words(texts)
+        distinct, example, place = np.unique(words.hashes, return_index=True, return_inverse=True)
+        keys = distinct.tolist()
+        if len(self.known) >= MAX_WORDS:
+            self.known.clear()
+        new = [i for i, key in enumerate(keys) if key not in self.known]
+        spans = zip(new, words.starts[example[new]].tolist(), words.ends[example[new]].tolist())
+        self.learn({keys[i]: words.data[a:b].decode() for i, a, b in spans})
+        own = [self.known[key] for key in keys]
+        size = np.fromiter(map(len, own), np.int64, len(own)) // 4
+        pool = np.frombuffer(b"".join(own), np.uint32)
+        first = (np.cumsum(size) - size)[place]
+        size = size[place]
+        after = np.concatenate([[0], np.cumsum(size)])
+        ids = pool[np.repeat(first - after[:-1], size) + np.arange(after[-1])]
+        limits = after[words.offsets]
+        ids = np.insert(ids, limits[1:], end_id)
+        return np.split(ids, limits[1:-1] + np.arange(1, len(texts)))
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordIds:
-    return WordIds(tokenizer_json)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    return WordEncoder(tokenizer_json)
 
 
 def _blocks(docs: Iterable[tuple[int | None, np.ndarray]], base: int,
@@ -209,7 +229,6 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
     document that fills it, so a task holds the ids of one block at a time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    end = np.array([end_id], np.uint32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _encoder(shared.value)
@@ -218,8 +237,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
             for batch in batches:
                 ids = batch.column(0).to_pylist()
                 for start, texts in text_slices(batch.column(1).to_pylist()):
-                    for doc_id, tokens in zip(ids[start:], words.encode(texts)):
-                        yield doc_id, np.concatenate([tokens, end])
+                    yield from zip(ids[start:], words.encode(texts, end_id))
 
         yield from _blocks(rows(), max(words.size, end_id + 1), block_tokens)
 
