@@ -291,10 +291,21 @@ def test_month_gaps_mask_and_missing_months(spark):
         ("S1", "100", "EB", "mg/L", D(2024, 12, 31), 3.0),
         ("S1", "100", "EB", "mg/L", D(2024, 6, 1), None),    # no result: month not covered
         ("S2", "200", None, "mg/L", D(2024, 3, 1), 0.0),     # null key part groups
-        ("S3", "300", "EB", "mg/L", D(2024, 4, 1), None)],   # no result at all: not listed
+        ("S3", "300", "EB", "mg/L", D(2024, 4, 1), None)],   # no result at all: twelve gaps
         "station string, parameter_id string, fraction string, unit_id string, "
         "sample_date date, result double")
     got = {(r.station, r.fraction): (r.n_rows, r.n_months, list(r.missing_months))
-           for r in audit.month_gaps(rows).collect()}
+           for r in audit.month_gaps(rows.withColumn("valid", F.col("result").isNotNull())).collect()}
     assert got == {("S1", "EB"): (3, 2, list(range(2, 12))),
-                   ("S2", None): (1, 1, [1, 2] + list(range(4, 13)))}
+                   ("S2", None): (1, 1, [1, 2] + list(range(4, 13))),
+                   ("S3", "EB"): (0, 0, list(range(1, 13)))}
+
+
+def test_results_delivered_as_not_valid_do_not_count(spark):
+    rows = spark.createDataFrame(
+        [(1, "100", 0, 5.0, 5.0), (2, "100", 99, 5.0, 5.0), (3, "100", 0, -999.0, -0.999),
+         (4, "100", 0, None, None), (5, " 200 ", 0, 5.0, 5.0), (6, None, 0, 5.0, 5.0)],
+        "row_seq long, parameter_id string, quality int, raw_value double, result double")
+    forced = spark.createDataFrame([("200",)], "parameter_id string")
+    got = {r.row_seq for r in delivery.with_valid(rows, forced).where("valid").collect()}
+    assert got == {1, 6}

@@ -269,16 +269,17 @@ def month_gaps(rows: DataFrame, date: str = "sample_date",
                keys=DELIVERED_SERIES_KEY) -> DataFrame:
     """Per series, the calendar months without a result.
 
-    A month counts as covered when the series has a row with a non-null
-    result dated in it.  The covered months of a series are one 12-bit mask
+    A month counts as covered when the series has a ``valid`` row dated in
+    it.  The covered months of a series are one 12-bit mask
     (``bit_or`` of ``1 << (month - 1)``), an aggregate combined map-side,
     so a hot station never gathers its rows in one task; the missing months
-    are read from the mask over the fixed list 1 to 12.  Series without any
-    result are not listed.
+    are read from the mask over the fixed list 1 to 12.  A series whose rows
+    are all invalid misses all twelve months.  ``n_rows`` counts valid rows.
     """
     bit = F.call_function("shiftleft", F.lit(1), F.month(date) - 1)
-    masks = rows.where(F.col("result").isNotNull()).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.bit_or(bit).alias("_mask"))
+    masks = rows.groupBy(*keys).agg(
+        F.count_if("valid").alias("n_rows"),
+        F.coalesce(F.bit_or(F.when(F.col("valid"), bit)), F.lit(0)).alias("_mask"))
     missing = F.filter(F.sequence(F.lit(1), F.lit(12)),
                        lambda m: F.col("_mask").bitwiseAND(
                            F.call_function("shiftleft", F.lit(1), m - 1)) == 0)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import strip
@@ -112,6 +112,18 @@ def _source_rows(rows: DataFrame, rules: DataFrame, require_fraction: bool = Tru
     return rows.join(r, cond, "inner")
 
 
+def ordered_sum(value) -> Column:
+    """Sum of a group's non-null values, added in ascending order; null without any.
+
+    A sum of doubles depends on the order of its terms, and rows arrive in any
+    order.  Resolved rows have one value per source, fraction and unit, so the
+    list stays as short as the rule.
+    """
+    values = F.array_sort(F.collect_list(value))
+    return F.when(F.size(values) > 0,
+                  F.aggregate(values, F.lit(0.0), lambda total, v: total + v))
+
+
 def _single(c, restrict=None):
     """The only distinct non-blank value of ``c`` in a group, else ''."""
     col = F.col(c)
@@ -145,8 +157,8 @@ def compound_groups(rows: DataFrame, rules: DataFrame) -> DataFrame:
     grouped = src.groupBy("target", *GROUP_KEY).agg(
         F.array_sort(F.collect_set("parameter_id")).alias("available"),
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.col("result") * F.col("_sign")).alias("result"),
-        F.sum(F.col("raw_value") * F.col("_sign")).alias("raw_sum"),
+        ordered_sum(F.col("result") * F.col("_sign")).alias("result"),
+        ordered_sum(F.col("raw_value") * F.col("_sign")).alias("raw_sum"),
         F.max("quality").alias("quality"),
         _preferred_lq().alias("lq"),
         _single("fraction").alias("fraction"),
@@ -256,12 +268,9 @@ def rule_layers(rule_list) -> list[list]:
 
 
 def rules_from_frame(rules: DataFrame) -> list[CompoundRule]:
-    """Read a (small, bounded) rule table into validated rules."""
-    rows = rules.limit(RULE_TABLE_LIMIT + 1).collect()
-    if len(rows) > RULE_TABLE_LIMIT:
-        raise ValueError(f"rule table has more than {RULE_TABLE_LIMIT} rows")
+    """Read a rule table, which is written by hand, into validated rules."""
     grouped: dict[str, list] = {}
-    for r in rows:
+    for r in rules.collect():
         grouped.setdefault(r["target"], []).append(r)
     out = []
     for target, rs in grouped.items():
@@ -302,7 +311,7 @@ def lenient_sums(rows: DataFrame, rules: DataFrame) -> DataFrame:
     lq = F.col("lq")
     keys = ["target", *GROUP_KEY, "fraction", "unit_id", "source_unit", "conversion"]
     return src.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.col("result") * F.col("_sign")), F.lit(0.0)).alias("result"),
+        F.coalesce(ordered_sum(F.col("result") * F.col("_sign")), F.lit(0.0)).alias("result"),
         F.count(F.lit(1)).alias("n_sources"),
         F.array_sort(F.collect_set("quality")).alias("quality_list"),
         F.when(F.bool_or(lq == "<"), F.lit("<")).when(F.bool_or(lq == "="), F.lit("="))

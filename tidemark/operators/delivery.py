@@ -16,6 +16,7 @@ from tidemark.functions.ids import natural_order
 from tidemark.functions.numbers import SENTINEL, format4
 from tidemark.functions.text import output_text, strip
 from tidemark.operators.joins import bounded_broadcast, null_safe_on
+from tidemark.session import materialize
 
 DELIVERY_COLUMNS = ("station", "sample_date", "fraction", "parameter_id", "lq", "result",
                     "unit_id")
@@ -77,6 +78,21 @@ def result_text(result, quality, force_nv=None) -> F.Column:
             .otherwise(format4(r)))
 
 
+def with_valid(rows: DataFrame, force_nv_ids: DataFrame) -> DataFrame:
+    """Resolved rows with ``valid``: whether the row is delivered as a real result.
+
+    Gaps (quality 99), missing values, the -999 sentinel and parameters that
+    are forced not valid are not.  ``force_nv_ids`` is as in ``render_measured``.
+    """
+    ids = bounded_broadcast(force_nv_ids.select(
+        F.col("parameter_id").alias("_nv_id")).distinct())
+    real = (F.col("result").isNotNull() & (F.col("quality") != F.lit(GAP_CODE))
+            & (F.col("result") != F.lit(SENTINEL)) & (F.col("raw_value") != F.lit(SENTINEL)))
+    joined = rows.join(ids, strip("parameter_id") == ids["_nv_id"], "left")
+    return (joined.withColumn("valid", F.coalesce(real, F.lit(False)) & F.col("_nv_id").isNull())
+            .drop("_nv_id"))
+
+
 def render_measured(rows: DataFrame, force_nv_ids: DataFrame) -> DataFrame:
     """Measured (and derived) rows in the seven text columns.
 
@@ -139,12 +155,14 @@ def global_rank(df: DataFrame, order, name: str = "rank") -> DataFrame:
 
     The rows are range-partitioned and sorted by ``order``; each row's rank
     is its index inside its partition plus the row count of all earlier
-    partitions.  The per-partition counts are a table of one row per
+    partitions.  The sorted rows are stored once, so that counts and rows
+    come from the same partitions: two evaluations of a sort may cut them
+    differently.  The per-partition counts are a table of one row per
     partition, broadcast back.
     """
-    ordered = df.orderBy(*order).select(
+    ordered = materialize(df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"))
+        F.monotonically_increasing_id().alias("_mid")))
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

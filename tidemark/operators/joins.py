@@ -11,24 +11,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
-# Size proofs already made in this process, by semantic plan hash.
-_PROVEN: dict[tuple[int, int], bool] = {}
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows of the (small) lookup
-    side; a larger side is returned unhinted so the planner shuffles it.
-    The verdict is remembered per plan for the life of the process, so a
-    lookup table reused by many queries is counted once.
+    side, each time, because the table may have grown since.  A larger side
+    is returned unhinted so the planner shuffles it.
     """
-    key = (df.semanticHash(), max_rows)
-    small = _PROVEN.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _PROVEN[key] = small
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, pairs) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import audit, harmonize, mapping, quality
+from tidemark.operators import audit, delivery, harmonize, mapping, quality
 from tidemark.operators.coverage import not_measured_summary
 from tidemark.plans.yearly import DEFAULT_YEAR, accepted, harmonized, mapped
 from tidemark.sources.tables import Tables
@@ -154,10 +154,12 @@ def result_text_parsing(spark: SparkSession, base_dir: str) -> DataFrame:
 def censored_result_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of resolved results below the limit of quantification, per station and parameter.
 
-    A result counts as censored when its limit symbol is ``<``; rows without
-    a value are left out of both counts.
+    A result counts as censored when its limit symbol is ``<``; rows that are
+    delivered as not valid or without a value are left out of both counts.
     """
-    rows = harmonized(Tables(spark, base_dir)).where(F.col("raw_value").isNotNull())
+    t = Tables(spark, base_dir)
+    rows = delivery.with_valid(harmonized(t), mapping.forced_not_valid_ids(
+        t.parameter_map)).where("valid")
     g = rows.groupBy("station", "parameter_id").agg(
         F.count(F.lit(1)).alias("n_results"),
         F.count_if(F.col("lq") == "<").alias("n_censored"))
@@ -174,9 +176,10 @@ def station_month_gaps(spark: SparkSession, base_dir: str, year: int = DEFAULT_Y
 
     The sampling-frequency check before delivery: resolved measurements of
     the reporting year (by sample date), per station, parameter, fraction
-    and unit, with the months that have no result.
+    and unit, with the months that have no valid result.
     """
     t = Tables(spark, base_dir)
     rows = harmonize.harmonize(quality.year_filter(t.measurements, year, "eventdatum"),
                                t.parameter_map, t.station_map, t.fraction_map)
-    return audit.month_gaps(rows)
+    return audit.month_gaps(delivery.with_valid(
+        rows, mapping.forced_not_valid_ids(t.parameter_map)))

@@ -197,11 +197,22 @@ SELECT row_seq, parsed,
             ELSE false END AS agrees
 FROM (SELECT row_seq, event_waarde, {_PARSED} AS parsed FROM measurements)"""
 
-CENSORED_RESULT_SHARE_SQL = f"""WITH {MAPPED_CTE}
+# Resolved rows with whether they are delivered as a real result.
+_VALID_CTE = MAPPED_CTE + f""",
+judged AS (
+  SELECT *, coalesce(result IS NOT NULL AND quality <> 99 AND result <> -999 AND raw_value <> -999,
+                     false)
+            AND coalesce({st('parameter_id')} NOT IN (
+                  SELECT {st('parameter_id')} FROM parameter_map
+                  WHERE reported = 'SNV' AND parameter_id IS NOT NULL), true) AS valid
+  FROM harmonized
+)"""
+
+CENSORED_RESULT_SHARE_SQL = f"""WITH {_VALID_CTE}
 SELECT station, parameter_id, count(*) AS n_results,
        count(*) FILTER (WHERE lq = '<') AS n_censored,
        count(*) FILTER (WHERE lq = '<') / count(*) AS share_censored
-FROM harmonized WHERE raw_value IS NOT NULL GROUP BY station, parameter_id"""
+FROM judged WHERE valid GROUP BY station, parameter_id"""
 
 EXTRACT_YEAR_SPREAD_SQL = """
 SELECT extract_name, extract_year, sample_year, count(*) AS n_rows,
@@ -212,12 +223,12 @@ FROM (SELECT extract_name, eventdatum, year(eventdatum) AS sample_year,
       FROM measurements)
 GROUP BY extract_name, extract_year, sample_year"""
 
-STATION_MONTH_GAPS_SQL = f"""WITH {MAPPED_CTE}
-SELECT station, parameter_id, fraction, unit_id, count(*) AS n_rows,
-       count(DISTINCT month(sample_date)) AS n_months,
-       list_filter(range(1, 13),
-                   lambda m: NOT list_contains(list(DISTINCT month(sample_date)), m))
+STATION_MONTH_GAPS_SQL = f"""WITH {_VALID_CTE}
+SELECT station, parameter_id, fraction, unit_id, count(*) FILTER (WHERE valid) AS n_rows,
+       count(DISTINCT month(sample_date)) FILTER (WHERE valid) AS n_months,
+       list_filter(range(1, 13), lambda m: NOT list_contains(
+         coalesce(list(DISTINCT month(sample_date)) FILTER (WHERE valid), []), m))
          AS missing_months
-FROM harmonized
-WHERE result IS NOT NULL AND sample_date >= DATE '2024-01-01' AND sample_date < DATE '2025-01-01'
+FROM judged
+WHERE sample_date >= DATE '2024-01-01' AND sample_date < DATE '2025-01-01'
 GROUP BY station, parameter_id, fraction, unit_id"""

@@ -30,8 +30,10 @@ DELIVERY_CSV_OPTIONS = {
 
 
 def new_run_id() -> str:
-    """Sortable, unique id of one write."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:10]
+    """Unique id of one write; later writes sort after earlier ones, within a second too."""
+    now = time.time_ns()
+    second = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 10**9))
+    return f"{second}-{now % 10**9:09d}-{uuid.uuid4().hex[:6]}"
 
 
 def run_path(base: str, run_id: str) -> str:
@@ -63,10 +65,14 @@ def read_current(spark: SparkSession, base: str, fmt: str = "parquet",
 
 
 def delivery_order(block_col: str = "block"):
-    """Written order: block, then station, real date, parameter (natural), fraction."""
+    """Written order: block, then station, real date, parameter (natural), fraction.
+
+    Blank stations, dates and fractions come last.
+    """
     parsed = F.try_to_date(F.col("sample_date"), DELIVERY_DATE_FORMAT)
-    keys = [F.col("station").asc_nulls_last(), parsed.asc_nulls_last(),
-            *natural_order("parameter_id"), F.col("fraction").asc_nulls_last()]
+    filled = lambda name: F.nullif(F.col(name), F.lit("")).asc_nulls_last()
+    keys = [filled("station"), parsed.asc_nulls_last(), *natural_order("parameter_id"),
+            filled("fraction")]
     return ([F.col(block_col).asc()] if block_col else []) + keys
 
 
