@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ("measurements", "lab_results", "legacy_measurements", "parameter_map", "station_map",
           "fraction_map", "lab_stations", "assessments", "legacy_crosswalk", "registry",
-          "target_catalogue", "code_lists")
+          "target_catalogue", "code_lists", "published_deliveries")
 
 
 def duck(base_dir: str):
