@@ -41,17 +41,11 @@ def summarize(rows: DataFrame, station="station", fraction="fraction",
     return out.select("n_rows", *[c for c in out.columns if c != "n_rows"])
 
 
-def stage_counts(stages) -> DataFrame:
+def stage_changes(out: DataFrame) -> DataFrame:
     """Rows in and out of each stage, with the change and share.
 
-    ``stages`` is a list of ``(name, DataFrame)`` in pipeline order; each
-    frame is only counted.  The result has one row per stage.
+    ``out`` has ``stage``, ``seq`` (pipeline order) and ``rows_out``, one row per stage.
     """
-    out = None
-    for seq, (name, df) in enumerate(stages, start=1):
-        one = df.agg(F.count(F.lit(1)).alias("rows_out")).select(
-            F.lit(name).alias("stage"), F.lit(seq).alias("seq"), "rows_out")
-        out = one if out is None else out.unionByName(one)
     # The stage table has one row per stage; ordering it needs no partitioning.
     by_seq = Window.orderBy("seq")
     rows_in = F.coalesce(F.lag("rows_out").over(by_seq), F.lit(0)).cast("bigint")

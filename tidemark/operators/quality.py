@@ -13,7 +13,7 @@ the facts, so a hot case cannot pile up in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import year_range
@@ -27,16 +27,27 @@ LEGACY_QUALITY_LIMIT = 50
 CASE_KEY = ("station", "sample_date", "fraction", "parameter_id", "source_unit")
 
 
+def other_method(method_col: str = "waardebewerkings_methode_code",
+                 excluded: str = EXCLUDED_METHOD) -> Column:
+    """Whether a value isn't computed; a null method passes."""
+    return ~F.col(method_col).eqNullSafe(F.lit(excluded))
+
+
+def accepted_quality(quality_col: str = "event_aquocode", codes=ACCEPTED_CODES) -> Column:
+    """Whether a quality code is accepted; a null code fails."""
+    return F.coalesce(F.col(quality_col).isin(*codes), F.lit(False))
+
+
 def method_filter(df: DataFrame, method_col: str = "waardebewerkings_methode_code",
                   excluded: str = EXCLUDED_METHOD) -> DataFrame:
     """Drop computed values; a null method passes."""
-    return df.where(~F.col(method_col).eqNullSafe(F.lit(excluded)))
+    return df.where(other_method(method_col, excluded))
 
 
 def quality_filter(df: DataFrame, quality_col: str = "event_aquocode",
                    codes=ACCEPTED_CODES) -> DataFrame:
     """Keep accepted quality codes; a null code fails."""
-    return df.where(F.col(quality_col).isin(*codes))
+    return df.where(accepted_quality(quality_col, codes))
 
 
 def accept(df: DataFrame, method_col: str = "waardebewerkings_methode_code",

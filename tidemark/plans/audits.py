@@ -20,19 +20,33 @@ def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows in and out of each stage of the yearly job."""
+    """Rows in and out of each stage of the yearly job.
+
+    One pass counts every stage up to the filters: a row counts as often as its
+    location and qualifier have mapping rows.  Case resolution takes another pass.
+    """
     t = Tables(spark, base_dir)
-    looked = mapping.lookup_parameters(t.measurements, t.parameter_map, "inner")
-    stationed = mapping.attach_stations(looked, t.station_map)
-    fractioned = mapping.attach_fractions(stationed, t.fraction_map)
-    method = quality.method_filter(fractioned)
-    accepted_rows = quality.quality_filter(method)
-    resolved = quality.resolve_cases(
-        harmonize.typed_rows(accepted_rows).select(*harmonize.HARMONIZED_COLUMNS))
-    return audit.stage_counts([
-        ("load", t.measurements), ("parameter_lookup", looked), ("station_lookup", stationed),
-        ("fraction_lookup", fractioned), ("method_filter", method),
-        ("quality_filter", accepted_rows), ("case_resolution", resolved)])
+    repeats = F.count(F.lit(1))
+    stations = t.station_map.groupBy("locatie_code").agg(repeats.alias("station_id"))
+    fractions = t.fraction_map.groupBy("hoedanigheid_code").agg(repeats.alias("fraction"))
+    rows = mapping.attach_fractions(mapping.attach_stations(
+        mapping.lookup_parameters(t.measurements, t.parameter_map, "left"), stations), fractions)
+    found = F.col("parameter_id").isNotNull().cast("bigint")
+    stationed = found * F.coalesce("station", F.lit(1))
+    fractioned = stationed * F.coalesce("fraction", F.lit(1))
+    by_method = F.when(quality.other_method(), fractioned)
+    accepted_rows = F.when(quality.accepted_quality(), by_method)
+    stages = {"load": F.lit(1), "parameter_lookup": found, "station_lookup": stationed,
+              "fraction_lookup": fractioned, "method_filter": by_method,
+              "quality_filter": accepted_rows}
+    counted = rows.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in stages.items()])
+    resolved = harmonized(t).agg(F.count(F.lit(1)).alias("rows_out"))
+    return audit.stage_changes(
+        counted.select(F.posexplode(F.array(*[
+            F.struct(F.lit(s).alias("stage"), F.col(s).alias("rows_out")) for s in stages]))
+            .alias("seq", "s"))
+        .select("s.stage", (F.col("seq") + 1).alias("seq"), "s.rows_out")
+        .union(resolved.select(F.lit("case_resolution"), F.lit(len(stages) + 1), "rows_out")))
 
 
 def unused_mapping_keys(spark: SparkSession, base_dir: str) -> DataFrame:
