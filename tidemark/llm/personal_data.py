@@ -33,7 +33,8 @@ class Kind:
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++"
                   r"(?:\.[A-Za-z0-9-]++)++", 0.8, "mail|contact|write|address"),
-    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.6, "ip|host|server|address|login"),
+    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.6,
+         "ip|host|server|address|login"),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", 0.7, "card|credit|debit|visa|payment|pay"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.6, "phone|tel|call|mobile|fax|contact"),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
@@ -63,7 +64,8 @@ def _confirmed(kind: str, value: Column) -> Column:
         parts = F.transform(F.split(value, r"\."), lambda p: F.ltrim(p, F.lit("0")))
         return F.forall(parts, lambda p: (F.length(p) < 3) | ((F.length(p) == 3) & (p <= "255")))
     if kind == "card":
-        return F.when(digits.between(12, 19), F.call_function("luhn_check", _digits(value))).otherwise(False)
+        passes = F.call_function("luhn_check", _digits(value))
+        return F.when(digits.between(12, 19), passes).otherwise(False)
     if kind == "phone":
         return digits.between(9, 15)
     if kind == "iban":
