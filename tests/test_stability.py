@@ -51,7 +51,7 @@ def test_written_delivery_has_blanks_last(spark, tmp_path):
                                ", ".join(f"{n} string" for n in names) + ", block int")
     path = sinks.write_delivery(df, str(tmp_path / "out"))
     lines = []
-    for part in sorted(p for p in Path(path).glob("part-*")):
+    for part in sorted(Path(path).glob("part-*")):
         lines += part.read_text(encoding="utf-8").splitlines()[1:]
     written = spark.createDataFrame([(x,) for x in lines], "line string").count()
     assert written == len(rows)
