@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import text_slices
 
 SPACE = "▁"
-MAX_CHUNKS = 600_000
+MAX_CHUNKS = 800_000
 WINDOW = 64
 PART_CHARS = 4096
 # Chunks between which no piece reaches: a line break, or a run of spaces with what follows.
@@ -76,7 +76,8 @@ class PieceCodec:
             while done < stop:
                 own = score[done]
                 if own + worst > score[done + 1]:
-                    score[done + 1], before[done + 1], value[done + 1] = own + worst, done, text[done]
+                    score[done + 1], before[done + 1] = own + worst, done
+                    value[done + 1] = text[done]
                 for end in range(done + 1, min(done + longest, len(text)) + 1):
                     piece = pieces.get(text[done:end])
                     if piece is None:  # no piece begins like this
@@ -123,9 +124,9 @@ class PieceCodec:
         for chunk in CHUNK.findall(" " + text):
             ids = known.get(chunk)
             if ids is None:
-                if len(known) >= MAX_CHUNKS:
-                    known.clear()
-                ids = known[chunk] = self._whole(chunk)
+                ids = self._whole(chunk)
+                if len(known) < MAX_CHUNKS:  # frequent chunks come early and stay
+                    known[chunk] = ids
             out += ids
         return out
 
