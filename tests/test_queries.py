@@ -33,6 +33,18 @@ def test_case_notes_against_brute_force(spark, small):
     assert got == expected
 
 
+def test_provenance_adds_up_to_the_compound_sums(spark, small):
+    sums = {(r.parameter_id, r.station, r.sample_date): r for r in yearly.compound_sums(spark, small).collect()}
+    traced = yearly.compound_provenance(spark, small).collect()
+    assert len(traced) == len(sums) > 0
+    for r in traced:
+        total = sums[r.parameter_id, r.station, r.sample_date]
+        assert sum(r.results) == pytest.approx(total.result or 0.0)
+        assert max(r.qualities) == total.quality
+        assert r.source_ids == sorted(r.source_ids) and len(r.results) <= total.n_sources
+        assert all(r[c] is not None for c in r.asDict() if c not in ("station", "sample_date"))
+
+
 def test_rule_layers_with_standard_rules_equal_one_pass(spark, small):
     a = yearly.compound_rule_layers(spark, small).collect()
     b = yearly.measured_after_compounds(spark, small).collect()

@@ -179,6 +179,37 @@ def compound_groups(rows: DataFrame, rules: DataFrame) -> DataFrame:
         "unit_id", "source_unit", "conversion", "lq_list", "quality_list", "unit_list")
 
 
+def provenance(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """The source values of each complete group, so that a delivered sum can be traced.
+
+    ``rows`` also has ``grootheid_code`` and ``hoedanigheid_code``.  Sources are taken by
+    parameter and source unit.  ``results`` has one signed value for each source row with a
+    result; the other lists hold distinct filled values in the order met, ``qualities``
+    in ascending order.
+    """
+    row = F.struct(F.col("parameter_id").isNull(), "parameter_id", F.col("source_unit").isNull(),
+                   "source_unit", "fraction", "row_seq", "grootheid_code", "hoedanigheid_code",
+                   "unit_id", "lq", "conversion", (F.col("result") * F.col("_sign")).alias("result"))
+    groups = _source_rows(rows, rules).groupBy("target", *GROUP_KEY).agg(
+        F.array_sort(F.collect_list(row)).alias("s"), F.collect_set("parameter_id").alias("_ids"),
+        F.array_sort(F.collect_set("quality")).alias("qualities"))
+    summary = F.broadcast(_rule_summary(rules))
+    complete = groups.join(summary, (groups["target"] == summary["_r_target"])
+                           & (F.size("_ids") == F.col("n_expected")))
+
+    def filled(name: str) -> Column:
+        return F.array_distinct(F.filter(F.transform(f"s.{name}", strip), lambda v: v != ""))
+
+    return complete.select(
+        F.col("target").alias("parameter_id"), *GROUP_KEY,
+        filled("parameter_id").alias("source_ids"),
+        F.array_compact("s.result").alias("results"), filled("fraction").alias("fractions"),
+        F.array_distinct(F.array_compact("s.conversion")).alias("conversions"),
+        filled("source_unit").alias("source_units"), filled("grootheid_code").alias("quantities"),
+        filled("hoedanigheid_code").alias("qualifiers"), filled("unit_id").alias("units"),
+        filled("lq").alias("limit_symbols"), "qualities")
+
+
 def compound_rows(groups: DataFrame) -> DataFrame:
     """Compound rows of the complete groups, shaped like resolved rows."""
     return groups.where("complete").select(

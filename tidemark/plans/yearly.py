@@ -136,6 +136,16 @@ def compound_sums(spark: SparkSession, base_dir: str) -> DataFrame:
         "source_unit", "n_sources")
 
 
+def compound_provenance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The source values behind each compound row."""
+    t = Tables(spark, base_dir)
+    codes = ("grootheid_code", "hoedanigheid_code")
+    rows = harmonize.accepted_rows(harmonize.mapped_rows(
+        t.measurements, t.parameter_map, t.station_map, t.fraction_map, codes))
+    resolved = quality.resolve_cases(rows.select(*harmonize.HARMONIZED_COLUMNS, *codes))
+    return compounds.provenance(resolved, compounds.rules_frame(spark))
+
+
 def incomplete_compound_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Station-days where a compound rule found some, not all, sources."""
     t = Tables(spark, base_dir)
