@@ -25,6 +25,7 @@ BANDS = 16
 BAND_REGISTERS = 4
 BASE = 1.001
 TILE = 1_500
+CONTRACTIONS = 3
 # Four standard errors of an estimate from all registers at the usual thresholds.
 MARGIN = 0.12
 
@@ -124,13 +125,29 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.xxhash64(text).alias("text_hash"), text.alias("text"))
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Fewer links between the same components, where each link has ``a < b``.
+
+    A node keeps the link to its smallest neighbour, and its other neighbours are linked to
+    that one instead.
+    """
+    least = links.groupBy("b").agg(F.min("a").alias("least"))
+    moved = links.join(least, "b").where("a <> least").select(
+        F.col("least").alias("a"), F.col("a").alias("b"))
+    return materialize(moved.union(least.select(F.col("least").alias("a"), "b")).distinct())
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (columns ``a`` and ``b``).
 
-    The component is its smallest node.  Each round takes the smallest label among a node's
-    neighbours and then that label's own label, so long chains need few rounds.
+    The component is its smallest node.  Links are first drawn towards small nodes.  Then each
+    round takes the smallest label among a node's neighbours and that label's own label, so
+    long chains need few rounds.
     """
-    both = materialize(links.select("a", "b").union(links.select("b", "a")).distinct())
+    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    for _ in range(CONTRACTIONS):
+        links = _contracted(links)
+    both = materialize(links.union(links.select("b", "a")))
     labels = materialize(both.groupBy(F.col("a").alias("node")).agg(
         F.least("node", F.min("b")).alias("component")))
     while True:
