@@ -56,7 +56,10 @@ class PieceCodec:
         for piece in list(self.pieces):
             for size in range(1, len(piece)):
                 self.pieces.setdefault(piece[:size], ())
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        size = np.array([len(b) for b in self.bytes_of])
+        self.pool = np.frombuffer(b"".join(self.bytes_of), np.uint8)
+        self.size, self.place = size, np.cumsum(size) - size
 
     def stream(self, parts: Iterable[str]) -> Iterator[int]:
         """Ids of a text that arrives in parts, given out while it is read.
@@ -72,13 +75,14 @@ class PieceCodec:
             score += [-inf] * more
             before += [0] * more
             value += [None] * more
-            stop = len(text) - (0 if part is None else longest)
+            size = len(text)
+            stop = size - (0 if part is None else longest)
             while done < stop:
                 own = score[done]
                 if own + worst > score[done + 1]:
                     score[done + 1], before[done + 1] = own + worst, done
                     value[done + 1] = text[done]
-                for end in range(done + 1, min(done + longest, len(text)) + 1):
+                for end in range(done + 1, min(done + longest, size) + 1):
                     piece = pieces.get(text[done:end])
                     if piece is None:  # no piece begins like this
                         break
@@ -87,7 +91,7 @@ class PieceCodec:
                 done += 1
                 if done % WINDOW == 0 and (cut := self._boundary(done, score, before)):
                     yield from self._path(cut, before, value)
-                    text, done, stop = text[cut:], done - cut, stop - cut
+                    text, size, done, stop = text[cut:], size - cut, done - cut, stop - cut
                     score, value = score[cut:], value[cut:]
                     before = [max(0, b - cut) for b in before[cut:]]
         yield from self._path(len(text), before, value)
@@ -112,26 +116,43 @@ class PieceCodec:
         return [value] if isinstance(value, int) else [self.byte_ids[b] for b in value.encode()]
 
     def _whole(self, text: str) -> list[int]:
+        if len(text) <= PART_CHARS:
+            return list(self.stream((text,)))
         return list(self.stream(text[i:i + PART_CHARS] for i in range(0, len(text), PART_CHARS)))
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, which is given a space in front as these models expect."""
+        return np.frombuffer(self.id_bytes(text), np.int32).tolist()
+
+    def id_bytes(self, text: str) -> bytes:
+        """The ids of a text as 32-bit integers in a row."""
         if not text:
-            return []
+            return b""
         if not self.cuts:
-            return self._whole(" " + text)
-        known, out = self.known, []
-        for chunk in CHUNK.findall(" " + text):
-            ids = known.get(chunk)
+            return np.array(self._whole(" " + text), np.int32).tobytes()
+        chunks, known = CHUNK.findall(" " + text), self.known
+        found = list(map(known.get, chunks))
+        new: dict[str, bytes] = {}
+        for i, ids in enumerate(found):
             if ids is None:
-                ids = self._whole(chunk)
-                if len(known) < MAX_CHUNKS:  # frequent chunks come early and stay
-                    known[chunk] = ids
-            out += ids
-        return out
+                if chunks[i] not in new:
+                    new[chunks[i]] = np.array(self._whole(chunks[i]), np.int32).tobytes()
+                found[i] = new[chunks[i]]
+        if len(known) < MAX_CHUNKS:  # frequent chunks come early and stay
+            known.update(new)
+        return b"".join(found)
 
     def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode()[1:]
+        ids = np.fromiter(ids, np.int64)
+        return self.decode_rows(ids, np.array([0, len(ids)]))[0]
+
+    def decode_rows(self, ids: np.ndarray, limits: np.ndarray) -> list[str]:
+        """The texts of rows of ids that lie one after the other, row i up to ``limits[i + 1]``."""
+        size = self.size[ids]
+        after = np.concatenate([[0], np.cumsum(size)])
+        data = self.pool[np.repeat(self.place[ids] - after[:-1], size) + np.arange(after[-1])]
+        ends = after[limits]
+        return [data[a:b].tobytes().decode()[1:] for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -153,10 +174,12 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text",
         codec = _codec(shared.value)
         for batch in batches:
             for start, texts in text_slices(batch.column(place).to_pylist()):
-                ids = [np.array(codec.encode(t), np.int32) for t in texts]
+                ids = [codec.id_bytes(t) for t in texts]
+                limits = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
                 part = batch.slice(start, len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(ids, pa.list_(pa.int32()))],
+                    [*part.columns, pa.ListArray.from_arrays(
+                        limits, np.frombuffer(b"".join(ids), np.int32))],
                     names=[*part.schema.names, ids_col])
 
     schema = rows.limit(0).withColumn(ids_col, F.array().cast("array<int>")).schema
@@ -178,7 +201,10 @@ def decode(docs: DataFrame, model: bytes, ids_col: str = "piece_ids",
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 part = batch.slice(i, 500)
-                texts = [codec.decode(ids or ()) for ids in part.column(place).to_pylist()]
+                ids = part.column(place)
+                sizes = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                texts = codec.decode_rows(ids.flatten().to_numpy(zero_copy_only=False),
+                                          np.cumsum([0, *sizes]))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  names=[*part.schema.names, text_col])
 
