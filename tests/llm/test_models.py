@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -97,35 +98,68 @@ def corpus():
     return [" ".join(draw.choices("a b c d e f".split(), [9, 5, 3, 2, 1, 1], k=12)) for _ in range(60)]
 
 
-@pytest.mark.parametrize("parts", [500_000, 60])
-def test_each_history_adds_up_to_one(spark, corpus, parts):
-    docs = documents(spark, list(enumerate(corpus)))
-    model = ngram_model.train(docs, parts=parts)
-    counts = {np.uint64(r.word & (2**64 - 1)): r.n for r in model.counts.collect()}
-    words = np.array(list(counts), np.uint64)
-    base = np.log10((np.array(list(counts.values())) + 0.1) / model.total)
-    frequent = ngram_model.find(model.levels[0].key, words)[1]
-    for before in ([], ["a"], ["a", "b"], ["f", "e"], ["unseen", "a"]):
-        past = ngram_model.tokens([" ".join(before)], 1).keys[0][:-1]
-        p = []
-        for word, single, known in zip(words, base, frequent):
-            row = np.append(past, word)
-            keys, histories = [row], [row]
-            for _ in range(2):
-                h = np.concatenate([[ngram_model.START], keys[-1][:-1]])
-                histories.append(h)
-                keys.append(ngram_model.join_key(h, row))
-            t = ngram_model.Tokens(keys, histories, None, None)
-            log_p = ngram_model.log_probabilities(model.levels, t)[0][-1]
-            p.append(10 ** (log_p + (0 if known else single)))
-        unseen = 1 - (10**base).sum()  # the base's share for words never seen
-        weight = ngram_model.log_probabilities(model.levels, ngram_model.tokens(
-            [" ".join([*before, "zzz"])], 3))[0][len(before)]
-        assert math.isclose(sum(p) + unseen * 10**weight, 1, rel_tol=1e-6)
+def _plain_model(texts):
+    """Probability of a word after two others, and the vocabulary, without any tables."""
+    counts = [Counter(), Counter(), Counter()]
+    for text in texts:
+        row = ["<s>", "<s>", *text.lower().split(), None]
+        for i in range(2, len(row)):
+            for size in range(3):
+                counts[size][tuple(row[i - size:i + 1])] += 1
+    total = sum(counts[0].values()) + 0.1 * (len(counts[0]) + 1)
+    kept, after = [], {}
+    for grams in counts:
+        seen = Counter(grams.values())
+        kept.append({g: n * min(1, (n + 1) * seen[n + 1] / (n * seen[n]))
+                     if n <= 5 and seen[n + 1] else n for g, n in grams.items()})
+        for g in grams:
+            after.setdefault(g[:-1], []).append(g[-1])
+
+    @cache
+    def weight(history):
+        low = sum(p(history[1:], w) for w in after[history])
+        return (1 - sum(p(history, w) for w in after[history])) / (1 - low)
+
+    @cache
+    def times(history):
+        return sum(counts[len(history)][*history, w] for w in after[history])
+
+    def p(history, word):
+        if not history:
+            return (counts[0][word,] + 0.1) / total
+        if (*history, word) in kept[len(history)]:
+            return kept[len(history)][*history, word] / (times(history) + 1)
+        return p(history[1:], word) * (weight(history) if history in after else 1)
+
+    return p, [g[0] for g in counts[0]]
+
+
+def _plain_score(p, text):
+    row = ["<s>", "<s>", *(text or "").lower().split(), None]
+    return sum(math.log10(p(tuple(row[i - 2:i]), row[i])) for i in range(2, len(row)))
+
+
+def test_scores_match_a_plain_model_that_adds_up_to_one(spark, corpus):
+    p, words = _plain_model(corpus)
+    for before in (("<s>", "<s>"), ("<s>", "a"), ("a", "b"), ("f", "e"), ("unseen", "a")):
+        # A word never seen stands for all of them.
+        assert math.isclose(sum(p(before, w) for w in [*words, "zzz"]), 1, rel_tol=1e-9)
+    model = ngram_model.train(documents(spark, list(enumerate(corpus))))
+    rows = [*enumerate(corpus[:5]), (10, "f f f e e f"), (11, "a zzz b a"), (12, None), (13, "e")]
+    for r in ngram_model.score(documents(spark, rows), model).collect():
+        assert math.isclose(r.score, _plain_score(p, dict(rows)[r.doc_id]), rel_tol=1e-9)
+
+
+def test_rare_ngrams_of_a_large_corpus_keep_their_probability(spark):
+    texts = ["a b c d " * 50_000] * 3 + ["x y z", "x b", "y c"]
+    p, _ = _plain_model(texts)
+    model = ngram_model.train(documents(spark, list(enumerate(texts))))
+    got = ngram_model.score(documents(spark, [(1, "x y z")]), model).first()
+    assert math.isclose(got.score, _plain_score(p, "x y z"), rel_tol=1e-9)
 
 
 def test_text_scores(spark, corpus):
-    model = ngram_model.train(documents(spark, list(enumerate(corpus))), parts=60)
+    model = ngram_model.train(documents(spark, list(enumerate(corpus))))
     counts = Counter(w for text in corpus for w in [*text.split(), None])
     total = sum(counts.values()) + 0.1 * (len(counts) + 1)
     rows = [(1, "a b F zzz"), (2, None), (3, ""), (4, "a f"), (4, "a f"), (None, "c")]

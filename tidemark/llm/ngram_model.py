@@ -1,10 +1,11 @@
 """Log probabilities of texts from a Katz backoff model of word n-grams.
 
-Every word of the training texts is counted.  An n-gram has a probability of its own when it
-makes up at least one part in ``PARTS`` of all words; the mass of rarer ones goes to the
-shorter n-gram, with a weight that makes the probabilities of each history add up to one.
-No more than ``PARTS`` n-grams of a length can be that frequent, so these tables fit every
-task, whatever the size of the corpus.  The counts of rarer words are joined to their texts.
+Every n-gram of the training texts is counted and has a probability of its own.  Counts up to
+``GOOD_TURING`` are discounted, and each history passes the mass that this frees on to the next
+shorter one, with a weight that makes its probabilities add up to one.  Counts and weights are
+tables on shared storage that are joined to the n-grams of the texts, so the model grows with
+the corpus and no task holds all of it.  Sums over a history are combined before they are
+dealt out, so a history that is very common doesn't land in one task.
 """
 
 from __future__ import annotations
@@ -14,173 +15,138 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import hashed_words, mix, text_slices
+from tidemark.llm.batches import hashed_words, text_slices
 from tidemark.session import materialize
 
 ORDER = 3
-PARTS = 500_000
 SMOOTHING = 0.1
 GOOD_TURING = 5  # counts up to this are discounted
 END = np.uint64(0x656E64)
 START = np.uint64(0x7374617274)
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def join_key(history: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Hash of an n-gram from those of its history and its last word."""
-    return mix(history * _FACTOR + word)
+def ngrams(texts: DataFrame, order: int) -> DataFrame:
+    """``text_hash, w1, w2, ...`` for each word of ``text`` and for the end of each text.
 
-
-@dataclass(frozen=True)
-class Level:
-    """Frequent n-grams of one length, sorted by ``key``.
-
-    ``short`` is the key without the first word.  ``history`` and ``backoff`` hold the log
-    weights for what never followed a history of this length's n-grams.
+    The last column is the word, those before it are the words before it.  Null texts count as
+    empty ones.
     """
+    text = F.coalesce("text", F.lit(""))
+    names = ["text_hash", *(f"w{i + 1}" for i in range(order))]
 
-    key: np.ndarray
-    count: np.ndarray
-    short: np.ndarray
-    log_p: np.ndarray
-    history: np.ndarray
-    backoff: np.ndarray
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column(0).to_numpy()
+            for start, part in text_slices(batch.column(1).to_pylist()):
+                words = hashed_words(part)
+                row = np.insert(words.hashes, words.offsets[1:], END)
+                sizes = np.diff(words.offsets) + 1
+                first = np.cumsum(sizes) - sizes
+                columns = [row]
+                for _ in range(1, order):
+                    before = np.concatenate([[START], columns[0][:-1]])
+                    before[first] = START
+                    columns.insert(0, before)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(hashes[start:start + len(part)], sizes)),
+                     *(pa.array(c.view(np.int64)) for c in columns)], names=names)
+
+    return texts.select(F.xxhash64(text), text).mapInArrow(
+        split, ", ".join(f"{name} long" for name in names))
 
 
-def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each key in a sorted table, and whether it is there."""
-    if not len(table):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return place, table[place] == keys
+@dataclass(frozen=True)
+class Level:
+    """N-grams of one length: their words and ``n``, and for each history the ``times`` it was
+    seen and the log ``weight`` of what never followed it."""
 
+    words: list[str]
+    counts: DataFrame
+    histories: DataFrame
+    discount: dict[int, float]
 
-@dataclass(frozen=True)
-class Tokens:
-    """Words of some texts, each text with its end: ``keys[n - 1]`` has the n-gram that ends at
-    each word, and ``histories[n - 1]`` the one before it.  ``first`` marks texts' first words."""
-
-    keys: list[np.ndarray]
-    histories: list[np.ndarray]
-    first: np.ndarray
-    limits: np.ndarray
-
-
-def tokens(texts: list[str], order: int) -> Tokens:
-    words = hashed_words(texts)
-    row = np.insert(words.hashes, words.offsets[1:], END)
-    limits = words.offsets + np.arange(len(words.offsets))
-    first = np.zeros(len(row), bool)
-    first[limits[:-1]] = True
-    keys, histories = [row], [np.zeros(len(row), np.uint64)]
-    for _ in range(1, order):
-        before = np.concatenate([[START], keys[-1][:-1]])
-        before[first] = START
-        histories.append(before)
-        keys.append(join_key(before, row))
-    return Tokens(keys, histories, first, limits)
-
-
-def _count(train: DataFrame, levels: list[Level]) -> DataFrame:
-    """``history, word, n`` of the next length; both shorter n-grams inside must be frequent."""
-    shared = train.sparkSession.sparkContext.broadcast(levels)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        for batch in batches:
-            for _, texts in text_slices(batch.column(0).to_pylist()):
-                t = tokens(texts, len(own) + 1)
-                keep = slice(None)
-                if own:
-                    first = t.histories[-1] == START
-                    known = find(own[-1].key, t.histories[-1])[1] | (first & (len(own) == 1))
-                    keep = known & find(own[-1].key, t.keys[-2])[1]
-                _, at, n = np.unique(t.keys[-1][keep], return_index=True, return_counts=True)
-                yield pa.record_batch({
-                    "history": pa.array(t.histories[-1][keep][at].view(np.int64)),
-                    "word": pa.array(t.keys[0][keep][at].view(np.int64)), "n": pa.array(n)})
-
-    return materialize(train.mapInArrow(count, "history long, word long, n long")
-                       .groupBy("history", "word").agg(F.sum("n").alias("n")))
-
-
-def _level(counts: DataFrame, least: int, levels: list[Level], total: float) -> Level:
-    """Probabilities of the n-grams counted ``least`` times or more.
-
-    The driver gets at most ``PARTS`` rows, because so frequent n-grams can't be more.
-    """
-    frequent = counts.where(F.col("n") >= least).toArrow()
-    history, word, n = (frequent[c].to_numpy() for c in ("history", "word", "n"))
-    history, word = history.view(np.uint64), word.view(np.uint64)
-    none = np.zeros(0, np.uint64)
-    if not levels:
-        order = np.argsort(word)
-        return Level(word[order], n[order], word[order], np.log10((n[order] + SMOOTHING) / total),
-                     none, none.astype(float))
-    lower = levels[-1]
-    seen = dict(counts.where(F.col("n") <= GOOD_TURING + 1).groupBy("n").count().collect())
-    discount = np.ones(GOOD_TURING + 1)
-    for r in range(1, GOOD_TURING + 1):
-        if seen.get(r) and seen.get(r + 1):
-            discount[r] = min(1.0, (r + 1) * seen[r + 1] / (r * seen[r]))
-    kept = n * np.where(n <= GOOD_TURING, discount[np.minimum(n, GOOD_TURING)], 1.0)
-    place, known = find(lower.key, history)
-    texts, _ = find(levels[0].key, np.array([END]))
-    times = np.where(known, lower.count[place], levels[0].count[texts])
-    # One more than the times the history was seen: something new may always follow.
-    p = kept / (times + 1)
-    short = word if len(levels) == 1 else join_key(lower.short[place], word)
-    low_place, _ = find(lower.key, short)
-    groups, owner = np.unique(history, return_inverse=True)
-    rest = 1 - np.bincount(owner, p, len(groups))
-    low_rest = 1 - np.bincount(owner, 10.0 ** lower.log_p[low_place], len(groups))
-    key = join_key(history, word)
-    order = np.argsort(key)
-    return Level(key[order], n[order], short[order], np.log10(p)[order], groups,
-                 np.log10(np.maximum(rest, 1e-12) / np.maximum(low_rest, 1e-12)))
+    def probabilities(self) -> DataFrame:
+        """The words of each n-gram and the log probability ``log_p`` of its last one."""
+        # One more than the times the history was seen: something new may always follow.
+        p = kept(self.discount) / (F.col("times") + 1)
+        return self.counts.join(self.histories, self.words[:-1]).select(
+            *self.words, F.log10(p).alias("log_p"))
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``counts`` has ``word, n`` of all training words; ``total`` is the base's denominator."""
+    """``counts`` has the last word and ``n`` of all training words; ``total`` is the base's
+    denominator.  ``levels`` has the n-grams of two words and more."""
 
     levels: list[Level]
     counts: DataFrame
     n_words: int
     total: float
 
+    def base(self, n: Column) -> Column:
+        """Log probability of a word counted ``n`` times, whatever is before it."""
+        return F.log10((F.coalesce(n, F.lit(0)) + SMOOTHING) / F.lit(self.total))
 
-def train(texts: DataFrame, text_col: str = "text", order: int = ORDER,
-          parts: int = PARTS) -> NgramModel:
-    """Count all words of all texts; null texts count as empty ones."""
-    rows = texts.select(F.col(text_col).alias("text"))
-    counts = _count(rows, [])
-    n_words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    total = n_words + SMOOTHING * (distinct + 1)
-    least = max(1, -(-n_words // parts))
-    levels = [_level(counts, least, [], total)]
-    while len(levels) < order and len(levels[-1].key):
-        levels.append(_level(_count(rows, levels), least, levels, total))
-    return NgramModel(levels, counts.select("word", "n"), n_words, total)
 
+def kept(discount: dict[int, float]) -> Column:
+    """The count ``n`` after its discount."""
+    n = F.col("n")
+    out = n.cast("double")
+    for r, d in discount.items():
+        out = F.when(n == r, r * d).otherwise(out)
+    return out
 
-def log_probabilities(levels: list[Level], t: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of each word after those before it, and which words are frequent.
 
-    A word outside the tables only gets the weights of the histories that it backs off from.
-    """
-    place, frequent = find(levels[0].key, t.keys[0])
-    score = np.where(frequent, levels[0].log_p[place] if len(levels[0].key) else 0.0, 0.0)
-    for level, keys, history in zip(levels[1:], t.keys[1:], t.histories[1:]):
-        weight, has = find(level.history, history)
-        place, found = find(level.key, keys)
-        if len(level.key):
-            score = np.where(found, level.log_p[place],
-                             score + np.where(has, level.backoff[weight], 0.0))
-    return score, frequent
+def _discount(counts: DataFrame) -> dict[int, float]:
+    """Good-Turing discounts, from how many n-grams were seen once, twice and so on."""
+    seen = dict(counts.where(F.col("n") <= GOOD_TURING + 1).groupBy("n").count().collect())
+    return {r: min(1.0, (r + 1) * seen[r + 1] / (r * seen[r]))
+            for r in range(1, GOOD_TURING + 1) if seen.get(r) and seen.get(r + 1)}
+
+
+def train(texts: DataFrame, text_col: str = "text", order: int = ORDER) -> NgramModel:
+    """Count all n-grams of all texts, of two words up to ``order``."""
+    rows = ngrams(texts.select(F.col(text_col).alias("text")), order)
+    words = rows.columns[1:]
+    longest = materialize(rows.groupBy(*words).agg(F.count("*").alias("n")))
+    tables = {order: longest}
+    for size in range(order - 1, 0, -1):
+        tables[size] = materialize(
+            tables[size + 1].groupBy(*words[-size:]).agg(F.sum("n").alias("n")))
+    n_words, distinct = tables[1].agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    model = NgramModel([], tables[1], n_words, n_words + SMOOTHING * (distinct + 1))
+    lower = tables[1].select(words[-1], model.base(F.col("n")).alias("log_p"))
+    for size in range(2, order + 1):
+        own, discount = words[-size:], _discount(tables[size])
+        sums = tables[size].join(lower, own[1:]).groupBy(*own[:-1]).agg(
+            F.sum("n").alias("times"), F.sum(kept(discount)).alias("kept"),
+            F.sum(F.pow(F.lit(10.0), "log_p")).alias("low"))
+        rest, low_rest = 1 - F.col("kept") / (F.col("times") + 1), 1 - F.col("low")
+        histories = materialize(sums.select(*own[:-1], "times", F.log10(
+            rest / F.greatest(low_rest, F.lit(1e-12))).alias("weight")))
+        model.levels.append(Level(own, tables[size], histories, discount))
+        lower = model.levels[-1].probabilities()
+    return model
+
+
+def _back_off(rows: DataFrame, model: NgramModel) -> DataFrame:
+    """``rows`` of n-grams that were never seen in full, with ``log_p`` from shorter ones."""
+    word = model.levels[-1].words[-1]
+    out = rows.join(model.counts.withColumnRenamed("n", "seen"), word, "left")
+    out = out.withColumn("log_p", model.base(F.col("seen"))).drop("seen")
+    for level in model.levels:
+        weights = level.histories.select(*level.words[:-1], "weight")
+        out = out.join(weights, level.words[:-1], "left")
+        shorter = F.col("log_p") + F.coalesce("weight", F.lit(0.0))
+        if level is not model.levels[-1]:
+            own = level.probabilities().withColumnRenamed("log_p", "own")
+            out = out.join(own, level.words, "left")
+            shorter = F.coalesce("own", shorter)
+        out = out.withColumn("log_p", shorter).drop("weight", "own")
+    return out
 
 
 def score(docs: DataFrame, model: NgramModel, id_col: str = "doc_id",
@@ -190,55 +156,29 @@ def score(docs: DataFrame, model: NgramModel, id_col: str = "doc_id",
     Scores are log10 probabilities of the whole text with its end: ``base_score`` from single
     words, ``score`` from the n-gram model.  A null text has only its end.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.levels)
-    order = len(model.levels)
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
-                       text.alias("text"))
-
-    def frequent_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, texts in text_slices(batch.column(2).to_pylist()):
-                t = tokens(texts, order)
-                p, frequent = log_probabilities(shared.value, t)
-                base = log_probabilities(shared.value[:1], t)[0]
-                first = t.limits[:-1]
-                part = batch.slice(start, len(texts))
-                yield pa.record_batch({
-                    "doc_id": part.column(0), "text_hash": part.column(1),
-                    "n_tokens": pa.array(np.diff(t.limits)),
-                    "n_known": pa.array(np.add.reduceat(frequent.astype(np.int64), first)),
-                    "base_score": pa.array(np.add.reduceat(base, first)),
-                    "score": pa.array(np.add.reduceat(p, first))})
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, texts in text_slices(batch.column(2).to_pylist()):
-                t = tokens(texts, 1)
-                rare = np.flatnonzero(~find(shared.value[0].key, t.keys[0])[1])
-                owner = np.searchsorted(t.limits, rare, side="right") - 1
-                part = batch.slice(start, len(texts))
-                yield pa.record_batch({
-                    "doc_id": part.column(0).take(pa.array(owner)),
-                    "text_hash": part.column(1).take(pa.array(owner)),
-                    "word": pa.array(t.keys[0][rare].view(np.int64))})
-
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    known = rows.mapInArrow(frequent_part, f"doc_id {id_type}, text_hash long, n_tokens long, "
-                                           "n_known long, base_score double, score double")
-    n = F.coalesce("n", F.lit(0))
-    rare = (rows.mapInArrow(rare_words, f"doc_id {id_type}, text_hash long, word long")
-            .join(model.counts, "word", "left").groupBy("doc_id", "text_hash").agg(
-                F.sum(F.log10((n + SMOOTHING) / F.lit(model.total))).alias("rare"),
-                F.count_if(n > 0).alias("rare_known")))
-    # Rows repeated with the same id and text have added up their rare words.
-    copies = F.count("*").over(Window.partitionBy("doc_id", "text_hash"))
-    extra = F.coalesce(F.col("rare") / F.col("copies"), F.lit(0.0))
-    return (known.withColumn("copies", copies).alias("k")
-            .join(rare.alias("r"), F.col("k.doc_id").eqNullSafe(F.col("r.doc_id"))
-                  & (F.col("k.text_hash") == F.col("r.text_hash")), "left")
-            .select("k.doc_id", "n_tokens",
-                    (F.col("n_known") + F.coalesce(F.col("rare_known") / F.col("copies"), F.lit(0)))
-                    .cast("long").alias("n_known"),
-                    (F.col("base_score") + extra).alias("base_score"),
-                    (F.col("score") + extra).alias("score")))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    top = model.levels[-1]
+    # N-grams that were seen are summed up at once; only the others keep their words.
+    unseen = [F.when(F.col("log_p").isNull(), F.col(w)).alias(w) for w in top.words]
+    found = materialize(
+        ngrams(rows, len(top.words)).join(top.probabilities(), top.words, "left")
+        .groupBy("text_hash", *unseen).agg(F.count("*").alias("n"), F.sum("log_p").alias("score")))
+    word = F.col(top.words[-1])
+    parts = found.where(word.isNull()).select("text_hash", "score").unionByName(
+        _back_off(found.where(word.isNotNull()).drop("score"), model)
+        .select("text_hash", (F.col("n") * F.col("log_p")).alias("score")))
+    scores = parts.groupBy("text_hash").agg(F.sum("score").alias("score"))
+    single = ngrams(rows, 1).withColumnRenamed("w1", top.words[-1])
+    base = (single.groupBy("text_hash", word).agg(F.count("*").alias("times"))
+            .join(model.counts, top.words[-1], "left").groupBy("text_hash").agg(
+                F.sum("times").alias("n_tokens"),
+                F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
+                F.sum(F.col("times") * model.base(F.col("n"))).alias("base_score"),
+                # Each text has one end, so this is the number of rows with equal texts.
+                F.sum(F.when(word == int(END), F.col("times"))).alias("copies")))
+    each = [(F.col(c) / F.col("copies")).cast(kind).alias(c) for c, kind in (
+        ("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"))]
+    text_hash = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
+    return (rows.select("doc_id", text_hash)
+            .join(base.join(scores, "text_hash").select("text_hash", *each), "text_hash")
+            .drop("text_hash"))
