@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from tests.llm.rows import LONG, documents
 from tidemark.llm import html_text, personal_data
 
@@ -22,6 +24,19 @@ def test_main_text_of_a_page():
         "An open paragraph with a break and more words.")
 
 
+BODY = "<p>" + "Many words of the long body. " * 20
+
+
+@pytest.mark.parametrize("page", [
+    f"<article><h1>Title</h1><p>Intro</p><div>{BODY * 9}</div><p>End</article>",
+    f"<article><h1>Title</h1><p>Intro</p>{'<p>Short' * 9}<section>{BODY * 9}</section></article>",
+    f"<div><h1>Title</h1><p>Intro</p><blockquote>{BODY * 9}</blockquote><p>End</p></div>",
+    f"<h1>Title</h1><p>Intro</p><ul>{BODY.replace('<p>', '<li>') * 9}</ul><p>End</p>"])
+def test_lines_beside_a_long_block_stay(page):
+    lines = html_text.main_text(page).split("\n")
+    assert lines[:2] == ["Title", "Intro"] and len(lines) == page.count("<p>") + page.count("<li>") + 1
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<p>" * 2000 + "deep" + "</div>" * 50),
             (5, f"<p>{LONG}"), (6, "<nav><p>menu"), (7, "a < b &lt; c <"), (8, "<!-- x --><br>")]

@@ -3,8 +3,8 @@
 The parser's events are turned into lines, one for each block of the page.  Lines of menus,
 forms, notices and the like go at once.  The ratio of characters to tags of the others is
 smoothed along the page, and lines above the threshold mark the content.  The result is
-every line of the smallest part of the page that holds this content, so that short
-paragraphs and headings between long ones stay.
+every line of the smallest part of the page that holds all of this content, so that short
+paragraphs and headings beside long ones stay.  An ``article`` is never taken apart.
 """
 
 from __future__ import annotations
@@ -39,7 +39,6 @@ SKIPPED_NAMES = frozenset(
 NAME = re.compile("[a-z]+")
 WHOLE = frozenset({"html", "body", "main", "article"})
 SMOOTHING = 1.5
-CONTENT_SHARE = 0.9
 
 
 @dataclass
@@ -62,7 +61,10 @@ class PageLines(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            parents = tuple(n for name, n, _ in self.open if name in BLOCKS and name != "p")
+            names = [x[0] for x in self.open]
+            # An article stays whole, so the elements inside it don't count.
+            depth = names.index("article") + 1 if "article" in names else len(names)
+            parents = tuple(x[1] for x in self.open[:depth] if x[0] in BLOCKS and x[0] != "p")
             self.lines.append(Line(text, self.tags, parents))
             self.tags = 0
         self.text = []
@@ -130,7 +132,7 @@ class PageLines(HTMLParser):
 
 
 def content_lines(lines: list[Line]) -> list[Line]:
-    """The lines of the smallest element that holds most of the text with a high ratio."""
+    """The lines of the smallest element that holds all lines with a high ratio around them."""
     if not lines:
         return lines
     length = np.array([len(x.text) for x in lines], float)
@@ -141,13 +143,9 @@ def content_lines(lines: list[Line]) -> list[Line]:
     inside = np.convolve(np.ones(len(lines)), weight)[4:-4]
     smooth = np.convolve(ratio, weight)[4:-4] / inside
     content = smooth >= min(smooth.std(), smooth.max())
-    held: dict[int, float] = {}
-    for line, size in zip(np.array(lines, object)[content], length[content]):
-        for parent in line.parents:
-            held[parent] = held.get(parent, 0.0) + size
-    enough = CONTENT_SHARE * length[content].sum()
+    shared = set.intersection(*(set(lines[i].parents) for i in np.flatnonzero(content)))
     # Elements are numbered in the order they open, so the last one is the innermost.
-    best = max((parent for parent, size in held.items() if size >= enough), default=None)
+    best = max(shared, default=None)
     return [x for x in lines if best is None or best in x.parents]
 
 
