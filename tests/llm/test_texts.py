@@ -37,6 +37,18 @@ def test_lines_beside_a_long_block_stay(page):
     assert lines[:2] == ["Title", "Intro"] and len(lines) == page.count("<p>") + page.count("<li>") + 1
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="content with-sidebar"', 'div class="no-sidebar"', 'div id="comment-free"',
+    'div class="modal"', 'div role="banner"', "form", 'section class="header"'])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrappers_named_like_menus_keep_the_text(wrapper, inner):
+    beside = '<div class="share">Share this</div><ul class="comments"><li>A comment</ul>'
+    page = (f'<body><{wrapper}><{inner}><h1 class="page-header">Title</h1>{BODY * 3}</{inner}>'
+            f"{beside}</{wrapper.split()[0]}>{beside}")
+    lines = html_text.main_text(page).split("\n")
+    assert lines[0] == "Title" and len(lines) == 4
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<p>" * 2000 + "deep" + "</div>" * 50),
             (5, f"<p>{LONG}"), (6, "<nav><p>menu"), (7, "a < b &lt; c <"), (8, "<!-- x --><br>")]

@@ -10,8 +10,9 @@ paragraphs and headings beside long ones stay.  An ``article`` is never taken ap
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
 import numpy as np
@@ -26,10 +27,12 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table "
     "tbody td tfoot th thead tr ul".split())
-# Elements that never hold main text, and words that say so in a class, id or role.
+# Elements that never hold main text.
 SKIPPED = frozenset(
-    "head script style noscript template nav header footer aside form button select textarea "
+    "head script style noscript template nav footer aside button select textarea "
     "iframe object svg canvas dialog menu".split())
+# Elements, and names in a class, id or role, that hold none unless the article is inside.  A
+# name of several words counts if all are here: "cookie-notice" does, "with-sidebar" doesn't.
 SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disqus footer form header login menu modal "
@@ -37,7 +40,7 @@ SKIPPED_NAMES = frozenset(
     "related replies respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split())
 NAME = re.compile("[a-z]+")
-WHOLE = frozenset({"html", "body", "main", "article"})
+WHOLE = frozenset({"html", "body", "main", "article", "h1"})
 SMOOTHING = 1.5
 
 
@@ -46,6 +49,7 @@ class Line:
     text: str
     tags: int
     parents: tuple[int, ...]
+    besides: tuple[int, ...]  # elements around it that are named as no main text
 
 
 class PageLines(HTMLParser):
@@ -54,7 +58,8 @@ class PageLines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, int, bool]] = []  # name, number, skipped
+        self.open: list[tuple[str, int, bool, bool]] = []  # name, number, skipped, beside the text
+        self.around_article: set[int] | None = None
         self.number = self.tags = 0
         self.text: list[str] = []
 
@@ -65,7 +70,8 @@ class PageLines(HTMLParser):
             # An article stays whole, so the elements inside it don't count.
             depth = names.index("article") + 1 if "article" in names else len(names)
             parents = tuple(x[1] for x in self.open[:depth] if x[0] in BLOCKS and x[0] != "p")
-            self.lines.append(Line(text, self.tags, parents))
+            besides = tuple(x[1] for x in self.open if x[3])
+            self.lines.append(Line(text, self.tags, parents, besides))
             self.tags = 0
         self.text = []
 
@@ -74,17 +80,15 @@ class PageLines(HTMLParser):
             return True
         if tag in WHOLE:
             return False
-        if tag == "header" and any(name == "article" for name, _, _ in self.open):
+        return tag in SKIPPED or any(key == "hidden" or key == "aria-hidden" and value == "true"
+                                     for key, value in attrs)
+
+    def _beside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in WHOLE or tag == "header" and any(x[0] == "article" for x in self.open):
             return False
-        if tag in SKIPPED:
-            return True
-        for key, value in attrs:
-            if key in ("class", "id", "role") and not SKIPPED_NAMES.isdisjoint(
-                    NAME.findall((value or "").lower())):
-                return True
-            if key == "hidden" or key == "aria-hidden" and value == "true":
-                return True
-        return False
+        names = [tag, *(name for key, value in attrs if key in ("class", "id", "role")
+                        for name in (value or "").lower().split())]
+        return any(words and SKIPPED_NAMES.issuperset(words) for words in map(NAME.findall, names))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -99,7 +103,10 @@ class PageLines(HTMLParser):
         elif tag in BLOCKS:
             self._close_paragraph()
         self.number += 1
-        self.open.append((tag, self.number, self._skipped(tag, attrs)))
+        skipped = self._skipped(tag, attrs)
+        if tag == "article" and not skipped and self.around_article is None:
+            self.around_article = {x[1] for x in self.open}
+        self.open.append((tag, self.number, skipped, self._beside(tag, attrs)))
 
     def _close_paragraph(self) -> None:
         """A new block ends an open paragraph, with all that is open inside it."""
@@ -126,9 +133,27 @@ class PageLines(HTMLParser):
             self.text.append(data)
 
     def finish(self) -> list[Line]:
+        """The lines of the page without those of elements beside the main text.
+
+        An element isn't beside it, whatever its name, if it holds the first article or, on a
+        page without articles, most of the text.
+        """
         self.close()
         self._end_line()
-        return self.lines
+        whole = self.around_article
+        if whole is None:
+            held = Counter()
+            for line in self.lines:
+                held.update(dict.fromkeys(line.besides, len(line.text)))
+            half = sum(len(line.text) for line in self.lines) / 2
+            whole = {number for number, size in held.items() if size > half}
+        lines, tags = [], 0
+        for line in self.lines:
+            tags += line.tags
+            if whole.issuperset(line.besides):
+                lines.append(replace(line, tags=tags))
+                tags = 0
+        return lines
 
 
 def content_lines(lines: list[Line]) -> list[Line]:
