@@ -3,6 +3,7 @@
 import re
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from tests.llm.rows import LONG, ODD, PROSE, WORDS, collected, documents
@@ -75,6 +76,29 @@ def test_near_copies_in_several_tiles(spark, monkeypatch):
     assert [r.doc_id for r in got if r.kept] == [0]
 
 
+def _pair_at_threshold(name):
+    """Two texts that share 40 of 50 shingles."""
+    words = [f"{name}x{i}" for i in range(54)]
+    return " ".join(words[:49]), " ".join(words[:44] + words[49:])
+
+
+def test_pairs_at_the_threshold_become_candidates(spark):
+    # Pairs that agree in none of the first 64 registers' bands.
+    rows = [(10 * i + j, text) for i, name in enumerate((5326, 5970, 6178, 21711, 27197))
+            for j, text in enumerate(_pair_at_threshold(name))]
+    got = near_dedup.label_groups(documents(spark, rows), threshold=80).collect()
+    assert all(r.component_id == r.doc_id // 10 * 10 for r in got) and len(got) == 10
+
+
+@pytest.mark.parametrize("name", [853, 3682, 16437])
+def test_pairs_with_a_low_estimate_are_compared(name):
+    texts = [*_pair_at_threshold(name), *(_pair_at_threshold(f"other{i}")[0] for i in range(6))]
+    rows = near_dedup.registers(near_dedup.shingle_sets(texts))
+    tile = pa.table({"node": list(range(8)), "side": [2] * 8, "text": texts,
+                     "registers": [r.tobytes() for r in rows]})
+    assert near_dedup._links(80)(tile).to_pylist() == [{"a": 0, "b": 1}]
+
+
 def test_near_copies_without_id_stay(spark):
     left = near_dedup.drop_near_copies(documents(spark, [(None, PROSE), (1, PROSE), (2, PROSE)]))
     assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 1]

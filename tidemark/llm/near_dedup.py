@@ -21,13 +21,14 @@ from tidemark.session import materialize
 
 SHINGLE_WORDS = 5
 REGISTERS = 128
-BANDS = 16
+BANDS = 32  # all registers: one pair in 20 million at 80 percent agrees in none
 BAND_REGISTERS = 4
 BASE = 1.001
 TILE = 1_500
 CONTRACTIONS = 3
-# Four standard errors of an estimate from all registers at the usual thresholds.
-MARGIN = 0.12
+# Over five standard errors of an estimate from all registers at 80 percent, so that the exact
+# comparison decides about every pair near the threshold.
+MARGIN = 0.2
 
 _WORD_FACTORS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 _HASH_FACTORS = np.random.default_rng(11).integers(0, 2**63, REGISTERS, np.uint64) * np.uint64(
