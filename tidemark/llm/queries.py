@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (decontaminate, exact_dedup, html_text, language_id, near_dedup,
-                          ngram_model, personal_data, piece_codec, token_store, toxicity)
+from tidemark.llm import (decontaminate, exact_dedup, filter_audit, html_text, language_id,
+                          near_dedup, ngram_model, personal_data, piece_codec, token_store, toxicity)
 from tidemark.llm.columns import id_bucket
 from tidemark.session import shared_dir
 
@@ -135,3 +135,57 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n_words).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from every source, in each order they can take."""
+    flags = filter_audit.flag_documents(_table(spark, folder, "documents"))
+    return filter_audit.audit_orders(
+        filter_audit.count_failures(flags, _table(spark, folder, "labels")))
+
+
+# States what filter_interactions returns.
+FILTER_INTERACTIONS_SQL = r"""
+WITH texts AS (
+  SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS text,
+         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+  FROM documents),
+failing AS (
+  SELECT doc_id, part,
+         CASE WHEN len(words) < 50 THEN 'A' ELSE '' END
+         || CASE WHEN 100 * len(list_distinct(words)) < 65 * len(words) THEN 'B' ELSE '' END
+         || CASE WHEN 100 * (length(text) - length(regexp_replace(text, '[A-Z]', '', 'g')))
+                      > 5 * length(text) THEN 'C' ELSE '' END
+         || CASE WHEN regexp_matches(text, '[#$%&*|]') THEN 'D' ELSE '' END
+         || CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY text) THEN 'E' ELSE '' END AS failed
+  FROM texts),
+counts AS (
+  SELECT part, failed, count(*) AS n, count(*) FILTER (quality = 1) AS good,
+         count(*) FILTER (toxic = 1) AS toxic
+  FROM failing LEFT JOIN labels USING (doc_id) GROUP BY ALL),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS c),
+orders AS (
+  SELECT a.c || b.c || d.c || e.c || f.c AS filter_order
+  FROM letters a, letters b, letters d, letters e, letters f
+  WHERE len(list_distinct([a.c, b.c, d.c, e.c, f.c])) = 5),
+steps AS (
+  SELECT filter_order, step, filter_order[step] AS own, filter_order[1:step - 1] AS earlier
+  FROM orders, range(1, 6) AS s(step)),
+marked AS (
+  SELECT *, contains(failed, own) AS fails,
+         translate(failed, earlier, '') <> failed AS gone
+  FROM steps, counts),
+totals AS (
+  SELECT part, filter_order, step, own,
+         sum(n) FILTER (NOT gone AND NOT fails) AS kept, sum(n) FILTER (NOT gone AND fails) AS removed,
+         sum(n) FILTER (gone AND fails) AS redundant, sum(n) FILTER (failed = own) AS unique_fails,
+         sum(good) FILTER (NOT gone AND fails) AS good_lost,
+         sum(toxic) FILTER (NOT gone AND fails) AS toxic_lost
+  FROM marked GROUP BY ALL)
+SELECT part, filter_order, step::INTEGER AS step,
+       coalesce(kept, 0)::BIGINT AS kept, coalesce(removed, 0)::BIGINT AS removed,
+       coalesce(redundant, 0)::BIGINT AS redundant, coalesce(unique_fails, 0)::BIGINT AS unique_fails,
+       coalesce(good_lost, 0)::BIGINT AS good_lost, coalesce(toxic_lost, 0)::BIGINT AS toxic_lost,
+       coalesce(sum(removed) OVER (PARTITION BY part, own), 0)::BIGINT AS shapley
+FROM totals
+"""
