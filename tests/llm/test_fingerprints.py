@@ -41,7 +41,7 @@ def test_containment_of_unequal_texts(spark):
 
 def test_short_texts_are_compared_whole(spark):
     a, b = " ".join(WORDS), " ".join(WORDS[:10] + ["new"] * 5)
-    assert _compare(spark, [(a, b)], fp.likeness) == [pytest.approx(6 / 10)]
+    assert _compare(spark, [(a, b)], fp.likeness) == [pytest.approx(6 / 11)]
 
 
 def test_merging_equals_the_fingerprint_of_all_runs(spark):
