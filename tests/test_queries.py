@@ -135,18 +135,3 @@ def test_delivery_diff_against_brute_force(spark, small):
     got = collections.Counter(tuple(r) for r in yearly.delivery_diff(spark, small).collect())
     assert got == expected
     assert {c[-1] for c in got} == {"added", "removed", "changed"}
-
-
-def test_published_delivery_diff_reads_two_written_runs(spark, tmp_path):
-    from tidemark.sources import sinks
-    cols = ", ".join(f"{c} string" for c in delivery.DELIVERY_COLUMNS)
-    old = spark.createDataFrame([("S1", "01/01/2024", "EB", "100", "=", "1.0000", "mg/L"),
-                                 ("S1", "02/01/2024", "", "100", "", "NM", "")], cols)
-    new = spark.createDataFrame([("S1", "01/01/2024", "EB", "100", "<", "0.5000", "mg/L"),
-                                 ("S1", "02/01/2024", "", "100", "", "NM", "")], cols)
-    base = str(tmp_path / "published")
-    old_path = sinks.write_delivery(old, base)
-    new_path = sinks.write_delivery(new, base)
-    got = sorted((r.lq, r.result, r.n_old, r.n_new, r.change) for r in
-                 yearly.published_delivery_diff(spark, old_path, new_path).collect())
-    assert got == [("<", "0.5000", 0, 1, "changed"), ("=", "1.0000", 1, 0, "changed")]

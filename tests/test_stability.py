@@ -50,9 +50,9 @@ def test_written_delivery_has_blanks_last(spark, tmp_path):
     df = spark.createDataFrame([(*r, "=", "1.0000", "u", 1) for r in rows],
                                ", ".join(f"{n} string" for n in names) + ", block int")
     path = sinks.write_delivery(df, str(tmp_path / "out"))
-    lines = []
-    for part in sorted(Path(path).glob("part-*")):
-        lines += part.read_text(encoding="utf-8").splitlines()[1:]
+    text = "".join(p.read_text(encoding="utf-8") for p in sorted(Path(path).glob("part-*")))
+    header, *lines = text.splitlines()
+    assert header.startswith("\ufeffUnieke identiticatie meetpunt;") and text.count("\ufeff") == 1
     written = spark.createDataFrame([(x,) for x in lines], "line string").count()
     assert written == len(rows)
     read = [tuple(x.split(";")) for x in lines]

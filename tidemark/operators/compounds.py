@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.numbers import SENTINEL
 from tidemark.functions.text import strip
 from tidemark.operators.joins import bounded_broadcast
 
@@ -141,6 +142,14 @@ def _preferred_lq():
             .otherwise(F.min_by(lq, F.when(lq.isNotNull(), F.col("row_seq")))))
 
 
+def _with_sentinels(rows: DataFrame) -> DataFrame:
+    """Rows with ``n_sentinels``: how many source rows held the missing-value code -999."""
+    if "n_sentinels" in rows.columns:
+        return rows
+    own = F.coalesce(F.col("raw_value") == SENTINEL, F.lit(False))
+    return rows.withColumn("n_sentinels", own.cast("bigint"))
+
+
 def compound_groups(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Every (target, station, day) group with at least one source row.
 
@@ -149,14 +158,14 @@ def compound_groups(rows: DataFrame, rules: DataFrame) -> DataFrame:
     ``complete``, ``remove_sources``, ``n_rows``, the sums ``result`` and
     ``raw_sum``, worst ``quality``, preferred ``lq``, the single
     ``fraction``/``unit_id``/``source_unit``/``conversion``, and the
-    distinct ``lq_list``, ``quality_list`` and ``unit_list``.
+    distinct ``lq_list``, ``quality_list`` and ``unit_list``, and ``n_sentinels``.
     """
-    src = _source_rows(rows, rules)
+    src = _source_rows(_with_sentinels(rows), rules)
     unit_row = F.col("unit_source").isNull() | (F.col("parameter_id") == F.col("unit_source"))
     nb_unit = F.when(strip("source_unit") != "", F.col("source_unit"))
     grouped = src.groupBy("target", *GROUP_KEY).agg(
         F.array_sort(F.collect_set("parameter_id")).alias("available"),
-        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.lit(1)).alias("n_rows"), F.sum("n_sentinels").alias("n_sentinels"),
         ordered_sum(F.col("result") * F.col("_sign")).alias("result"),
         ordered_sum(F.col("raw_value") * F.col("_sign")).alias("raw_sum"),
         F.max("quality").alias("quality"),
@@ -176,7 +185,8 @@ def compound_groups(rows: DataFrame, rules: DataFrame) -> DataFrame:
         F.size("available").alias("n_available"), "n_expected",
         (F.size("available") == F.col("n_expected")).alias("complete"),
         "remove_sources", "n_rows", "result", "raw_sum", "quality", "lq", "fraction",
-        "unit_id", "source_unit", "conversion", "lq_list", "quality_list", "unit_list")
+        "unit_id", "source_unit", "conversion", "lq_list", "quality_list", "unit_list",
+        "n_sentinels")
 
 
 def provenance(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -219,7 +229,7 @@ def compound_rows(groups: DataFrame) -> DataFrame:
         F.col("target").alias("parameter_id"),
         "unit_id", "conversion", "quality",
         F.col("raw_sum").alias("raw_value"),
-        "result", "lq", "source_unit",
+        "result", "lq", "source_unit", "n_sentinels",
         F.col("n_rows").alias("n_sources"))
 
 
@@ -267,9 +277,10 @@ def remove_consumed_sources(rows: DataFrame, groups: DataFrame, rules: DataFrame
 def apply_compounds(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Resolved rows plus compound rows, with consumed sources removed.
 
-    Adds a ``derived`` flag.  All rules read ``rows``; for rules that read
+    Adds a ``derived`` flag and ``n_sentinels``.  All rules read ``rows``; for rules that read
     each other's targets use ``apply_rule_layers``.
     """
+    rows = _with_sentinels(rows)
     groups = compound_groups(rows, rules)
     kept = remove_consumed_sources(rows, groups, rules).withColumn("derived", F.lit(False))
     derived = compound_rows(groups).drop("n_sources").withColumn("derived", F.lit(True))
@@ -321,7 +332,7 @@ def apply_rule_layers(rows: DataFrame, rules: DataFrame) -> DataFrame:
     included.  One layer is one aggregate and one anti join.
     """
     spark = rows.sparkSession
-    out = rows.withColumn("derived", F.lit(False))
+    out = _with_sentinels(rows).withColumn("derived", F.lit(False))
     for layer in rule_layers(rules_from_frame(rules)):
         layer_rules = rules_frame(spark, layer)
         base = out.drop("derived")

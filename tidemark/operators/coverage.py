@@ -5,14 +5,14 @@ measured (``NM``).  Two sources of expectation exist: parameters the
 mapping flags ``N`` (reported ``NM`` at every station), and target
 combinations some station reported that another lacks.
 
-A station-by-combination grid is inherent to both (the output *is* that
-product), so the small side is the size-checked combination list, and the
-missing cells come from one anti join against what stations reported.
+Combinations are few, whatever the number of measurements, so a station's
+are kept as one list and compared with the list of all.  Deliveries of
+several years can be worked on together by their ``reporting_year``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import output_text, strip
@@ -21,17 +21,24 @@ from tidemark.operators.joins import bounded_broadcast
 from tidemark.operators.mapping import first_per_key, split_by_flag
 
 DEFAULT_STATION = "DEFAULT"
+YEAR = "reporting_year"
 
 
-def _grid(stations: DataFrame, combos: DataFrame, bounded: bool = True) -> DataFrame:
-    """Every station beside every combination.
+def _with_year(delivery: DataFrame) -> DataFrame:
+    """Delivery rows by ``reporting_year``; rows without that column form one delivery."""
+    return delivery if YEAR in delivery.columns else delivery.withColumn(YEAR, F.lit(0))
 
-    ``combos`` from a mapping table is size-checked and broadcast.  Combos
-    derived from the data (``bounded=False``) are left to the planner: AQE
-    broadcasts them once their measured size is below the threshold and
-    otherwise runs a partitioned product.
-    """
-    return stations.crossJoin(bounded_broadcast(combos) if bounded else combos)
+
+def _like(rows: DataFrame, delivery: DataFrame) -> DataFrame:
+    return rows if YEAR in delivery.columns else rows.drop(YEAR)
+
+
+def _not_measured(station="station", combination="combination") -> list[Column]:
+    """The seven columns of a row that says ``NM`` for a station and combination."""
+    c = F.col(combination)
+    return [F.col(station).alias("station"), F.lit("").alias("sample_date"),
+            c["fraction"].alias("fraction"), F.coalesce(c["parameter_id"], F.lit("")).alias("parameter_id"),
+            F.lit("=").alias("lq"), F.lit(NOT_MEASURED).alias("result"), c["unit_id"].alias("unit_id")]
 
 
 def not_measured_pairs(mapping: DataFrame) -> DataFrame:
@@ -47,12 +54,6 @@ def not_measured_summary(mapping: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def delivery_stations(delivery: DataFrame) -> DataFrame:
-    """Distinct stripped, non-blank stations of delivery rows."""
-    s = strip("station")
-    return delivery.select(s.alias("station")).where(F.col("station") != "").distinct()
-
-
 def not_measured_table(mapping: DataFrame, default_station: str = DEFAULT_STATION) -> DataFrame:
     """Plain ``NM`` list: one row per pair, without stations expanded."""
     return not_measured_pairs(mapping).select(
@@ -62,81 +63,87 @@ def not_measured_table(mapping: DataFrame, default_station: str = DEFAULT_STATIO
         F.lit(NOT_MEASURED).alias("result"))
 
 
+def _flagged_combinations(mapping: DataFrame) -> Column:
+    """All not-measured pairs as one list of combinations, a scalar subquery."""
+    pair = F.struct(F.lit("").alias("fraction"), "parameter_id",
+                    F.coalesce("unit_id", F.lit("")).alias("unit_id"))
+    return not_measured_pairs(mapping).agg(F.collect_list(pair)).scalar()
+
+
 def not_measured_global(delivery: DataFrame, mapping: DataFrame,
-                        default_station: str = DEFAULT_STATION) -> DataFrame:
+                        default_station: str = DEFAULT_STATION, years=(0,)) -> DataFrame:
     """One ``NM`` row per not-measured pair at every delivery station.
 
-    Whether the parameter was measured is not checked.  Without any
-    station the pairs are listed once under ``default_station``.
+    Whether the parameter was measured is not checked.  Without any station the pairs are
+    listed once under ``default_station``.  Rows with a ``reporting_year`` are one delivery
+    for each of ``years``.
     """
-    spark = delivery.sparkSession
-    stations = delivery_stations(delivery)
-    fallback = spark.createDataFrame([(default_station,)], "station string").where(
-        ~stations.exists())
-    grid = _grid(stations.unionByName(fallback), not_measured_pairs(mapping))
-    return grid.select(
-        "station", F.lit("").alias("sample_date"), F.lit("").alias("fraction"),
-        "parameter_id", F.lit("=").alias("lq"), F.lit(NOT_MEASURED).alias("result"),
-        F.coalesce("unit_id", F.lit("")).alias("unit_id"))
+    rows = _with_year(delivery)
+    stations = rows.select(YEAR, strip("station").alias("station")).where("station <> ''").distinct()
+    wanted = delivery.sparkSession.createDataFrame([(y,) for y in years], f"{YEAR} int")
+    flagged = (wanted.join(stations, YEAR, "left")
+               .withColumn("station", F.coalesce("station", F.lit(default_station)))
+               .withColumn("flagged", _flagged_combinations(mapping)))
+    out = flagged.withColumn("combination", F.explode("flagged")).select(YEAR, *_not_measured())
+    return _like(out, delivery)
 
 
-def _triples(delivery: DataFrame) -> DataFrame:
-    return delivery.select(
-        strip("station").alias("station"),
-        output_text("fraction").alias("fraction"),
-        F.col("parameter_id"),
-        output_text("unit_id").alias("unit_id"))
+def _combinations(delivery: DataFrame) -> DataFrame:
+    """Distinct (fraction, parameter, unit) of every station and year; blanks as ''."""
+    combination = F.struct(output_text("fraction").alias("fraction"), F.col("parameter_id"),
+                           output_text("unit_id").alias("unit_id"))
+    return _with_year(delivery).select(YEAR, strip("station").alias("station"),
+                                       combination.alias("combination")).distinct()
 
 
-def expected_triples(delivery: DataFrame) -> DataFrame:
-    """Distinct (fraction, parameter, unit) reported anywhere; blanks as ''."""
-    return _triples(delivery).select("fraction", "parameter_id", "unit_id").distinct()
+def station_combinations(delivery: DataFrame) -> DataFrame:
+    """``reporting_year, station, present, expected``: what a station has, and what any has.
 
+    Both are lists of combinations, no longer than the reporting standard has targets.  So
+    the stations are compared one by one, without a grid of stations and combinations.
+    """
+    seen = _combinations(delivery)
+    present = seen.where("station <> ''").groupBy(YEAR, "station").agg(
+        F.collect_set("combination").alias("present"))
+    expected = seen.groupBy(YEAR).agg(F.collect_set("combination").alias("expected"))
+    return present.join(expected, YEAR)
 
-def present_triples(delivery: DataFrame) -> DataFrame:
-    """Distinct (station, fraction, parameter, unit) per non-blank station; NV counts."""
-    return _triples(delivery).where(F.col("station") != "").distinct()
 
+def not_measured_local(delivery: DataFrame) -> DataFrame:
+    """One ``NM`` row per station and expected combination it lacks.
 
-def missing_triples(delivery: DataFrame) -> DataFrame:
-    """Expected triples each station lacks."""
-    grid = _grid(delivery_stations(delivery), expected_triples(delivery), bounded=False)
-    present = present_triples(delivery)
-    keys = ["station", "fraction", "parameter_id", "unit_id"]
-    cond = None
-    for k in keys:
-        c = grid[k].eqNullSafe(present[k])
-        cond = c if cond is None else cond & c
-    return grid.join(present, cond, "left_anti")
+    After appending these rows every station has every combination of its year.
+    """
+    missing = station_combinations(delivery).withColumn(
+        "combination", F.explode(F.array_except("expected", "present")))
+    return _like(missing.select(YEAR, *_not_measured()), delivery)
 
 
-def not_measured_local(delivery: DataFrame) -> DataFrame:
-    """One ``NM`` row per station and expected combination it lacks.
+def silent_station_rows(reported: DataFrame, station_map: DataFrame, mapping: DataFrame) -> DataFrame:
+    """``NM`` rows for registered stations that ``reported`` has no row of.
 
-    After appending these rows every station has every expected triple.
+    Such a station gets every pair flagged not measured and every combination that any
+    station reported, as the delivery gives to the stations that it knows.
     """
-    return missing_triples(delivery).select(
-        "station", F.lit("").alias("sample_date"), "fraction",
-        F.coalesce("parameter_id", F.lit("")).alias("parameter_id"),
-        F.lit("=").alias("lq"), F.lit(NOT_MEASURED).alias("result"), "unit_id")
+    known = reported.select(strip("station").alias("station")).distinct()
+    silent = station_map.select(strip("station_id").alias("station")).where(
+        "station <> ''").distinct().join(known, "station", "left_anti")
+    reported_ones = _combinations(reported).agg(F.collect_set("combination")).scalar()
+    return (silent.withColumn("flagged", _flagged_combinations(mapping))
+            .withColumn("reported", reported_ones)
+            .withColumn("combination", F.explode(F.concat("flagged", "reported")))
+            .select(*_not_measured()))
 
 
 def station_coverage(delivery: DataFrame) -> DataFrame:
-    """Per station: expected, present and missing triples, and the missing ids."""
-    # One number for all stations: a scalar subquery, evaluated once.
-    n_expected = expected_triples(delivery).select(F.count(F.lit(1))).scalar()
-    present = present_triples(delivery).groupBy("station").agg(
-        F.count(F.lit(1)).alias("n_present"))
-    missing = missing_triples(delivery).groupBy("station").agg(
-        F.array_sort(F.collect_set("parameter_id")).alias("missing"))
-    out = (delivery_stations(delivery).join(present, "station", "left")
-           .join(missing, "station", "left").withColumn("n_expected", n_expected))
-    n_present = F.coalesce("n_present", F.lit(0)).cast("bigint")
-    return out.select(
-        "station", F.col("n_expected").cast("bigint").alias("n_expected"),
-        n_present.alias("n_present"),
-        (F.col("n_expected") - n_present).alias("n_missing"),
-        F.coalesce("missing", F.array().cast("array<string>")).alias("missing"))
+    """Per station: expected, present and missing combinations, and the missing ids."""
+    missing = F.array_except("expected", "present")
+    count = lambda c: F.size(c).cast("bigint")
+    return station_combinations(delivery).select(
+        "station", count("expected").alias("n_expected"), count("present").alias("n_present"),
+        count(missing).alias("n_missing"),
+        F.array_sort(F.array_distinct(F.array_compact(F.transform(
+            missing, lambda c: c["parameter_id"])))).alias("missing"))
 
 
 def manual_units(mapping: DataFrame) -> DataFrame:

@@ -93,6 +93,20 @@ def with_valid(rows: DataFrame, force_nv_ids: DataFrame) -> DataFrame:
             .drop("_nv_id"))
 
 
+def leaked_sentinels(rows: DataFrame, force_nv_ids: DataFrame) -> DataFrame:
+    """Rows after compounds that are delivered as a number made from a missing value.
+
+    The code -999 is recognised only while it is unchanged.  A conversion factor or a compound
+    sum turns it into a plausible number.  ``n_sentinels`` counts the source rows with the code.
+    """
+    ids = bounded_broadcast(force_nv_ids.select(F.col("parameter_id").alias("_nv_id")).distinct())
+    numbers = rows.where((F.col("n_sentinels") > 0) & (F.col("result") != F.lit(SENTINEL))
+                         & ~F.col("quality").eqNullSafe(GAP_CODE))
+    return numbers.join(ids, strip("parameter_id") == F.col("_nv_id"), "left_anti").select(
+        "station", "sample_date", "fraction", "parameter_id", "unit_id", "derived", "result",
+        "n_sentinels")
+
+
 def render_measured(rows: DataFrame, force_nv_ids: DataFrame) -> DataFrame:
     """Measured (and derived) rows in the seven text columns.
 

@@ -8,6 +8,8 @@ numeric result.  They are adapted to delivery rows of parameter 1439 in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,19 +30,19 @@ def lab_dates(lab: DataFrame, formats=LAB_DATE_FORMATS) -> DataFrame:
                       parse_date_format_index("ugeplandedatum", formats).alias("format"))
 
 
-def lab_rows(lab: DataFrame, lab_stations: DataFrame, year: int,
+def lab_rows(lab: DataFrame, lab_stations: DataFrame, years: Sequence[int],
              formats=LAB_DATE_FORMATS) -> DataFrame:
-    """Lab results of one year as delivery rows.
+    """Lab results of the given years as delivery rows.
 
     The station is looked up per row on the stripped lab code (no match
-    gives ''); rows whose date cannot be read or lies outside ``year`` are
+    gives ''); rows whose date cannot be read or lies outside ``years`` are
     dropped.  ``NVT`` qualifiers become the total fraction ``EB``.
     """
     stations = bounded_broadcast(lab_stations.select(
         F.col("lab_code").alias("_lab_code"), F.col("station_id").alias("_station")))
     dated = lab.withColumn("_date", parse_date("ugeplandedatum", formats)).withColumn(
         "_code", strip("umeetpunt"))
-    in_year = dated.where(F.year("_date") == F.lit(year))
+    in_year = dated.where(F.year("_date").isin(*years))
     joined = in_year.join(stations, in_year["_code"] == stations["_lab_code"], "left")
     qual = strip("uhoedanigheid")
     text = F.col("resulttext")

@@ -49,9 +49,11 @@ def parsed_readings(legacy: DataFrame) -> DataFrame:
 
 
 def daily_means(legacy: DataFrame, station_map: DataFrame, crosswalk: DataFrame,
-                limit: int = LEGACY_QUALITY_LIMIT) -> DataFrame:
+                limit: int = LEGACY_QUALITY_LIMIT, keep_sentinel: bool = True) -> DataFrame:
     """Mean value per location, description and day.
 
+    Without ``keep_sentinel`` a reading of -999 counts as missing, not as a value.
+
     Only the existence of a crosswalk row is tested before averaging (a
     semi join), so a description with several targets is not counted
     several times; the reported id is the smallest target id of the
@@ -63,6 +65,8 @@ def daily_means(legacy: DataFrame, station_map: DataFrame, crosswalk: DataFrame,
     rows = rows.join(described, rows["paroms"] == described["_d"], "left_semi")
     parsed = parsed_readings(rows).withColumn("day", F.to_date("ts"))
     parsed = parsed.where(F.col("day").isNotNull() & F.col("paroms").isNotNull())
+    if not keep_sentinel:
+        parsed = parsed.withColumn("value", F.nullif("value", F.lit(SENTINEL)))
     means = parsed.groupBy("locoms", "paroms", "day").agg(
         F.count("value").alias("n_values"), F.avg("value").alias("value_daily_mean"))
     ids = bounded_broadcast(crosswalk.groupBy(F.col("paroms").alias("_p")).agg(
@@ -70,3 +74,30 @@ def daily_means(legacy: DataFrame, station_map: DataFrame, crosswalk: DataFrame,
     out = means.join(ids, means["paroms"] == ids["_p"], "left")
     return out.select("locoms", "paroms", "day", "parameter_id", "n_values",
                       "value_daily_mean")
+
+
+def station_days(means: DataFrame, station_map: DataFrame) -> DataFrame:
+    """``station, parameter_id, day, mean``: daily means at every station of their location."""
+    stations = bounded_broadcast(station_map.select(
+        F.col("station_id").alias("station"), F.col("legacy_location").alias("locoms")).dropna().distinct())
+    return means.join(stations, "locoms").groupBy("station", "parameter_id", "day").agg(
+        F.avg("value_daily_mean").alias("mean"))
+
+
+def compare_exports(old: DataFrame, current: DataFrame) -> DataFrame:
+    """Whether the current export continues the old series, per station and parameter.
+
+    Both sides have ``station, parameter_id, day, mean``, with a day at most once.  Days
+    without a mean don't count.  The means of both sides are taken over their common days.
+    """
+    sides = (old.withColumnRenamed("mean", "old").unionByName(
+        current.withColumnRenamed("mean", "current"), allowMissingColumns=True))
+    series = ["station", "parameter_id"]
+    days = sides.where("station IS NOT NULL AND coalesce(old, current) IS NOT NULL").groupBy(
+        *series, "day").agg(F.max("old").alias("old"), F.max("current").alias("current"))
+    both = F.col("old").isNotNull() & F.col("current").isNotNull()
+    mean = lambda side: F.avg(F.when(both, F.col(side))).alias(f"{side}_mean")
+    return days.groupBy(*series).agg(
+        F.count("old").alias("old_days"), F.count("current").alias("current_days"),
+        F.count_if(both).alias("common_days"), mean("old"), mean("current")).withColumn(
+            "ratio", F.try_divide("current_mean", "old_mean"))

@@ -8,8 +8,10 @@ read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators import legacy
+from tidemark.functions.numbers import SENTINEL
+from tidemark.operators import harmonize, legacy
 from tidemark.session import shared_dir
 from tidemark.sources import sinks
 from tidemark.sources.tables import Tables
@@ -42,3 +44,18 @@ def legacy_parsed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Legacy readings with timestamp and number."""
     return legacy.parsed_readings(Tables(spark, base_dir).legacy_measurements).select(
         "legacy_row", "ts", "value", "lq", "sentinel")
+
+
+def legacy_export_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily values of the old and the current export, compared per station and parameter.
+
+    Readings of -999 count as missing, values below the limit of quantification at face value.
+    """
+    t = Tables(spark, base_dir)
+    old = legacy.daily_means(t.legacy_measurements, t.station_map, t.legacy_crosswalk,
+                             keep_sentinel=False)
+    rows = harmonize.harmonize(t.measurements, t.parameter_map, t.station_map, t.fraction_map)
+    value = F.when(F.coalesce(F.col("raw_value") != SENTINEL, F.lit(False)), F.col("result"))
+    current = rows.groupBy("station", "parameter_id", F.col("sample_date").alias("day")).agg(
+        F.avg(value).alias("mean"))
+    return legacy.compare_exports(legacy.station_days(old, t.station_map), current)

@@ -130,7 +130,8 @@ groups AS (
          list_sort(list(DISTINCT quality) FILTER (WHERE quality IS NOT NULL)) AS quality_list,
          list_sort(list(DISTINCT source_unit) FILTER (WHERE {st('source_unit')} <> ''))
            AS unit_list,
-         bool_or(remove_sources) AS remove_sources
+         bool_or(remove_sources) AS remove_sources,
+         count(*) FILTER (WHERE raw_value = -999) AS n_sentinels
   FROM src GROUP BY target, station, sample_date
 ),
 cgroups AS (
@@ -148,14 +149,15 @@ consumed AS (
 ),
 after_compounds AS (
   SELECT station, sample_date, fraction, parameter_id, unit_id, quality, lq, result,
-         false AS derived
+         false AS derived, CAST(coalesce(raw_value = -999, false) AS BIGINT) AS n_sentinels
   FROM harmonized h
   WHERE NOT EXISTS (
     SELECT 1 FROM consumed c WHERE h.parameter_id = c.source AND h.fraction = c.rfraction
       AND h.station IS NOT DISTINCT FROM c.station
       AND h.sample_date IS NOT DISTINCT FROM c.sample_date)
   UNION ALL
-  SELECT station, sample_date, fraction, target, unit_id, quality, lq, result, true
+  SELECT station, sample_date, fraction, target, unit_id, quality, lq, result, true,
+         n_sentinels
   FROM cgroups WHERE complete
 )"""
 

@@ -9,6 +9,9 @@ yearly job) write under the session's shared folder
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,25 +51,59 @@ def measured_delivery(t: Tables, rows: DataFrame | None = None, extra_nv_ids=())
 
 
 def lab_delivery(t: Tables, year: int = DEFAULT_YEAR) -> DataFrame:
-    return feeds.lab_rows(t.lab_results, t.lab_stations, year)
+    return feeds.lab_rows(t.lab_results, t.lab_stations, [year])
 
 
-def delivery_blocks(t: Tables, year: int = DEFAULT_YEAR, measured: DataFrame | None = None,
-                    extra_nv_ids=()) -> DataFrame:
-    """The five delivery blocks, tagged ``block`` 1 to 5, all text without nulls.
+def _of_years(rows: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Measurements of ``years`` by sample date, whichever extract file holds them."""
+    first, last = min(years), max(years)
+    kept = rows.where(F.col("eventdatum").between(F.make_date(F.lit(first), F.lit(1), F.lit(1)),
+                                                  F.make_date(F.lit(last), F.lit(12), F.lit(31))))
+    return kept if len(set(years)) == last - first + 1 else kept.where(
+        F.year("eventdatum").isin(*years))
+
 
-    1 measured and derived rows, 2 lab feed, 3 manual assessments, 4 ``NM``
-    for parameters flagged not measured at every measured station, 5 ``NM``
-    for combinations a station lacks, computed over blocks 1 to 3.
+def reported_blocks(t: Tables, years: Sequence[int], measured: DataFrame | None = None,
+                    extra_nv_ids=(), assessed_year: int | None = None) -> list[DataFrame]:
+    """The three blocks of reported rows, each with its ``reporting_year``.
+
+    1 measured and derived rows, 2 lab feed, 3 manual assessments, which belong to
+    ``assessed_year``, by default the last one.  ``measured`` are the rows after compounds;
+    without it the measurements of ``years`` are harmonized.
+    """
+    if measured is None:
+        rows = harmonize.harmonize(_of_years(t.measurements, years), t.parameter_map,
+                                   t.station_map, t.fraction_map)
+        measured = after_compounds(t, rows=rows)
+    assessed_year = assessed_year or max(years)
+    blocks = [materialize(measured_delivery(t, measured, extra_nv_ids)),
+              feeds.lab_rows(t.lab_results, t.lab_stations, years),
+              coverage.manual_assessment_rows(t.assessments, t.parameter_map, assessed_year)
+              .where(F.lit(assessed_year in years))]
+    year = F.substring("sample_date", 7, 4).cast("int").alias(coverage.YEAR)
+    return [b.select(year, "*") for b in blocks]
+
+
+def blocks_by_year(t: Tables, years: Sequence[int], measured: DataFrame | None = None,
+                   extra_nv_ids=(), assessed_year: int | None = None) -> DataFrame:
+    """The five delivery blocks of each year, tagged ``reporting_year`` and ``block``.
+
+    Text without nulls.  After the reported rows (see ``reported_blocks``) come 4 ``NM`` for
+    parameters flagged not measured at every station of the year, and 5 ``NM`` for
+    combinations that one of these stations lacks and another reports in that year.
     """
-    block1 = materialize(measured_delivery(t, measured, extra_nv_ids))
-    block2 = lab_delivery(t, year)
-    block3 = coverage.manual_assessment_rows(t.assessments, t.parameter_map, year)
-    block4 = coverage.not_measured_global(block1, t.parameter_map)
-    first3 = block1.unionByName(block2).unionByName(block3)
-    block5 = coverage.not_measured_local(first3)
-    blocks = delivery.append_blocks([block1, block2, block3, block4, block5])
-    return delivery.standardize(blocks)
+    reported = reported_blocks(t, years, measured, extra_nv_ids, assessed_year)
+    rows = reduce(DataFrame.unionByName, reported)
+    blocks = delivery.append_blocks([
+        *reported, coverage.not_measured_global(rows, t.parameter_map, years=years),
+        coverage.not_measured_local(rows)])
+    return delivery.standardize(blocks).select(coverage.YEAR, *delivery.DELIVERY_COLUMNS, "block")
+
+
+def delivery_blocks(t: Tables, year: int = DEFAULT_YEAR, measured: DataFrame | None = None,
+                    extra_nv_ids=()) -> DataFrame:
+    """The five delivery blocks of one year; see ``blocks_by_year``."""
+    return blocks_by_year(t, [year], measured, extra_nv_ids).drop(coverage.YEAR)
 
 
 # --- queries -----------------------------------------------------------------------
@@ -167,6 +204,12 @@ def measured_after_compounds(spark: SparkSession, base_dir: str) -> DataFrame:
         "result", "derived")
 
 
+def leaked_sentinel_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Results delivered as numbers although they stem from the missing-value code -999."""
+    t = Tables(spark, base_dir)
+    return delivery.leaked_sentinels(after_compounds(t), mapping.forced_not_valid_ids(t.parameter_map))
+
+
 def lenient_compound_sums(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lenient compound sums: every group with a source, incomplete ones too."""
     t = Tables(spark, base_dir)
@@ -286,6 +329,27 @@ def final_delivery(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR,
     return blocks
 
 
+def delivery_backfill(spark: SparkSession, base_dir: str, assessed_year: int = DEFAULT_YEAR,
+                      out_base: str | None = None) -> DataFrame:
+    """Every year's delivery again, as after a correction of the mapping, in one job.
+
+    The reporting year is a key of every step, so the measurements are read and harmonized
+    once for all years.  Each year is published under ``<out_base>/year=<year>/run=<id>``.
+    """
+    t = Tables(spark, base_dir)
+    years = sorted(r[0] for r in t.measurements.select(F.year("eventdatum")).distinct().collect())
+    blocks = materialize(blocks_by_year(t, years, assessed_year=assessed_year))
+    sinks.write_deliveries(blocks, out_base or f"{shared_dir(spark)}/tidemark/backfill")
+    return blocks
+
+
+def silent_station_rows(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """``NM`` rows for registered stations that delivered nothing in the year."""
+    t = Tables(spark, base_dir)
+    reported = delivery.standardize(reduce(DataFrame.unionByName, reported_blocks(t, [year])))
+    return coverage.silent_station_rows(reported.drop(coverage.YEAR), t.station_map, t.parameter_map)
+
+
 def french_header_delivery(spark: SparkSession, base_dir: str,
                            year: int = DEFAULT_YEAR) -> DataFrame:
     """The final delivery under the French header profile."""
@@ -322,15 +386,10 @@ def reporting_year_scan(spark: SparkSession, base_dir: str,
 
 def annual_blocks(t: Tables, year: int = DEFAULT_YEAR,
                   measurements: DataFrame | None = None) -> DataFrame:
-    """The delivery blocks of the yearly job, measurements restricted to the year.
-
-    Measurements are kept by sample date within the reporting year (late
-    rows filed in the next year's extract included), harmonized and
-    extended with compounds before the other blocks are added.
-    """
+    """The delivery blocks of one year from ``measurements``, by default all of them."""
     rows = t.measurements if measurements is None else measurements
-    year_rows = quality.year_filter(rows, year, "eventdatum")
-    resolved = harmonize.harmonize(year_rows, t.parameter_map, t.station_map, t.fraction_map)
+    resolved = harmonize.harmonize(_of_years(rows, [year]), t.parameter_map, t.station_map,
+                                   t.fraction_map)
     return blocks_from_resolved(t, year, resolved)
 
 
@@ -389,12 +448,6 @@ def delivery_diff(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR)
     return delivery.diff(annual_blocks(t, year, before), annual_blocks(t, year, m))
 
 
-def published_delivery_diff(spark: SparkSession, old_path: str, new_path: str) -> DataFrame:
-    """Rows added, removed or changed between two published delivery runs."""
-    return delivery.diff(sinks.read_delivery(spark, old_path),
-                         sinks.read_delivery(spark, new_path))
-
-
 def delivery_summary(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per delivery block: rows, stations, parameters, and rows that are NV, NM or blank.
 

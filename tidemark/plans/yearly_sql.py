@@ -55,7 +55,8 @@ def _lab_date(x: str) -> str:
        THEN CAST(try_strptime({t}, '%m/%d/%Y') AS DATE) END)"""
 
 
-LAB_CTE = f"""
+def _lab_cte(year: int) -> str:
+    return f"""
 lab_dated AS (
   SELECT l.*, {_lab_date('ugeplandedatum')} AS d, {st('umeetpunt')} AS code FROM lab_results l
 ),
@@ -68,9 +69,12 @@ lab_rows AS (
               ELSE '' END AS lq,
          coalesce({fmt4('resultvalue')}, '') AS result, 'µg/L' AS unit_id
   FROM lab_dated LEFT JOIN lab_stations s ON lab_dated.code = s.lab_code
-  WHERE year(d) = 2024
+  WHERE year(d) = {year}
 )"""
 
+
+LAB_CTE = _lab_cte(2024)
+
 MANUAL_CTE = f"""
 am_units AS (
   SELECT pid, unit_id FROM (
@@ -159,7 +163,13 @@ SELECT * FROM (
 WHERE mixed_lq OR mixed_quality OR mixed_unit OR extra_rows > 0"""
 
 MEASURED_AFTER_COMPOUNDS_SQL = f"""WITH {MAPPED_CTE}, {AFTER_COMPOUNDS_CTE.lstrip()}
-SELECT * FROM after_compounds"""
+SELECT * EXCLUDE (n_sentinels) FROM after_compounds"""
+
+LEAKED_SENTINEL_RESULTS_SQL = f"""WITH {MAPPED_CTE}, {DELIVERY_CTE.lstrip()}
+SELECT station, sample_date, fraction, parameter_id, unit_id, derived, result, n_sentinels
+FROM after_compounds
+WHERE n_sentinels > 0 AND result <> -999 AND quality IS DISTINCT FROM 99
+  AND {st('parameter_id')} NOT IN (SELECT pid FROM snv)"""
 
 MEASURED_DELIVERY_ROWS_SQL = f"""WITH {MAPPED_CTE}, {DELIVERY_CTE.lstrip()}
 SELECT * FROM measured_delivery"""
@@ -243,18 +253,23 @@ COMBINED_MEASURED_AND_LAB_SQL = f"""WITH {MAPPED_CTE}, {DELIVERY_CTE.lstrip()},
 SELECT *, 'measured' AS source FROM measured_delivery
 UNION ALL SELECT *, 'lab' FROM lab_rows"""
 
-FINAL_DELIVERY_SQL = f"""WITH {MAPPED_CTE}, {DELIVERY_CTE.lstrip()}, {LAB_CTE.lstrip()},
+def _year_delivery(year: int, rows: str = "true") -> str:
+    """The delivery of one year, from the measurements that meet the condition ``rows``."""
+    return f"""WITH measurements AS (
+  SELECT * FROM main.measurements WHERE year(eventdatum) = {year} AND {rows}
+),
+{MAPPED_CTE.lstrip()}, {DELIVERY_CTE.lstrip()}, {_lab_cte(year).lstrip()},
 {MANUAL_CTE.lstrip()},
-{_global_nm('measured_delivery').lstrip()},
 first3 AS (
   SELECT * FROM measured_delivery UNION ALL SELECT * FROM lab_rows
-  UNION ALL SELECT * FROM manual_rows
+  UNION ALL SELECT * FROM manual_rows WHERE {year} = 2024
 ),
+{_global_nm('first3').lstrip()},
 {_local_nm('first3', 'fin').lstrip()},
 blocks AS (
   SELECT *, 1 AS block FROM measured_delivery
   UNION ALL SELECT *, 2 FROM lab_rows
-  UNION ALL SELECT *, 3 FROM manual_rows
+  UNION ALL SELECT *, 3 FROM manual_rows WHERE {year} = 2024
   UNION ALL SELECT *, 4 FROM global_nm
   UNION ALL SELECT *, 5 FROM fin_nm
 )
@@ -264,6 +279,28 @@ SELECT {out_text('station')} AS station, {out_text('sample_date')} AS sample_dat
        block
 FROM blocks"""
 
+
+FINAL_DELIVERY_SQL = _year_delivery(2024)
+
+# Sample dates lie in these three years.
+DELIVERY_BACKFILL_SQL = " UNION ALL ".join(
+    f"""SELECT {y} AS reporting_year, * FROM ({_year_delivery(y)})
+WHERE EXISTS (SELECT 1 FROM measurements WHERE year(eventdatum) = {y})""" for y in (2022, 2023, 2024))
+
+SILENT_STATION_ROWS_SQL = f"""WITH reported AS (
+  SELECT * FROM ({FINAL_DELIVERY_SQL}) WHERE block <= 3),
+silent AS (
+  SELECT DISTINCT {st('station_id')} AS station FROM station_map
+  WHERE {st('station_id')} <> '' AND {st('station_id')} NOT IN (SELECT station FROM reported)),
+combinations AS (
+  SELECT * FROM (SELECT DISTINCT '' AS fraction, {st('parameter_id')} AS parameter_id,
+                        coalesce({st('unit_id')}, '') AS unit_id
+                 FROM parameter_map WHERE reported = 'N' AND parameter_id IS NOT NULL)
+  UNION ALL
+  SELECT * FROM (SELECT DISTINCT fraction, parameter_id, unit_id FROM reported))
+SELECT station, '' AS sample_date, fraction, parameter_id, '=' AS lq, 'NM' AS result, unit_id
+FROM silent, combinations"""
+
 DELIVERY_EXPORT_SQL = f"""WITH final AS ({FINAL_DELIVERY_SQL})
 SELECT station, sample_date, fraction, parameter_id, lq, result, unit_id FROM final"""
 
@@ -308,14 +345,8 @@ SELECT station AS "Identitication unique de la station",
        unit_id AS "Identification unique de l'unité"
 FROM final"""
 
-# The yearly job: the final delivery over the measurements of the reporting
-# year by sample date, as written (the seven text columns).
-ANNUAL_HARMONIZATION_SQL = f"""WITH measurements AS (
-  SELECT * FROM main.measurements
-  WHERE eventdatum >= DATE '2024-01-01' AND eventdatum < DATE '2025-01-01'
-)
-SELECT station, sample_date, fraction, parameter_id, lq, result, unit_id
-FROM ({FINAL_DELIVERY_SQL})"""
+# The yearly job returns the seven text columns as written.
+ANNUAL_HARMONIZATION_SQL = DELIVERY_EXPORT_SQL
 
 # With the standard rules no rule reads another rule's target, so applying
 # them in dependency layers gives the one-pass result.
@@ -341,7 +372,6 @@ SELECT {_CASE}, min(quality) AS best_quality,
 FROM ranked
 GROUP BY {_CASE}"""
 
-_YEAR_ROWS = ("eventdatum >= DATE '2024-01-01' AND eventdatum < DATE '2025-01-01'")
 _DIFF_COLS = "station, sample_date, fraction, parameter_id, unit_id, lq, result"
 _DIFF_KEY = "station, sample_date, fraction, parameter_id, unit_id"
 
@@ -354,18 +384,8 @@ DELIVERY_DIFF_SQL = f"""WITH d_newest AS (
            extract_name DESC
   LIMIT 1
 ),
-d_old AS (
-  SELECT * FROM (
-    WITH measurements AS (
-      SELECT * FROM main.measurements
-      WHERE {_YEAR_ROWS} AND extract_name <> (SELECT extract_name FROM d_newest))
-    SELECT * FROM ({FINAL_DELIVERY_SQL}))
-),
-d_new AS (
-  SELECT * FROM (
-    WITH measurements AS (SELECT * FROM main.measurements WHERE {_YEAR_ROWS})
-    SELECT * FROM ({FINAL_DELIVERY_SQL}))
-),
+d_old AS ({_year_delivery(2024, "extract_name <> (SELECT extract_name FROM d_newest)")}),
+d_new AS ({FINAL_DELIVERY_SQL}),
 d_counts AS (
   SELECT {_DIFF_COLS}, CAST(sum(o) AS BIGINT) AS n_old, CAST(sum(n) AS BIGINT) AS n_new
   FROM (SELECT {_DIFF_COLS}, 1 AS o, 0 AS n FROM d_old

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import DELIVERY_DATE_FORMAT
 from tidemark.functions.ids import natural_order
-from tidemark.operators.delivery import DELIVERY_COLUMNS, DUTCH_HEADERS, DUTCH_ORDER, from_headers
+from tidemark.operators.delivery import (DELIVERY_COLUMNS, DUTCH_HEADERS, DUTCH_ORDER,
+                                         select_output_columns)
 
 BOM = "\ufeff"
 
@@ -76,35 +77,57 @@ def delivery_order(block_col: str = "block"):
     return ([F.col(block_col).asc()] if block_col else []) + keys
 
 
+def _delivery_lines(delivery: DataFrame, headers: dict, order, bom: bool) -> DataFrame:
+    """The delivery as ordered ``line`` rows; each ``reporting_year`` starts with its headers."""
+    year = ["reporting_year"] if "reporting_year" in delivery.columns else []
+    block = "block" if "block" in delivery.columns else None
+    cells = select_output_columns(delivery, [*order, *year, *filter(None, [block])])
+    header = (BOM if bom else "") + ";".join(headers[c] for c in order)
+    options = {k: v for k, v in DELIVERY_CSV_OPTIONS.items() if k != "encoding"}
+    rows = cells.withColumns({"line": F.to_csv(F.struct(*order), options), "is_row": F.lit(1)})
+    tops = delivery.select(*year).distinct() if year else delivery.sparkSession.range(1).select()
+    tops = tops.withColumns({"line": F.lit(header), "is_row": F.lit(0)})
+    return (rows.unionByName(tops, allowMissingColumns=True)
+            .orderBy(*year, "is_row", *delivery_order(block)).select(*year, "line"))
+
+
 def write_delivery(delivery: DataFrame, base: str, headers=DUTCH_HEADERS, order=DUTCH_ORDER,
-                   bom: bool = True, sort: bool = True, run_id: str | None = None) -> str:
-    """Write the delivery as ``;``-separated UTF-8 text with its headers.
+                   bom: bool = True, run_id: str | None = None) -> str:
+    """Write the delivery as ``;``-separated UTF-8 text, and return its run folder.
+
+    Many tasks write one part each.  The parts, joined in the order of their names, are one
+    CSV file: only the first begins with the headers, after a byte-order mark so that
+    spreadsheet programs read it as UTF-8.
+    """
+    return publish(_delivery_lines(delivery, headers, order, bom), base, "text", run_id=run_id)
 
-    The first header starts with a byte-order mark so spreadsheet programs
-    read the file as UTF-8.  With ``sort`` the rows are range-partitioned in
-    delivery order, so the part files, taken in name order, hold the rows
-    in that order; each part file carries the header line.
+
+def write_deliveries(delivery: DataFrame, base: str, headers=DUTCH_HEADERS, order=DUTCH_ORDER,
+                     bom: bool = True, run_id: str | None = None) -> str:
+    """Write each ``reporting_year`` as a delivery of its own, all in one job.
+
+    Year 2024 goes to ``<base>/year=2024/run=<id>``, as ``write_delivery`` would do with a
+    folder for each year.  Returns the run id.
     """
-    df = delivery
-    if sort:
-        block = "block" if "block" in df.columns else None
-        df = df.orderBy(*delivery_order(block))
-    names = [headers[c] for c in order]
-    if bom:
-        names[0] = BOM + names[0]
-    out = df.select(*[F.col(c).alias(n) for c, n in zip(order, names)])
-    return publish(out, base, "csv", DELIVERY_CSV_OPTIONS, run_id)
-
-
-def read_delivery(spark: SparkSession, path: str, headers=DUTCH_HEADERS) -> DataFrame:
+    run_id = run_id or new_run_id()
+    (_delivery_lines(delivery, headers, order, bom).withColumnRenamed("reporting_year", "year")
+     .withColumn("run", F.lit(run_id)).write.mode("append").partitionBy("year", "run").text(base))
+    return run_id
+
+
+def read_delivery(spark: SparkSession, path: str, headers=DUTCH_HEADERS,
+                  order=DUTCH_ORDER) -> DataFrame:
     """Read a written delivery back as text in the internal column names.
 
     Empty fields come back as empty strings, never null.
     """
-    raw = (spark.read.options(**DELIVERY_CSV_OPTIONS).option("multiLine", "true")
-           .option("inferSchema", "false").csv(path))
-    back = from_headers(raw, headers)
-    return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in DELIVERY_COLUMNS])
+    raw = (spark.read.options(**DELIVERY_CSV_OPTIONS).options(header="false", multiLine="true")
+           .schema(", ".join(f"{c} string" for c in order)).csv(path))
+    is_header = F.lit(True)
+    for c in order:
+        is_header &= F.ltrim(F.coalesce(c, F.lit("")), F.lit(BOM)) == headers[c]
+    return raw.where(~is_header).select(
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in DELIVERY_COLUMNS])
 
 
 def assert_same_rows(expected: DataFrame, actual: DataFrame) -> None:
