@@ -42,15 +42,6 @@ def parse_censored_text(c) -> Column:
     return to_number(F.regexp_replace(t, r"^[<>]", ""))
 
 
-def scrub_number(c) -> Column:
-    """Keep only digits, signs, dots and exponent letters, then read.
-
-    Decimal commas are turned into dots first, so ``1,5`` reads as 1.5.
-    """
-    t = F.translate(_col(c).cast("string"), ",", ".")
-    return to_number(F.regexp_replace(t, r"[^0-9eE+\-.]", ""))
-
-
 def nan_to_null(c) -> Column:
     """NaN (which poisons sums) becomes null."""
     col = _col(c)

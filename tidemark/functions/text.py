@@ -53,12 +53,6 @@ def output_text(c) -> Column:
     return F.when(col.isNull() | F.lower(s).isin(*MISSING_TEXTS), F.lit("")).otherwise(s)
 
 
-def output_list_text(c) -> Column:
-    """Delivery text of a list: elements as ``output_text``, joined by ``|``."""
-    return F.coalesce(F.array_join(F.transform(_col(c), lambda e: output_text(e)), "|"),
-                      F.lit(""))
-
-
 def recode(c, pairs: dict) -> Column:
     """Whole-value recode: values found in ``pairs`` are replaced."""
     col = _col(c)

@@ -7,7 +7,7 @@ table, so an audit costs about one scan and one small shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.ids import natural_order
@@ -56,6 +56,25 @@ def stage_changes(out: DataFrame) -> DataFrame:
                     .alias("pct_change")))
 
 
+class RowCounts:
+    """Counts the rows of a job's stages while the job runs, without reading anything again.
+
+    Pass it as ``watch``.  The counts are there once the job has written its result.
+    """
+
+    def __init__(self):
+        self._stages: dict[str, Observation] = {}
+
+    def __call__(self, stage: str, rows: DataFrame) -> DataFrame:
+        self._stages[stage] = Observation()
+        return rows.observe(self._stages[stage], F.count(F.lit(1)).alias("n"))
+
+    def changes(self, spark: SparkSession) -> DataFrame:
+        """The counts as ``stage_changes`` gives them."""
+        rows = [(stage, i, seen.get["n"]) for i, (stage, seen) in enumerate(self._stages.items(), 1)]
+        return stage_changes(spark.createDataFrame(rows, "stage string, seq int, rows_out bigint"))
+
+
 def _trimmed_keys(df: DataFrame) -> DataFrame:
     return df.select(*[strip(k).alias(k) for k in mapping.SOURCE_KEY])
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import LAB_DATE_FORMATS, parse_date, parse_date_format_index, render_date
 from tidemark.functions.numbers import format4
-from tidemark.functions.text import strip
+from tidemark.functions.text import lq_from_text, recode, strip
 from tidemark.operators.joins import bounded_broadcast
 
 LAB_PARAMETER = "1439"
@@ -44,16 +44,13 @@ def lab_rows(lab: DataFrame, lab_stations: DataFrame, years: Sequence[int],
         "_code", strip("umeetpunt"))
     in_year = dated.where(F.year("_date").isin(*years))
     joined = in_year.join(stations, in_year["_code"] == stations["_lab_code"], "left")
-    qual = strip("uhoedanigheid")
-    text = F.col("resulttext")
+    qualifier = F.coalesce(strip("uhoedanigheid"), F.lit(""))
     return joined.select(
         F.coalesce("_station", F.lit("")).alias("station"),
         render_date("_date").alias("sample_date"),
-        F.when(qual == NOT_APPLICABLE, F.lit(TOTAL_FRACTION))
-        .otherwise(F.coalesce(qual, F.lit(""))).alias("fraction"),
+        recode(qualifier, {NOT_APPLICABLE: TOTAL_FRACTION}).alias("fraction"),
         F.lit(LAB_PARAMETER).alias("parameter_id"),
-        F.when(text.contains("<"), F.lit("<")).when(text.isNotNull(), F.lit("="))
-        .otherwise(F.lit("")).alias("lq"),
+        F.coalesce(lq_from_text("resulttext"), F.lit("")).alias("lq"),
         F.coalesce(format4("resultvalue"), F.lit("")).alias("result"),
         F.lit(LAB_UNIT).alias("unit_id"))
 

@@ -39,22 +39,31 @@ def typed_rows(mapped: DataFrame, keep=()) -> DataFrame:
         F.col("bemonsteringshoogte_code").alias("height"), *keep)
 
 
+def _unwatched(stage: str, rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def mapped_rows(measurements: DataFrame, parameter_map: DataFrame, station_map: DataFrame,
-                fraction_map: DataFrame, keep=()) -> DataFrame:
+                fraction_map: DataFrame, keep=(), watch=_unwatched) -> DataFrame:
     """Export rows after the three lookups, in typed form."""
-    return typed_rows(mapping.map_codes(measurements, parameter_map, station_map, fraction_map),
+    return typed_rows(mapping.map_codes(measurements, parameter_map, station_map, fraction_map, watch),
                       keep)
 
 
-def accepted_rows(rows: DataFrame, codes=quality.ACCEPTED_CODES) -> DataFrame:
+def accepted_rows(rows: DataFrame, codes=quality.ACCEPTED_CODES, watch=_unwatched) -> DataFrame:
     """Typed rows passing the method and quality filter."""
-    return quality.accept(rows, "method", "quality", codes)
+    by_method = watch("method_filter", quality.method_filter(rows, "method"))
+    return watch("quality_filter", quality.quality_filter(by_method, "quality", codes))
 
 
 def harmonize(measurements: DataFrame, parameter_map: DataFrame, station_map: DataFrame,
-              fraction_map: DataFrame, codes=quality.ACCEPTED_CODES) -> DataFrame:
-    """Map, filter, resolve duplicates and convert: one best row per case."""
-    rows = accepted_rows(mapped_rows(measurements, parameter_map, station_map, fraction_map),
-                         codes)
+              fraction_map: DataFrame, codes=quality.ACCEPTED_CODES, watch=_unwatched) -> DataFrame:
+    """Map, filter, resolve duplicates and convert: one best row per case.
+
+    ``watch`` is called with the name and rows of each stage and returns the rows to go on
+    with, as ``audit.RowCounts`` does to count them.
+    """
+    rows = accepted_rows(mapped_rows(watch("load", measurements), parameter_map, station_map,
+                                     fraction_map, watch=watch), codes, watch)
     resolved = quality.resolve_cases(rows.select(*HARMONIZED_COLUMNS))
-    return resolved.select(*HARMONIZED_COLUMNS)
+    return watch("case_resolution", resolved.select(*HARMONIZED_COLUMNS))

@@ -134,11 +134,11 @@ def attach_fractions(facts: DataFrame, fraction_map: DataFrame) -> DataFrame:
 
 
 def map_codes(measurements: DataFrame, parameter_map: DataFrame, station_map: DataFrame,
-              fraction_map: DataFrame) -> DataFrame:
+              fraction_map: DataFrame, watch=lambda stage, rows: rows) -> DataFrame:
     """The three lookups of the yearly job in their fixed order: parameter, station, fraction."""
-    out = lookup_parameters(measurements, parameter_map, "inner")
-    out = attach_stations(out, station_map)
-    return attach_fractions(out, fraction_map)
+    out = watch("parameter_lookup", lookup_parameters(measurements, parameter_map, "inner"))
+    out = watch("station_lookup", attach_stations(out, station_map))
+    return watch("fraction_lookup", attach_fractions(out, fraction_map))
 
 
 def lookup_by_parameter_code(facts: DataFrame, mapping: DataFrame) -> DataFrame:

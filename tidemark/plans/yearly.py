@@ -385,11 +385,11 @@ def reporting_year_scan(spark: SparkSession, base_dir: str,
 
 
 def annual_blocks(t: Tables, year: int = DEFAULT_YEAR,
-                  measurements: DataFrame | None = None) -> DataFrame:
+                  measurements: DataFrame | None = None, **watch) -> DataFrame:
     """The delivery blocks of one year from ``measurements``, by default all of them."""
     rows = t.measurements if measurements is None else measurements
     resolved = harmonize.harmonize(_of_years(rows, [year]), t.parameter_map, t.station_map,
-                                   t.fraction_map)
+                                   t.fraction_map, **watch)
     return blocks_from_resolved(t, year, resolved)
 
 
@@ -404,15 +404,16 @@ def blocks_from_resolved(t: Tables, year: int, resolved: DataFrame) -> DataFrame
 
 
 def annual_harmonization(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR,
-                         out_base: str | None = None) -> DataFrame:
+                         out_base: str | None = None, **watch) -> DataFrame:
     """The whole yearly job: one reporting year's delivery, written as a file set.
 
     Measurements are scanned for the reporting year by sample date (late
     rows in the next year's extract included), harmonized, extended with
     compounds, the lab feed, manual assessments and ``NM`` rows, and written
-    in delivery order.  Returns the written rows, read back.
+    in delivery order.  Returns the written rows, read back.  With ``watch`` the rows of
+    each stage are counted on the way (see ``audit.RowCounts``).
     """
-    blocks = materialize(annual_blocks(Tables(spark, base_dir), year))
+    blocks = materialize(annual_blocks(Tables(spark, base_dir), year, **watch))
     out_base = out_base or f"{shared_dir(spark)}/tidemark/annual"
     path = sinks.write_delivery(blocks, f"{out_base}/year={year}")
     return sinks.read_delivery(spark, path)

@@ -20,20 +20,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_delimited(spark: SparkSession, path: str, schema, sep: str = ";",
-                   multiline: bool = False) -> DataFrame:
-    """Read a delimited text export.
-
-    Exports use ``;``, mapping sheets ``,``; quoted fields may span lines in
-    mapping sheets, so ``multiline`` is only switched on for those.
-    """
-    return (spark.read.schema(schema)
-            .option("header", True).option("sep", sep)
-            .option("quote", '"').option("escape", '"')
-            .option("multiLine", multiline)
-            .csv(path))
-
-
 def read_extracts(spark: SparkSession, paths, schema=schemas.MEASUREMENTS,
                   fmt: str = "parquet") -> DataFrame:
     """Scan every extract file with an explicit schema.
@@ -51,6 +37,18 @@ def read_extracts(spark: SparkSession, paths, schema=schemas.MEASUREMENTS,
     return df.withColumn("source_file", F.col("_metadata.file_name"))
 
 
+def read_year(spark: SparkSession, base: str, year: int, late_years: int = 1,
+              schema=schemas.MEASUREMENTS) -> DataFrame:
+    """One year's observations from extract folders ``<base>/year=<year>``.
+
+    Rows that came late lie in the folders of the next ``late_years``, so these are read too.
+    All other folders are skipped.
+    """
+    rows = spark.read.schema(schema).parquet(base)
+    return rows.where(F.col("year").between(year, year + late_years)
+                      & F.col("eventdatum").between(f"{year:04d}-01-01", f"{year:04d}-12-31")).drop("year")
+
+
 class Tables:
     """Lazy accessors for the tables of one table folder.
 
