@@ -92,6 +92,29 @@ def test_toxic_words_and_spans(spark):
     assert got[1000].toxic_score < 0.5 and got[1001].toxic_spans == []
 
 
+@pytest.mark.parametrize("n_toxic", [0, 1, 10])
+def test_few_toxic_labels(spark, n_toxic):
+    draw = random.Random(7)
+    texts = [_text(draw, "aa", draw.choice([5, 60])) for _ in range(80)]
+    # A made-up insult stands in each toxic text.
+    rows = [(i, t + " grubble" * (i < n_toxic)) for i, t in enumerate(texts)]
+    labels = spark.createDataFrame([(i, int(i < n_toxic)) for i in range(80)], "doc_id long, toxic int")
+    model = toxicity.train(documents(spark, rows), labels)
+    new = [(0, _text(draw, "aa", 5000)), (1, _text(draw, "aa", 3)), (2, "ka lo grubble mi")]
+    long, short, toxic = [r.toxic_score for r in toxicity.score(documents(spark, new), model)
+                          .orderBy("doc_id").collect()]
+    assert long < 0.5 and short < 0.5 and (toxic >= 0.5) == (n_toxic == 10)
+    if n_toxic < 10:
+        assert long == short == toxic == pytest.approx(n_toxic / 81, abs=1e-5)
+
+
+def test_toxicity_without_labels_or_texts(spark):
+    none = spark.createDataFrame([], "doc_id long, toxic int")
+    model = toxicity.train(documents(spark), none)
+    assert all(r.toxic_score < 0.01 for r in toxicity.score(documents(spark), model).collect())
+    assert toxicity.score(documents(spark, []), model).count() == 0
+
+
 @pytest.fixture(scope="module")
 def corpus():
     draw = random.Random(8)

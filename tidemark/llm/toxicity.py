@@ -2,7 +2,7 @@
 
 Labels exist for documents only, so the words of the training texts get labels first: a
 word counts as toxic where it stands in a toxic document and its form, or the beginning of
-its form, is found in toxic documents far more often than in others.  The field learns from
+its form, is found in toxic documents too often for chance.  The field learns from
 these words how strong that evidence has to be and how toxic words follow each other.
 Forward-backward marginals then give each word of any text its probability.
 """
@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import text_slices
@@ -110,14 +110,16 @@ def marginals(model: ToxicityModel, evidence: np.ndarray, first: np.ndarray) ->
     return odds / (1 + odds)
 
 
-def document_odds(p: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def document_odds(p: np.ndarray, evidence: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Log odds that a document has a toxic word, from its words' probabilities.
 
-    ``ends`` has the limits of the documents; those without words get the lowest value.
+    Words without evidence don't count, or any long text would seem to have one.  ``ends``
+    has the limits of the documents; those without such words get the lowest value.
     """
-    none = np.concatenate([[0.0], np.cumsum(np.log1p(-np.minimum(p, 1 - 1e-12)))])
+    p = np.where(evidence > 0, np.minimum(p, 1 - 1e-12), 0)
+    none = np.concatenate([[0.0], np.cumsum(np.log1p(-p))])
     clean = none[ends[1:]] - none[ends[:-1]]
-    return np.log(np.maximum(-np.expm1(clean), 1e-12)) - clean
+    return np.log(np.maximum(-np.expm1(clean), 1e-6)) - clean
 
 
 def fit_scale(odds: np.ndarray, toxic: np.ndarray, rounds: int = 25) -> tuple[float, float]:
@@ -161,16 +163,37 @@ def fit_field(evidence: np.ndarray, first: np.ndarray, toxic: np.ndarray,
     return w[:2], np.exp([[0.0, w[2]], [w[3], w[4]]]), float(np.exp(w[5]))
 
 
+def _telling_forms(counts: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """``form, odds`` of the forms that toxic texts have too often for chance.
+
+    ``counts`` has ``form, n1, n0``: the toxic and other texts with the form.  Their
+    likelihood at the form's own share of toxic texts is set against that at the overall
+    share.  The ratio must exceed the number of forms that occur as often or more, so that
+    less than one of these is expected to pass by chance, however few or many labels there
+    are.
+    """
+    n = F.col("n1") + F.col("n0")
+    overall = n_toxic / (n_toxic + n_clean)
+    gain = (F.col("n1") * F.log(F.col("n1") / n / overall)
+            + F.when(F.col("n0") > 0, F.col("n0") * F.log(F.col("n0") / n / (1 - overall))).otherwise(0))
+    by_size = counts.groupBy(n.alias("size")).count()
+    # One row for each number of texts, so the running total is small.
+    frequent = by_size.select("size", F.sum("count").over(Window.orderBy(F.desc("size"))).alias("rivals"))
+    odds = F.log((F.col("n1") + 0.1) / (n_toxic + 1)) - F.log((F.col("n0") + 0.1) / (n_clean + 1))
+    return (counts.where("n1 > 0").withColumn("size", n).join(F.broadcast(frequent), "size")
+            .where(gain > F.log("rivals")).select("form", odds.alias("odds")).where("odds > 2"))
+
+
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", fit_rows: int = 20_000, field_rows: int = 1_000,
-          forms: int = 20_000, least_docs: int = 8) -> ToxicityModel:
+          label_col: str = "toxic", fit_rows: int = 20_000, field_rows: int = 1_000) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks 1 (toxic) or 0.
 
     About ``fit_rows`` labels are drawn by a hash of the id, or all if there are fewer.
     Word forms are counted over the distinct texts of these documents, and the driver gets
-    the ``forms`` strongest ones found in ``least_docs`` toxic texts or more.  The field is
-    fitted to the words of about ``field_rows`` texts.  These bounds hold however many
-    labels there are.  Null ids, texts and labels are left out.
+    all that tell toxic texts apart.  The field is fitted to the words of about
+    ``field_rows`` texts.  These bounds hold however many labels there are.  Null ids, texts
+    and labels are left out.  If no word tells toxic texts apart, because labels are missing
+    or too few, every text gets the share of toxic labels as its score.
     """
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic")).dropna()
     drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(
@@ -179,15 +202,17 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     sample = materialize(rows.join(F.broadcast(marks.where(drawn)), "id").drop("id")
                          .dropDuplicates(["text"]))
     sizes = dict(sample.groupBy("toxic").count().collect())
+    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
+    share = n_toxic / (n_toxic + n_clean + 1)
+    model = ToxicityModel({}, np.array([-4.0, 1.0]), np.ones((2, 2)), 1.0,
+                          (0.0, float(np.log(max(share, 1e-6) / (1 - share)))))
+    if not n_toxic or not n_clean:
+        return model
     counts = (sample.select("toxic", F.explode(_forms(F.col("text"))).alias("form"))
               .groupBy("form").agg(F.count_if(F.col("toxic") == 1).alias("n1"),
                                    F.count_if(F.col("toxic") == 0).alias("n0")))
-    odds = F.log((F.col("n1") + 0.1) / (sizes.get(1, 0) + 1)) - F.log(
-        (F.col("n0") + 0.1) / (sizes.get(0, 0) + 1))
-    strong = (counts.where(F.col("n1") >= least_docs).select("form", odds.alias("odds"))
-              .where("odds > 2").orderBy(F.desc("odds"), "form").limit(forms).collect())
-    model = ToxicityModel({r.form: r.odds for r in strong}, np.array([-4.0, 1.0]),
-                          np.ones((2, 2)), 1.0)
+    model = replace(model, evidence=dict(
+        (r.form, r.odds) for r in _telling_forms(counts, n_toxic, n_clean).collect()))
     share = int(1_000_000 * min(1.0, field_rows / max(1, sum(sizes.values()))))
     texts = sample.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).toPandas()
     evidence, first, toxic, ends = [], [], [], [0]
@@ -201,7 +226,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         return model
     evidence, first = np.array(evidence), np.array(first)
     model = ToxicityModel(model.evidence, *fit_field(evidence, first, np.array(toxic)))
-    odds = document_odds(marginals(model, evidence, first), np.array(ends))
+    odds = document_odds(marginals(model, evidence, first), evidence, np.array(ends))
     return replace(model, scale=fit_scale(odds, texts["toxic"].to_numpy(float)))
 
 
@@ -252,7 +277,7 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Data
                 p = marginals(shared.value, found, first)
                 slope, offset = shared.value.scale
                 scores = 1 / (1 + np.exp(-np.clip(
-                    slope * document_odds(p, ends) + offset, -30, 30)))
+                    slope * document_odds(p, found, ends) + offset, -30, 30)))
                 toxic = np.concatenate([[0], np.cumsum(p >= 0.5)])
                 spans = [_spans(t, p[a:b]) if toxic[b] > toxic[a] else []
                          for t, a, b in zip(texts, ends, ends[1:])]
