@@ -5,6 +5,7 @@ import re
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import LONG, ODD, PROSE, WORDS, collected, documents
 from tidemark.llm import decontaminate, exact_dedup, near_dedup, queries
@@ -118,3 +119,19 @@ def test_benchmark_passages(spark):
     assert got[15].near_ids == ["1"]
     left = decontaminate.drop_contaminated(documents(spark, rows), items)
     assert sorted(r.doc_id for r in left.collect()) == [12, 13, 14, 15]
+
+
+def test_dropping_rows_keeps_columns_of_any_name(spark):
+    # Names that a join inside the operators might use itself.
+    names = ["_id", "_sha", "_check", "_hash", "id", "hash", "row", "text_hash", "check", "content"]
+    far = " ".join(f"other{i}" for i in range(30))
+    rows = [(1, PROSE), (2, PROSE), (3, far), (None, "no id"), (4, None)]
+    docs = documents(spark, rows).select("*", *(F.lit(n).alias(n) for n in names))
+    items = spark.createDataFrame([(1, far)], "item_id long, text string")
+    for left, kept in [(exact_dedup.drop_copies(docs), {2, 3, 4, None}),
+                       (near_dedup.drop_near_copies(docs), {1, 3, 4, None}),
+                       (decontaminate.drop_contaminated(docs, items), {1, 2, 4, None})]:
+        assert left.columns == docs.columns
+        got = left.collect()
+        assert {r.doc_id for r in got} == kept and len(got) == 4
+        assert all(r[n] == n for r in got for n in names)

@@ -49,6 +49,27 @@ def test_wrappers_named_like_menus_keep_the_text(wrapper, inner):
     assert lines[0] == "Title" and len(lines) == 4
 
 
+MENU = "".join(f'<li><a href="/{i}">Part {i}</a></li>' for i in range(12))
+TEXT = f"<h1>Title</h1><p>Intro</p>{BODY * 4}"
+
+
+@pytest.mark.parametrize("page", [
+    f"<div><ul>{MENU}</ul>{TEXT}<div><ul>{MENU}</ul></div></div>",  # no name tells that these are menus
+    f"<article><ul>{MENU}</ul>{TEXT}</article><div><ul>{MENU}</ul></div>",
+    f"<div><article>{TEXT}</article><div>{BODY * 6}</div></div>",
+    *(f'<article>{TEXT}<div class="{name}">{BODY}</div></article>'
+      for name in ("ad-slot", "sidebar-left", "cookiebar", "site-footer")),
+    *(f'<div>{TEXT}<div class="{name}">{BODY}</div></div>' for name in ("ad-slot", "site-footer"))])
+def test_parts_beside_the_text_go(page):
+    lines = html_text.main_text(page).split("\n")
+    assert lines[:2] == ["Title", "Intro"] and len(lines) == 6 and "Part" not in "".join(lines)
+
+
+def test_links_inside_the_text_stay():
+    page = f"<div>{TEXT}<p><a href=x>A linked line</a></p>{BODY * 2}</div>"
+    assert "A linked line" in html_text.main_text(page).split("\n")
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<p>" * 2000 + "deep" + "</div>" * 50),
             (5, f"<p>{LONG}"), (6, "<nav><p>menu"), (7, "a < b &lt; c <"), (8, "<!-- x --><br>")]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,14 @@ def ascii_lower(text: Column) -> Column:
 def id_bucket(doc_id: Column, buckets: int) -> Column:
     """Stable bucket of a document, from the crc32 of its id written as text."""
     return F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % F.lit(buckets)
+
+
+def without(docs: DataFrame, gone: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` without the rows whose id and text hash are among the ``doc_id, text_hash`` of ``gone``.
+
+    Columns stay as they are, whatever their names.  Null ids match each other.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
+                       F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("hash"))
+    return rows.join(gone, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")),
+                     "left_anti").select("row.*")

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import ascii_lower
+from tidemark.llm.columns import ascii_lower, without
 from tidemark.session import materialize
 
 WINDOW_WORDS = 10
@@ -147,9 +147,6 @@ def label_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text", length: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` without those that hold a window of an item word for word."""
-    found = find_passages(docs, items, id_col, text_col, length).where("exact").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.join(found, F.col(id_col).eqNullSafe(F.col("_id"))
-                     & (F.xxhash64(text) == F.col("_hash")), "left_anti")
+    """``docs`` without those that hold a window of an item word for word; columns stay."""
+    found = find_passages(docs, items, id_col, text_col, length).where("exact")
+    return without(docs, found.select("doc_id", "text_hash").distinct(), id_col, text_col)

@@ -61,13 +61,12 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     The row with the largest id stays.  Of rows repeated with that id, one stays.
     """
-    groups = text_groups(docs, id_col, text_col, salts).select(
-        F.coalesce(F.col("keep_id").cast("string"), F.lit("")).alias("_id"),
-        F.col("text_sha256").alias("_sha"), F.col("check").alias("_check"))
+    keys = ["id", "text_sha256", "check"]
+    stays = text_groups(docs, id_col, text_col, salts).select(
+        F.coalesce(F.col("keep_id").cast("string"), F.lit("")).alias("id"), *keys[1:])
     content = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
-    rows = docs.withColumns({
-        "_id": F.coalesce(F.col(id_col).cast("string"), F.lit("")),
-        "_sha": F.sha2(F.encode(content, "UTF-8"), 256),
-        "_check": F.xxhash64(content)})
-    keys = ["_id", "_sha", "_check"]
-    return rows.join(groups, keys, "left_semi").dropDuplicates(keys).drop(*keys)
+    # The row is packed, so that its columns may have any names.
+    rows = docs.select(
+        F.struct("*").alias("row"), F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("id"),
+        F.sha2(F.encode(content, "UTF-8"), 256).alias("text_sha256"), F.xxhash64(content).alias("check"))
+    return rows.join(stays, keys, "left_semi").dropDuplicates(keys).select("row.*")

@@ -2,9 +2,11 @@
 
 The parser's events are turned into lines, one for each block of the page.  Lines of menus,
 forms, notices and the like go at once.  The ratio of characters to tags of the others is
-smoothed along the page, and lines above the threshold mark the content.  The result is
-every line of the smallest part of the page that holds all of this content, so that short
-paragraphs and headings beside long ones stay.  An ``article`` is never taken apart.
+smoothed along the page, and lines above the threshold mark the content.  The result comes
+from the smallest part of the page that holds all of this content, so that short paragraphs
+and headings beside long ones stay.  Regions below the threshold go if they are lists of
+links, as menus without a telling name are.  Where an ``article`` has content, blocks
+outside it have none, however long they are.
 """
 
 from __future__ import annotations
@@ -32,13 +34,15 @@ SKIPPED = frozenset(
     "head script style noscript template nav footer aside button select textarea "
     "iframe object svg canvas dialog menu".split())
 # Elements, and names in a class, id or role, that hold none unless the article is inside.  A
-# name of several words counts if all are here: "cookie-notice" does, "with-sidebar" doesn't.
+# name of several words counts if the others are here too or only say where a block is:
+# "cookie-notice" and "sidebar-left" do, "with-sidebar" doesn't.
 SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies disqus footer form header login menu modal "
+    "complementary consent contentinfo cookie cookiebar cookies disqus footer form header login menu modal "
     "nav navbar navigation newsletter notice pager pagination popup promo promoted recommended "
     "related replies respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split())
+PLACE_NAMES = frozenset("area bar block bottom box container left right site slot top unit wrapper".split())
 NAME = re.compile("[a-z]+")
 WHOLE = frozenset({"html", "body", "main", "article", "h1"})
 SMOOTHING = 1.5
@@ -50,6 +54,8 @@ class Line:
     tags: int
     parents: tuple[int, ...]
     besides: tuple[int, ...]  # elements around it that are named as no main text
+    linked: int  # characters inside links
+    in_article: bool
 
 
 class PageLines(HTMLParser):
@@ -60,7 +66,7 @@ class PageLines(HTMLParser):
         self.lines: list[Line] = []
         self.open: list[tuple[str, int, bool, bool]] = []  # name, number, skipped, beside the text
         self.around_article: set[int] | None = None
-        self.number = self.tags = 0
+        self.number = self.tags = self.linked = 0
         self.text: list[str] = []
 
     def _end_line(self) -> None:
@@ -71,9 +77,9 @@ class PageLines(HTMLParser):
             depth = names.index("article") + 1 if "article" in names else len(names)
             parents = tuple(x[1] for x in self.open[:depth] if x[0] in BLOCKS and x[0] != "p")
             besides = tuple(x[1] for x in self.open if x[3])
-            self.lines.append(Line(text, self.tags, parents, besides))
+            self.lines.append(Line(text, self.tags, parents, besides, self.linked, "article" in names))
             self.tags = 0
-        self.text = []
+        self.text, self.linked = [], 0
 
     def _skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if self.open and self.open[-1][2]:
@@ -88,7 +94,8 @@ class PageLines(HTMLParser):
             return False
         names = [tag, *(name for key, value in attrs if key in ("class", "id", "role")
                         for name in (value or "").lower().split())]
-        return any(words and SKIPPED_NAMES.issuperset(words) for words in map(NAME.findall, names))
+        return any(not SKIPPED_NAMES.isdisjoint(words) and SKIPPED_NAMES.issuperset(set(words) - PLACE_NAMES)
+                   for words in map(NAME.findall, names))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -131,6 +138,8 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
+            if any(x[0] == "a" for x in self.open):
+                self.linked += len(data.strip())
 
     def finish(self) -> list[Line]:
         """The lines of the page without those of elements beside the main text.
@@ -157,7 +166,10 @@ class PageLines(HTMLParser):
 
 
 def content_lines(lines: list[Line]) -> list[Line]:
-    """The lines of the smallest element that holds all lines with a high ratio around them."""
+    """The lines around those with a high ratio, without lists of links.
+
+    They come from the smallest element that holds all lines with a high smoothed ratio.
+    """
     if not lines:
         return lines
     length = np.array([len(x.text) for x in lines], float)
@@ -167,11 +179,20 @@ def content_lines(lines: list[Line]) -> list[Line]:
     # Weights outside the page don't count, so that its ends are not drawn to zero.
     inside = np.convolve(np.ones(len(lines)), weight)[4:-4]
     smooth = np.convolve(ratio, weight)[4:-4] / inside
-    content = smooth >= min(smooth.std(), smooth.max())
+    high = smooth >= min(smooth.std(), smooth.max())
+    in_article = np.array([x.in_article for x in lines])
+    content = high & in_article if (high & in_article).any() else high
     shared = set.intersection(*(set(lines[i].parents) for i in np.flatnonzero(content)))
     # Elements are numbered in the order they open, so the last one is the innermost.
     best = max(shared, default=None)
-    return [x for x in lines if best is None or best in x.parents]
+    linked = np.array([x.linked for x in lines])
+    kept = np.ones(len(lines), bool)
+    # A region is a run of lines on one side of the threshold.  A heading next to a menu stays.
+    limits = [0, *(np.flatnonzero(high[1:] != high[:-1]) + 1), len(lines)]
+    for start, end in zip(limits, limits[1:]):
+        if not high[start] and 2 * linked[start:end].sum() > length[start:end].sum():
+            kept[start:end] = 2 * linked[start:end] <= length[start:end]
+    return [x for x, stays in zip(lines, kept) if stays and (best is None or best in x.parents)]
 
 
 def main_text(html: str) -> str:

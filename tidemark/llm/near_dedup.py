@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import hashed_words, mix, text_slices
+from tidemark.llm.columns import without
 from tidemark.session import materialize
 
 SHINGLE_WORDS = 5
@@ -246,9 +247,9 @@ def label_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      threshold: int = 80) -> DataFrame:
-    """``docs`` with one document left of each group, the one with the smallest id."""
-    gone = label_groups(docs, id_col, text_col, threshold).where("NOT kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.join(gone, (F.col(id_col) == F.col("_id")) & (F.xxhash64(text) == F.col("_hash")),
-                     "left_anti")
+    """``docs`` with one document left of each group, the one with the smallest id.
+
+    Columns stay as they are.
+    """
+    gone = label_groups(docs, id_col, text_col, threshold).where("NOT kept AND doc_id IS NOT NULL")
+    return without(docs, gone.select("doc_id", "text_hash").distinct(), id_col, text_col)
