@@ -186,12 +186,18 @@ def content_lines(lines: list[Line]) -> list[Line]:
     # Elements are numbered in the order they open, so the last one is the innermost.
     best = max(shared, default=None)
     linked = np.array([x.linked for x in lines])
+    is_link = 2 * linked > length
     kept = np.ones(len(lines), bool)
     # A region is a run of lines on one side of the threshold.  A heading next to a menu stays.
     limits = [0, *(np.flatnonzero(high[1:] != high[:-1]) + 1), len(lines)]
     for start, end in zip(limits, limits[1:]):
         if not high[start] and 2 * linked[start:end].sum() > length[start:end].sum():
-            kept[start:end] = 2 * linked[start:end] <= length[start:end]
+            # Links next to the text seem high because of it, but go with their list.
+            while start and is_link[start - 1]:
+                start -= 1
+            while end < len(lines) and is_link[end]:
+                end += 1
+            kept[start:end] &= ~is_link[start:end]
     return [x for x, stays in zip(lines, kept) if stays and (best is None or best in x.parents)]
 
 
