@@ -78,7 +78,7 @@ def test_delivery_export_round_trip_and_rerun(spark, small, tmp_path):
     assert collections.Counter(second.collect()) == collections.Counter(final.collect())
     runs = sorted(p.name for p in (tmp_path / "delivery" / "year=2024").iterdir())
     assert len(runs) == 2
-    text = next((tmp_path / "delivery" / "year=2024" / runs[0]).glob("part-*.csv")).read_text(
+    text = min((tmp_path / "delivery" / "year=2024" / runs[0]).glob("part-*")).read_text(
         encoding="utf-8")
     assert text.startswith("﻿Unieke identiticatie meetpunt;Datum staalname;")
 
