@@ -57,13 +57,16 @@ def accepted_rows(rows: DataFrame, codes=quality.ACCEPTED_CODES, watch=_unwatche
 
 
 def harmonize(measurements: DataFrame, parameter_map: DataFrame, station_map: DataFrame,
-              fraction_map: DataFrame, codes=quality.ACCEPTED_CODES, watch=_unwatched) -> DataFrame:
+              fraction_map: DataFrame, codes=quality.ACCEPTED_CODES, watch=_unwatched,
+              keep=()) -> DataFrame:
     """Map, filter, resolve duplicates and convert: one best row per case.
 
+    Columns of the export named in ``keep`` stay, unchanged, after the harmonized ones.
     ``watch`` is called with the name and rows of each stage and returns the rows to go on
     with, as ``audit.RowCounts`` does to count them.
     """
     rows = accepted_rows(mapped_rows(watch("load", measurements), parameter_map, station_map,
-                                     fraction_map, watch=watch), codes, watch)
-    resolved = quality.resolve_cases(rows.select(*HARMONIZED_COLUMNS))
-    return watch("case_resolution", resolved.select(*HARMONIZED_COLUMNS))
+                                     fraction_map, keep, watch), codes, watch)
+    columns = [*HARMONIZED_COLUMNS, *keep]
+    resolved = quality.resolve_cases(rows.select(*columns))
+    return watch("case_resolution", resolved.select(*columns))

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import strip
 from tidemark.operators.delivery import DELIVERY_COLUMNS, DUTCH_HEADERS, DUTCH_ORDER, from_headers
+from tidemark.plans import yearly_sql
 from tidemark.plans.sqltext import st
+from tidemark.plans.yearly import all_years_blocks
 from tidemark.session import shared_dir
 from tidemark.sources.sinks import BOM, DELIVERY_CSV_OPTIONS
+from tidemark.sources.tables import Tables
 
 SERIES = ("station", "fraction", "parameter_id", "unit_id")
 ROW_KEY = ("station", "sample_date", "fraction", "parameter_id", "unit_id")
@@ -30,13 +33,18 @@ def published_rows(spark: SparkSession, base_dir: str) -> DataFrame:
                        *[v.alias(c) for c, v in cells.items()])
 
 
+def current_rows(rows: DataFrame) -> DataFrame:
+    """The rows of each year's current run."""
+    current = rows.groupBy("reporting_year").agg(F.max("run_no").alias("run_no"))
+    return rows.join(current, ["reporting_year", "run_no"])
+
+
 def published_year_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statistics of each series in each year's current run, with the year before."""
-    rows = published_rows(spark, base_dir)
-    current = rows.groupBy("reporting_year").agg(F.max("run_no").alias("run_no"))
+    rows = current_rows(published_rows(spark, base_dir))
     number = F.when(F.col("result").rlike(r"^-?[0-9]+([.,][0-9]+)?$"),
                     F.replace("result", F.lit(","), F.lit(".")).cast("double"))
-    stats = (rows.join(current, ["reporting_year", "run_no"]).withColumn("number", number)
+    stats = (rows.withColumn("number", number)
              .groupBy(*SERIES, "reporting_year").agg(
                  F.count("*").alias("n_rows"), F.count("number").alias("n_results"),
                  F.count_if(F.col("number").isNotNull() & (F.col("lq") == "<")).alias("n_below"),
@@ -181,3 +189,58 @@ SELECT reporting_year, old_run, new_run, station, sample_date, fraction, paramet
             ELSE 'changed' END AS change, old_values, new_values
 FROM g WHERE old_values <> new_values
 """
+
+
+def compare_deliveries(computed: DataFrame, published: DataFrame) -> DataFrame:
+    """Per year and parameter, how many keys have the same content in both deliveries.
+
+    A key is a station, day, fraction, parameter and unit of a year; its content is all its
+    pairs of ``lq`` and ``result`` with their repeats.  Cells compare as stripped text.  Both
+    sides are counted in one aggregate, so nothing is joined and a key with very many rows is
+    reduced before it meets the others.
+    """
+    key = ["reporting_year", *ROW_KEY]
+    cells = [F.coalesce(strip(c), F.lit("")).alias(c) for c in (*ROW_KEY, "lq", "result")]
+    sides = [rows.select("reporting_year", *cells, F.lit(c).alias("c"), F.lit(p).alias("p"))
+             for rows, c, p in ((computed, 1, 0), (published, 0, 1))]
+    keys = (sides[0].union(sides[1]).groupBy(*key, "lq", "result")
+            .agg(F.sum("c").alias("c"), F.sum("p").alias("p"))
+            .groupBy(*key).agg(F.sum("c").alias("c"), F.sum("p").alias("p"),
+                               F.bool_and(F.col("c") == F.col("p")).alias("same")))
+    both = (F.col("c") > 0) & (F.col("p") > 0)
+    return keys.groupBy("reporting_year", "parameter_id").agg(
+        F.count_if("same").alias("n_same"), F.count_if(both & ~F.col("same")).alias("n_different"),
+        F.count_if(F.col("c") == 0).alias("n_only_published"),
+        F.count_if(F.col("p") == 0).alias("n_only_computed"))
+
+
+def delivery_reproduction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the yearly job reproduces the published deliveries, per year and parameter."""
+    return compare_deliveries(all_years_blocks(Tables(spark, base_dir)),
+                              current_rows(published_rows(spark, base_dir)))
+
+
+DELIVERY_REPRODUCTION_SQL = f"""
+WITH cells AS (
+  SELECT reporting_year, station, sample_date, fraction, parameter_id, unit_id, lq, result,
+         true AS computed FROM ({yearly_sql.DELIVERY_BACKFILL_SQL})
+  UNION ALL
+  SELECT reporting_year, station_id, sample_date, fraction, parameter_id, unit_id, lq, result, false
+  FROM published_deliveries AS p
+  WHERE run_no = (SELECT max(run_no) FROM published_deliveries AS q
+                  WHERE q.reporting_year = p.reporting_year)),
+texts AS (
+  SELECT reporting_year, computed, {', '.join(
+      f"coalesce({st(c)}, '') AS {c}" for c in (*ROW_KEY, 'lq', 'result'))}
+  FROM cells),
+keys AS (
+  SELECT reporting_year, parameter_id,
+         list_sort(list({{'l': lq, 'r': result}}) FILTER (WHERE computed)) AS c,
+         list_sort(list({{'l': lq, 'r': result}}) FILTER (WHERE NOT computed)) AS p
+  FROM texts GROUP BY reporting_year, {', '.join(ROW_KEY)})
+SELECT reporting_year, parameter_id, count(*) FILTER (WHERE c = p) AS n_same,
+       count(*) FILTER (WHERE c <> p) AS n_different,
+       count(*) FILTER (WHERE c IS NULL) AS n_only_published,
+       count(*) FILTER (WHERE p IS NULL) AS n_only_computed
+FROM keys GROUP BY reporting_year, parameter_id
+"""

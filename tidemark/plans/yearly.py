@@ -25,8 +25,9 @@ DEFAULT_YEAR = 2024
 
 # --- building blocks on a Tables object --------------------------------------------
 
-def harmonized(t: Tables) -> DataFrame:
-    return harmonize.harmonize(t.measurements, t.parameter_map, t.station_map, t.fraction_map)
+def harmonized(t: Tables, keep=()) -> DataFrame:
+    return harmonize.harmonize(t.measurements, t.parameter_map, t.station_map, t.fraction_map,
+                               keep=keep)
 
 
 def mapped(t: Tables) -> DataFrame:
@@ -106,6 +107,13 @@ def delivery_blocks(t: Tables, year: int = DEFAULT_YEAR, measured: DataFrame | N
     return blocks_by_year(t, [year], measured, extra_nv_ids).drop(coverage.YEAR)
 
 
+def all_years_blocks(t: Tables, assessed_year: int = DEFAULT_YEAR) -> DataFrame:
+    """The five delivery blocks of every year that has measurements."""
+    years = sorted(r[0] for r in t.measurements.select(F.year("eventdatum").alias("year"))
+                   .where("year IS NOT NULL").distinct().collect())
+    return blocks_by_year(t, years, assessed_year=assessed_year)
+
+
 # --- queries -----------------------------------------------------------------------
 
 def harmonized_measurements(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -336,9 +344,7 @@ def delivery_backfill(spark: SparkSession, base_dir: str, assessed_year: int = D
     The reporting year is a key of every step, so the measurements are read and harmonized
     once for all years.  Each year is published under ``<out_base>/year=<year>/run=<id>``.
     """
-    t = Tables(spark, base_dir)
-    years = sorted(r[0] for r in t.measurements.select(F.year("eventdatum")).distinct().collect())
-    blocks = materialize(blocks_by_year(t, years, assessed_year=assessed_year))
+    blocks = materialize(all_years_blocks(Tables(spark, base_dir), assessed_year))
     sinks.write_deliveries(blocks, out_base or f"{shared_dir(spark)}/tidemark/backfill")
     return blocks
 
