@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the crosswalk queries; see ``sqltext``."""
 
-from tidemark.plans.sqltext import st
+from tidemark.plans.sqltext import DELIVERY_CTE, KEY, MAPPED_CTE, fmt4, nan_null, out_text, st
 
 
 def _usable(x: str) -> str:
@@ -182,3 +182,26 @@ SELECT hoedanigheid_code,
        NOT coalesce(contains(hoedanigheid_code, 'pg') AND NOT contains(hoedanigheid_code, 'nf'),
                     false) AS reported
 FROM (SELECT DISTINCT hoedanigheid_code FROM measurements)"""
+
+MAPPING_FROM_DELIVERIES_SQL = f"""WITH {MAPPED_CTE}, {DELIVERY_CTE.lstrip()},
+results AS (
+  SELECT station, sample_date, result, fraction, parameter_id, unit_id, count(*) AS n
+  FROM measured_delivery
+  WHERE station <> '' AND sample_date <> '' AND TRY_CAST(result AS DOUBLE) <> 0 GROUP BY ALL),
+sources AS (
+  SELECT DISTINCT {out_text('s.station_id')} AS station,
+         strftime(m.eventdatum, '%d/%m/%Y') AS sample_date,
+         {', '.join(f"{st('m.' + k)} AS {k}" for k in KEY)}, factor,
+         {fmt4(nan_null('event_waarde') + ' * factor')} AS result
+  FROM measurements AS m
+  JOIN station_map AS s ON m.locatie_code IS NOT DISTINCT FROM s.locatie_code
+  CROSS JOIN (SELECT unnest([0.001, 0.01, 0.1, 1, 10, 100, 1000]::DOUBLE[]) AS factor)
+  WHERE event_waarde IS NOT NULL),
+totals AS (
+  SELECT fraction, parameter_id, unit_id, CAST(sum(n) AS BIGINT) AS n_results
+  FROM results GROUP BY ALL)
+SELECT fraction, parameter_id, unit_id, {', '.join(KEY)}, factor, n_results,
+       CAST(sum(n) AS BIGINT) AS n_explained
+FROM results JOIN sources USING (station, sample_date, result)
+JOIN totals USING (fraction, parameter_id, unit_id)
+GROUP BY ALL HAVING 2 * sum(n) >= n_results"""
