@@ -2,12 +2,14 @@
 
 import datetime
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, mapping, measurement
+from tidemark import session
 from tidemark.operators import audit, coverage, delivery, harmonize, legacy
 from tidemark.plans import audits, yearly
 from tidemark.sources import sinks, tables
@@ -152,3 +154,18 @@ def test_extract_folders_of_other_years_are_skipped(spark, tmp_path):
     assert {f.split("year=")[1][:4] for f in rows.inputFiles()} >= {"2023", "2024"}
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan.split("PushedFilters")[0]
+
+
+def test_intermediate_tables_go_with_their_job(spark, tmp_path):
+    folder = Path(session.shared_dir(spark).removeprefix("file:")) / "tidemark" / "intermediate"
+    kept = session.materialize(spark.range(3))
+    before = set(folder.iterdir())
+    with session.temporary_tables(spark):
+        result = session.materialize(session.materialize(spark.range(5)))
+        assert len(set(folder.iterdir())) == len(before) + 2
+        result.write.parquet(f"{tmp_path}/result")
+    with pytest.raises(ZeroDivisionError), session.temporary_tables(spark):
+        session.materialize(spark.range(5))
+        1 / 0
+    assert set(folder.iterdir()) == before
+    assert kept.count() == 3 and spark.read.parquet(f"{tmp_path}/result").count() == 5

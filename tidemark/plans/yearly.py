@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import compounds, coverage, delivery, feeds, harmonize, mapping, quality
-from tidemark.session import materialize, shared_dir
+from tidemark.session import materialize, shared_dir, temporary_tables
 from tidemark.sources import sinks
 from tidemark.sources.tables import Tables, read_extracts
 
@@ -372,10 +372,11 @@ def delivery_export(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR
     readers.
     """
     out_base = out_base or f"{shared_dir(spark)}/tidemark/delivery"
-    blocks = materialize(delivery_blocks(Tables(spark, base_dir), year))
-    path = sinks.write_delivery(blocks, f"{out_base}/year={year}")
-    back = sinks.read_delivery(spark, path)
-    sinks.assert_same_rows(blocks.drop("block"), back)
+    with temporary_tables(spark):
+        blocks = materialize(delivery_blocks(Tables(spark, base_dir), year))
+        path = sinks.write_delivery(blocks, f"{out_base}/year={year}")
+        back = sinks.read_delivery(spark, path)
+        sinks.assert_same_rows(blocks.drop("block"), back)
     return back
 
 
@@ -419,9 +420,10 @@ def annual_harmonization(spark: SparkSession, base_dir: str, year: int = DEFAULT
     in delivery order.  Returns the written rows, read back.  With ``watch`` the rows of
     each stage are counted on the way (see ``audit.RowCounts``).
     """
-    blocks = materialize(annual_blocks(Tables(spark, base_dir), year, **watch))
     out_base = out_base or f"{shared_dir(spark)}/tidemark/annual"
-    path = sinks.write_delivery(blocks, f"{out_base}/year={year}")
+    with temporary_tables(spark):
+        blocks = materialize(annual_blocks(Tables(spark, base_dir), year, **watch))
+        path = sinks.write_delivery(blocks, f"{out_base}/year={year}")
     return sinks.read_delivery(spark, path)
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +56,26 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+# Paths written by ``materialize`` since the innermost ``temporary_tables`` began.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``materialize`` writes inside the block when the block ends, or fails.
+
+    For jobs that store their result elsewhere: what they return must not read these tables.
+    """
+    paths: list[str] = []
+    token = _written.set(paths)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, paths):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df):
     """Write ``df`` once as Parquet to the shared folder and read it back.
 
@@ -60,10 +83,13 @@ def materialize(df):
     (each union branch would otherwise recompute it from the scan).  Unlike
     ``Dataset.checkpoint`` this computes the input once, and the planner
     sees the written size.  The table lives on shared storage, so losing
-    an executor does not lose it.
+    an executor does not lose it.  It stays there unless it is written inside
+    ``temporary_tables``.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/tidemark/intermediate/{uuid.uuid4().hex}"
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.mode("errorifexists").parquet(path)
     # The schema is known, so the read-back needs no pass over the file footers.
     return spark.read.schema(df.schema).parquet(path)
