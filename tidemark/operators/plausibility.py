@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import nan_to_null
 from tidemark.functions.text import strip
+from tidemark.session import materialize
 
 SERIES = ("station", "fraction", "parameter_id", "unit_id")
 NOT_VALID_CODE = 99
@@ -135,10 +136,11 @@ def nearest_stations(measurements: DataFrame, station_map: DataFrame) -> DataFra
     placed = lat.isNotNull() & lon.isNotNull()
     stations = station_map.where("locatie_code IS NOT NULL").groupBy("locatie_code").agg(
         F.min_by("station_id", "map_row").alias("station_id"), F.lit(True).alias("mapped"))
-    places = (measurements.where("locatie_code IS NOT NULL").groupBy("locatie_code")
-              .agg(F.count("*").alias("n_rows"), F.radians(F.avg(F.when(placed, lat))).alias("lat"),
-                   F.radians(F.avg(F.when(placed, lon))).alias("lon"))
-              .where("lat IS NOT NULL").join(stations, "locatie_code", "left"))
+    # Both sides of the comparison come from this table, so the measurements are read once.
+    places = materialize(measurements.where("locatie_code IS NOT NULL").groupBy("locatie_code")
+                         .agg(F.count("*").alias("n_rows"), F.radians(F.avg(F.when(placed, lat))).alias("lat"),
+                              F.radians(F.avg(F.when(placed, lon))).alias("lon"))
+                         .where("lat IS NOT NULL").join(stations, "locatie_code", "left"))
     known = places.where("mapped").select(
         F.col("locatie_code").alias("code"), F.col("station_id").alias("station"),
         F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
