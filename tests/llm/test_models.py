@@ -38,6 +38,14 @@ def test_languages_of_new_texts(spark, languages):
     assert got[100].lang_pred == "aa" and 0.6 < got[100].lang_score < 0.8
 
 
+@pytest.mark.parametrize("n", [2, 3, 4])
+def test_equal_shares_of_languages_come_to_an_end(n):
+    # One word of each language, beside a text in the last language only.
+    likelihood = np.hstack([np.eye(n), np.eye(n)[:, -1:]]).astype(np.float32)
+    share = language_id.mixture(likelihood, np.array([0, n]), np.array([n, 1]))
+    assert np.allclose(share.sum(axis=0), 1) and share[-1, 1] == 1
+
+
 def test_languages_of_odd_rows(spark, languages):
     docs = documents(spark).withColumnRenamed("source", "lang_pred")  # a clashing name
     got = {r.doc_id: r for r in language_id.identify(docs, languages).collect()}

@@ -120,9 +120,12 @@ def mixture(likelihood: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.
         if active.max() <= 1:
             return best / best.sum(axis=0)
         # Negligible languages go together, then the weakest one, until one is left.
-        drop = share < 0.01
-        drop[np.where(share > 0, share, np.inf).argmin(axis=0), every] = True
-        drop[share.argmax(axis=0), every] = False
+        # The first of equally strong ones always stays, so that each round drops another one.
+        drop, top = share < 0.01, share.argmax(axis=0)
+        others = np.where(share > 0, share, np.inf)
+        others[top, every] = np.inf
+        drop[others.argmin(axis=0), every] = True
+        drop[top, every] = False
         share = np.where(drop, np.float32(0), share)
         share /= share.sum(axis=0)
 
