@@ -46,6 +46,12 @@ def test_equal_shares_of_languages_come_to_an_end(n):
     assert np.allclose(share.sum(axis=0), 1) and share[-1, 1] == 1
 
 
+def test_a_text_half_in_each_of_two_languages(spark, languages):
+    rows = [(1, "kalomitarekalomitare schurnzupelfogtschurn")]
+    got = language_id.identify(documents(spark, rows), languages).first()
+    assert got.lang_pred in SYLLABLES and got.lang_score == 0.5
+
+
 def test_languages_of_odd_rows(spark, languages):
     docs = documents(spark).withColumnRenamed("source", "lang_pred")  # a clashing name
     got = {r.doc_id: r for r in language_id.identify(docs, languages).collect()}
