@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, measurement
 from tidemark.operators import recovery
+from tidemark.session import joined_in_place, materialize
 
 
 def test_mapping_recovered_from_results(spark):
@@ -36,3 +37,18 @@ def test_mapping_recovered_from_results(spark):
     # Repeats of the measurements change nothing.
     twice = recovery.explaining_sources(results, facts.union(facts), stations)
     assert twice.exceptAll(found).count() == 0 and twice.where(F.col("n_explained") == 3).count() == 1
+
+
+def test_values_are_dealt_out_before_they_are_multiplied(spark, capsys):
+    facts = frame(spark, "measurements", [measurement(1, value=1500.0)])
+    stations = frame(spark, "station_map", [{"map_row": 1, "locatie_code": "LOC1", "station_id": "S1"}])
+    results = materialize(spark.createDataFrame(
+        [("S1", "01/01/2024", "1.5000", "EB", "100", "mg/L", 1)],
+        "station string, sample_date string, result string, fraction string, parameter_id string, "
+        "unit_id string, n long"))
+    with joined_in_place(spark):
+        found = recovery.explaining_sources(results, facts, stations)
+        found.explain()
+        assert found.count() == 1
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not any("result#" in line for line in dealt)

@@ -30,18 +30,24 @@ def explaining_sources(results: DataFrame, measurements: DataFrame, station_map:
     factor, reads the same.  Values are written out with every factor and meet the results on
     station, date and text, so only equal numbers are paired and no station or source is
     compared with all others.
+
+    Values are dealt out by station and date before they are multiplied.  With
+    ``session.joined_in_place`` they stay there, so no shuffle grows with the factors.
     """
     sources = (attach_stations(measurements, station_map)
                .select(output_text("station").alias("station"),
                        render_date("eventdatum").alias("sample_date"),
                        nan_to_null("event_waarde").alias("value"),
                        *[strip(c).alias(c) for c in SOURCE_KEY])
-               .where("value <> 0 AND station <> ''").distinct()
+               .where("value <> 0 AND station <> ''")
+               .repartition("station", "sample_date").distinct()
                .withColumn("factor", F.explode(F.array(*map(F.lit, factors))))
                .withColumn("result", format4(F.col("value") * F.col("factor")))
-               .drop("value").distinct())
+               .drop("value"))
     totals = results.groupBy(*TARGET).agg(F.sum("n").alias("n_results"))
-    return (results.join(sources, list(SAMPLE)).groupBy(*TARGET, *SOURCE_KEY, "factor")
+    # Several values of a source may read the same; they explain a result once.
+    explained = sources.join(results.hint("shuffle_hash"), list(SAMPLE)).distinct()
+    return (explained.groupBy(*TARGET, *SOURCE_KEY, "factor")
             .agg(F.sum("n").alias("n_explained")).join(totals, list(TARGET))
             .where(F.col("n_explained") >= F.col("n_results") * least_share)
             .select(*TARGET, *SOURCE_KEY, "factor", "n_results", "n_explained"))
