@@ -7,6 +7,7 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD, documents
 from tidemark.llm import language_id, ngram_model, toxicity
@@ -195,6 +196,33 @@ def test_rare_ngrams_of_a_large_corpus_keep_their_probability(spark):
     assert math.isclose(got.score, _plain_score(p, "x y z"), rel_tol=1e-9)
 
 
+def test_ngrams_are_stored_compactly(spark, monkeypatch):
+    draw = random.Random(9)
+    words = [f"w{i}" for i in range(3000)]
+    rows = [(i, " ".join(draw.choices(words, k=500))) for i in range(200)]
+    sent, materialize = [], ngram_model.materialize
+
+    def stored(df):
+        out = materialize(df)
+        sent.append(out.select(*(F.octet_length(c) for c, kind in out.dtypes if kind == "binary")))
+        return out
+
+    monkeypatch.setattr(ngram_model, "materialize", stored)
+    scores = ngram_model.score_all(documents(spark, rows), F.col("doc_id") % 10 != 0)
+    assert scores.count() == 200
+    # Nearly all 100,000 trigrams differ; as rows of numbers they would take 32 bytes each.
+    assert sum(sum(x or 0 for r in df.collect() for x in r) for df in sent) < 12 * 100_000
+
+
+def test_blocks_share_their_counts(spark, corpus, monkeypatch):
+    monkeypatch.setattr(ngram_model, "BLOCK_WORDS", 1)
+    p, _ = _plain_model(corpus[10:])
+    for r in ngram_model.score_all(documents(spark, list(enumerate(corpus))).repartition(7),
+                                   F.col("doc_id") >= 10).collect():
+        assert math.isclose(r.score, _plain_score(p, corpus[r.doc_id]), rel_tol=1e-9)
+        assert r.train_tokens == 50 * 13
+
+
 def test_text_scores(spark, corpus):
     model = ngram_model.train(documents(spark, list(enumerate(corpus))))
     counts = Counter(w for text in corpus for w in [*text.split(), None])

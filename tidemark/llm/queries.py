@@ -131,10 +131,9 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document, learned from nine tenths of them."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(id_bucket(F.col("doc_id"), 10) == 0, F.lit(False))
-    model = ngram_model.train(docs.where(~held_out))
-    return ngram_model.score(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.n_words).cast("long").alias("train_tokens"), "base_score", "score")
+    return ngram_model.score_all(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+        "score")
 
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
