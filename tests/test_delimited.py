@@ -1,6 +1,7 @@
 """Loading delimited text: column order, records that can't be read, unknown files."""
 
 import datetime
+import gzip
 
 import pytest
 
@@ -31,6 +32,19 @@ def test_records_are_loaded_by_column_name(spark, tmp_path):
     assert "no such day" in "".join(r.record for r in aside)
 
 
+def test_compressed_files_are_loaded_beside_others(spark, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "a.csv").write_text("n;v;day;at;t\n1;;;;a\n", encoding="utf-8")
+    (folder / "b.csv.gz").write_bytes(gzip.compress('t;n;v;day;at\n"b\nc";2;0.1;;\n;x;;;\n'.encode()))
+    loaded = delimited.load_delimited(spark, str(folder), SCHEMA)
+    assert sorted((r.n, r.v, r.t) for r in loaded.rows.collect()) == [(1, None, "a"), (2, 0.1, "b\nc")]
+    assert [r.record.strip() for r in loaded.unreadable.collect()] == [";x;;;"]
+    (folder / "c.xlsx.gz").write_bytes(gzip.compress(b"n"))
+    with pytest.raises(ValueError, match=".xlsx"):
+        delimited.load_delimited(spark, str(folder), SCHEMA)
+
+
 def test_unknown_files_and_missing_columns_are_refused(spark, tmp_path):
     (tmp_path / "a.xlsx").write_text("n")
     with pytest.raises(ValueError, match=".xlsx"):

@@ -7,6 +7,7 @@ aside with its text, and the job goes on with the others.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from pathlib import PurePosixPath
@@ -20,6 +21,9 @@ from tidemark.sources import schemas
 from tidemark.sources.tables import Tables
 
 TEXT_TYPES = (".csv", ".txt")
+PACKED = ".gz"
+# Headers are read by small jobs that mostly wait, so several run at once.
+HEADER_JOBS = 16
 RECORD = "_record"
 
 
@@ -41,14 +45,17 @@ def _layouts(spark: SparkSession, path: str, options: dict) -> dict[tuple, list[
     """The files under ``path`` by their header names; only their first lines are read."""
     files = [r.path for r in spark.read.format("binaryFile").option("recursiveFileLookup", True)
              .load(path).select("path").collect()]
-    unknown = sorted({PurePosixPath(f).suffix for f in files} - set(TEXT_TYPES))
+    unknown = sorted({PurePosixPath(f.removesuffix(PACKED)).suffix for f in files} - set(TEXT_TYPES))
     if unknown:
         raise ValueError(f"{path}: can't read files of type {unknown}, only {list(TEXT_TYPES)}")
+
+    def header(file: str) -> tuple[str, ...]:
+        return tuple(n.removeprefix("\ufeff").strip() for n in spark.read.options(**options).csv(file).columns)
+
     layouts: dict[tuple, list[str]] = {}
-    for file in files:
-        names = tuple(n.removeprefix("\ufeff").strip()
-                      for n in spark.read.options(**options).csv(file).columns)
-        layouts.setdefault(names, []).append(file)
+    with ThreadPoolExecutor(HEADER_JOBS) as pool:
+        for file, names in zip(files, pool.map(header, files)):
+            layouts.setdefault(names, []).append(file)
     return layouts
 
 
@@ -59,7 +66,8 @@ def load_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     Fields may be quoted with ``"``, doubled inside, and hold line breaks; without these,
     ``multiline=False`` lets Spark split large files.  Text keeps its case and outer blanks,
     empty fields are null, dates and times are in ISO form.  Further columns are ignored.  A
-    file without one of the columns is refused, and so are unknown file types.
+    file without one of the columns is refused, and so are unknown file types.  Files may be
+    compressed with gzip, as ``.csv.gz`` or ``.txt.gz``; Spark can't split these.
     """
     options = {"sep": sep, "quote": '"', "escape": '"', "header": "true", "multiLine": str(multiline),
                "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
